@@ -15,7 +15,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.plans import gold, reports
+from shoplake.plans import clickstream, customers, gold, operations, reports, sales
 from shoplake.plans.silver import silver_for
 from shoplake.session import apply_session_settings, new_run_dir, run_clock
 from shoplake.sources.lake import read_bronze, write_observed
@@ -171,3 +171,168 @@ def customer_behavior_analysis(spark: SparkSession, root: str) -> DataFrame:
 
 def delivery_analysis(spark: SparkSession, root: str) -> DataFrame:
     return reports.delivery_analysis(_mart(spark, root, "delivery", gold.delivery_summary))
+
+
+# --- analytics -----------------------------------------------------------------
+
+def _silvers(spark: SparkSession, root: str, *streams: str) -> list[DataFrame]:
+    now = run_clock()
+    return [silver_frame(spark, root, s, now) for s in streams]
+
+
+def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_lifetime_value(*_silvers(spark, root, "orders"))
+
+
+def rfm_segments(spark: SparkSession, root: str) -> DataFrame:
+    return customers.rfm_segments(*_silvers(spark, root, "orders"))
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_cohort_retention(*_silvers(spark, root, "orders"))
+
+
+def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
+    return customers.repeat_purchase_rate(*_silvers(spark, root, "orders"))
+
+
+def top_customers_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return customers.top_customers_by_state(*_silvers(spark, root, "orders"))
+
+
+def customer_identity_links(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_identity_links(*_silvers(spark, root, "orders", "payments", "delivery"))
+
+
+def dim_customer_history(spark: SparkSession, root: str) -> DataFrame:
+    return customers.dim_customer_history(*_silvers(spark, root, "orders"))
+
+
+def shared_ip_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return sales.shared_ip_accounts(*_silvers(spark, root, "payments"))
+
+
+def revenue_by_category_month(spark: SparkSession, root: str) -> DataFrame:
+    return sales.revenue_by_category_month(*_silvers(spark, root, "orders"))
+
+
+def running_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return sales.running_daily_revenue(*_silvers(spark, root, "orders"))
+
+
+def revenue_anomaly_days(spark: SparkSession, root: str) -> DataFrame:
+    return sales.revenue_anomaly_days(*_silvers(spark, root, "orders"))
+
+
+def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
+    return sales.top_products_per_category(*_silvers(spark, root, "orders"))
+
+
+def order_status_latest(spark: SparkSession, root: str) -> DataFrame:
+    return sales.order_status_latest(*_silvers(spark, root, "orders"))
+
+
+def order_line_totals(spark: SparkSession, root: str) -> DataFrame:
+    return sales.order_line_totals(*_silvers(spark, root, "orders"))
+
+
+def order_payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return sales.order_payment_reconciliation(*_silvers(spark, root, "orders", "payments"))
+
+
+def payment_success_rates(spark: SparkSession, root: str) -> DataFrame:
+    return sales.payment_success_rates(*_silvers(spark, root, "payments"))
+
+
+def refund_return_rates(spark: SparkSession, root: str) -> DataFrame:
+    return sales.refund_return_rates(*_silvers(spark, root, "orders", "payments"))
+
+
+def dim_product_price_history(spark: SparkSession, root: str) -> DataFrame:
+    return sales.dim_product_price_history(*_silvers(spark, root, "orders"))
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sales.approx_order_value_quantiles(*_silvers(spark, root, "orders"))
+
+
+def inventory_stock_status(spark: SparkSession, root: str) -> DataFrame:
+    return operations.inventory_stock_status(*_silvers(spark, root, "inventory"))
+
+
+def inventory_stock_on_hand(spark: SparkSession, root: str) -> DataFrame:
+    return operations.inventory_stock_on_hand(*_silvers(spark, root, "inventory"))
+
+
+def stock_continuity_breaks(spark: SparkSession, root: str) -> DataFrame:
+    return operations.stock_continuity_breaks(*_silvers(spark, root, "inventory"))
+
+
+def inventory_movement_daily(spark: SparkSession, root: str) -> DataFrame:
+    return operations.inventory_movement_daily(*_silvers(spark, root, "inventory"))
+
+
+def delivery_lead_times(spark: SparkSession, root: str) -> DataFrame:
+    return operations.delivery_lead_times(*_silvers(spark, root, "delivery"))
+
+
+def delivery_performance(spark: SparkSession, root: str) -> DataFrame:
+    return operations.delivery_performance(*_silvers(spark, root, "delivery"))
+
+
+def order_fulfillment_times(spark: SparkSession, root: str) -> DataFrame:
+    return operations.order_fulfillment_times(*_silvers(spark, root, "orders", "delivery"))
+
+
+def delivery_status_latest(spark: SparkSession, root: str) -> DataFrame:
+    return operations.delivery_status_latest(*_silvers(spark, root, "delivery"))
+
+
+def search_keyword_counts(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.search_keyword_counts(*_silvers(spark, root, "customer_activity"))
+
+
+def cart_abandonment(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.cart_abandonment(*_silvers(spark, root, "cart"))
+
+
+def conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.conversion_funnel(*_silvers(spark, root, "product_views", "cart", "orders"))
+
+
+def product_view_stats(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.product_view_stats(*_silvers(spark, root, "product_views"))
+
+
+def session_summary(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.session_summary(*_silvers(spark, root, "customer_activity", "product_views", "cart"))
+
+
+def sessionize_activity(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.sessionize_activity(*_silvers(spark, root, "customer_activity"))
+
+
+def hourly_activity_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.hourly_activity_heatmap(*_silvers(spark, root, "customer_activity"))
+
+
+def view_to_order_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.view_to_order_conversion(*_silvers(spark, root, "product_views", "orders"))
+
+
+def product_copurchase_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.product_copurchase_pairs(*_silvers(spark, root, "cart"))
+
+
+def distinct_customers_daily(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.distinct_customers_daily(
+        *_silvers(spark, root, "orders", "product_views", "cart", "customer_activity"))
+
+
+def approx_distinct_customers_daily(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.approx_distinct_customers_daily(
+        *_silvers(spark, root, "orders", "product_views", "cart", "customer_activity"))
+
+
+def approx_top_viewed_products(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.approx_top_viewed_products(*_silvers(spark, root, "product_views"))

@@ -203,3 +203,325 @@ DELIVERY_ANALYSIS = _over_mart(
     "AS avg_delivery_charges FROM delivery_summary GROUP BY ALL "
     "ORDER BY total_delivery_events DESC, delivery_status ASC NULLS LAST, delivery_partner ASC NULLS LAST, "
     "state ASC NULLS LAST")
+
+# --- analytics -------------------------------------------------------------------
+
+_PRICED = "event_time IS NOT NULL AND total_amount IS NOT NULL"
+
+CUSTOMER_LIFETIME_VALUE = with_silver(
+    "SELECT customer_id, COUNT(DISTINCT order_id) AS orders, COUNT(*) AS events, "
+    "CAST(SUM(total_amount) AS DECIMAL(28,2)) AS revenue, MIN(event_time) AS first_order_time, "
+    "MAX(event_time) AS last_order_time, "
+    "CASE WHEN COUNT(DISTINCT order_id) > 0 THEN CAST(SUM(total_amount) AS DOUBLE) / COUNT(DISTINCT order_id) END "
+    f"AS avg_order_value FROM silver_orders WHERE {_PRICED} GROUP BY customer_id", "orders")
+
+RFM_SEGMENTS = with_silver(
+    f"SELECT customer_id, recency_days, frequency, monetary, r_score, f_score, m_score, "
+    "r_score * 100 + f_score * 10 + m_score AS rfm FROM ("
+    "SELECT *, CAST(floor(5 * (row_number() OVER (ORDER BY recency_days DESC, customer_id) - 1) / n) + 1 AS INTEGER) "
+    "AS r_score, CAST(floor(5 * (row_number() OVER (ORDER BY frequency, customer_id) - 1) / n) + 1 AS INTEGER) "
+    "AS f_score, CAST(floor(5 * (row_number() OVER (ORDER BY monetary, customer_id) - 1) / n) + 1 AS INTEGER) "
+    "AS m_score FROM ("
+    "SELECT customer_id, CAST(floor((epoch_us(ref) - epoch_us(MAX(event_time))) / 86400000000) AS INTEGER) "
+    "AS recency_days, COUNT(DISTINCT order_id) AS frequency, CAST(SUM(total_amount) AS DECIMAL(28,2)) AS monetary, "
+    "COUNT(*) OVER () AS n "
+    f"FROM silver_orders, (SELECT MAX(event_time) AS ref FROM silver_orders WHERE {_PRICED}) r "
+    f"WHERE {_PRICED} GROUP BY customer_id, ref))", "orders")
+
+_CUSTOMER_MONTHS = (
+    "cm AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', event_time) AS DATE) AS month "
+    "FROM silver_orders WHERE event_time IS NOT NULL), "
+    "cf AS (SELECT customer_id, month, MIN(month) OVER (PARTITION BY customer_id) AS cohort_month FROM cm)"
+)
+
+CUSTOMER_COHORT_RETENTION = with_silver(
+    f", {_CUSTOMER_MONTHS}, c AS (SELECT cohort_month, CAST(datediff('month', cohort_month, month) AS INTEGER) "
+    "AS month_offset, COUNT(*) AS customers FROM cf GROUP BY ALL) "
+    "SELECT c.cohort_month, c.month_offset, c.customers, s.customers AS cohort_size, "
+    "CAST(c.customers AS DOUBLE) / s.customers AS retention FROM c JOIN c s "
+    "ON s.cohort_month = c.cohort_month AND s.month_offset = 0", "orders").replace("WITH silver_orders", "WITH silver_orders", 1)
+
+REPEAT_PURCHASE_RATE = with_silver(
+    f", {_CUSTOMER_MONTHS} SELECT month, COUNT(*) AS customers, "
+    "COUNT(*) FILTER (WHERE month > cohort_month) AS returning, "
+    "CAST(COUNT(*) FILTER (WHERE month > cohort_month) AS DOUBLE) / COUNT(*) AS repeat_rate FROM cf GROUP BY month",
+    "orders")
+
+TOP_CUSTOMERS_BY_STATE = with_silver(
+    "SELECT state, CAST(rank AS INTEGER) AS rank, customer_id, revenue, orders FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY state ORDER BY revenue DESC, customer_id ASC NULLS FIRST) AS rank "
+    "FROM (SELECT state, customer_id, CAST(SUM(total_amount) AS DECIMAL(28,2)) AS revenue, "
+    "COUNT(DISTINCT order_id) AS orders FROM silver_orders WHERE state IS NOT NULL AND total_amount IS NOT NULL "
+    "GROUP BY state, customer_id)) WHERE rank <= 5", "orders")
+
+SHARED_IP_ACCOUNTS = with_silver(
+    "SELECT ip_address, COUNT(DISTINCT customer_id) AS customers, COUNT(*) AS payments, "
+    "COUNT(*) FILTER (WHERE upper(trim(payment_status)) = 'FAILED') AS failed, "
+    "CAST(SUM(payment_amount) AS DECIMAL(28,2)) AS amount FROM silver_payments WHERE ip_address IS NOT NULL "
+    "GROUP BY ip_address HAVING COUNT(DISTINCT customer_id) >= 5", "payments")
+
+REVENUE_BY_CATEGORY_MONTH = with_silver(
+    ", m AS (SELECT category, CAST(date_trunc('month', event_time) AS DATE) AS month, "
+    f"CAST(SUM(total_amount) AS DECIMAL(28,2)) AS revenue FROM silver_orders WHERE {_PRICED} GROUP BY ALL) "
+    "SELECT m.category, m.month, m.revenue, p.revenue AS prev_revenue, "
+    "CASE WHEN p.revenue <> 0 THEN CAST(m.revenue - p.revenue AS DOUBLE) / CAST(p.revenue AS DOUBLE) END AS growth "
+    "FROM m LEFT JOIN m p ON p.category IS NOT DISTINCT FROM m.category "
+    "AND p.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)", "orders")
+
+_DAILY = (
+    f", d AS (SELECT CAST(event_time AS DATE) AS day, SUM(total_amount) AS revenue FROM silver_orders "
+    f"WHERE {_PRICED} GROUP BY 1), "
+    "cal AS (SELECT CAST(unnest(generate_series(MIN(day), MAX(day), INTERVAL 1 DAY)) AS DATE) AS day FROM d), "
+    "daily AS (SELECT cal.day, CAST(COALESCE(d.revenue, 0) AS DECIMAL(28,2)) AS revenue FROM cal "
+    "LEFT JOIN d USING (day))"
+)
+
+RUNNING_DAILY_REVENUE = with_silver(
+    f"{_DAILY} SELECT day, revenue, CAST(SUM(revenue) OVER (ORDER BY day) AS DECIMAL(38,2)) AS cumulative_revenue, "
+    "AVG(CAST(revenue AS DOUBLE)) OVER (ORDER BY day RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) "
+    "AS avg_7d FROM daily", "orders")
+
+REVENUE_ANOMALY_DAYS = with_silver(
+    f"{_DAILY}, s AS (SELECT day, revenue, "
+    "COUNT(*) OVER w AS n, AVG(CAST(revenue AS DOUBLE)) OVER w AS baseline_mean, "
+    "STDDEV_SAMP(CAST(revenue AS DOUBLE)) OVER w AS baseline_stddev FROM daily "
+    "WINDOW w AS (ORDER BY day RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)) "
+    "SELECT day, revenue, baseline_mean, baseline_stddev, z FROM (SELECT *, CASE WHEN baseline_stddev <> 0 THEN "
+    "(CAST(revenue AS DOUBLE) - baseline_mean) / baseline_stddev END AS z FROM s WHERE n = 28) WHERE abs(z) > 3",
+    "orders")
+
+TOP_PRODUCTS_PER_CATEGORY = with_silver(
+    "SELECT category, CAST(rank AS INTEGER) AS rank, product_id, revenue, units FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY category ORDER BY revenue DESC, product_id) AS rank FROM ("
+    "SELECT category, product_id, CAST(SUM(total_amount) AS DECIMAL(28,2)) AS revenue, "
+    "CAST(SUM(quantity) AS BIGINT) AS units FROM silver_orders WHERE category IS NOT NULL "
+    "AND product_id IS NOT NULL AND total_amount IS NOT NULL GROUP BY ALL)) WHERE rank <= 3", "orders")
+
+ORDER_STATUS_LATEST = with_silver(
+    "SELECT order_id, order_status, event_time AS status_time, first_event_time, events FROM ("
+    f"SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY {_LATEST}) AS rn, "
+    "MIN(event_time) OVER (PARTITION BY order_id) AS first_event_time, "
+    "COUNT(*) OVER (PARTITION BY order_id) AS events FROM silver_orders WHERE order_id IS NOT NULL) WHERE rn = 1",
+    "orders")
+
+ORDER_LINE_TOTALS = with_silver(
+    "SELECT event_id, order_id, quantity, price, total_amount, "
+    "CAST(quantity * price AS DECIMAL(38,2)) AS line_total, "
+    "CASE WHEN total_amount IS NOT NULL AND quantity IS NOT NULL AND price IS NOT NULL "
+    "THEN total_amount = quantity * price END AS total_matches FROM silver_orders", "orders")
+
+ORDER_PAYMENT_RECONCILIATION = with_silver(
+    ", o AS (SELECT order_id, total_amount AS order_total FROM ("
+    f"SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY {_LATEST}) AS rn FROM silver_orders "
+    "WHERE order_id IS NOT NULL) WHERE rn = 1), "
+    "p AS (SELECT order_id, SUM(payment_amount) FILTER (WHERE upper(trim(payment_status)) = 'SUCCESS') AS paid, "
+    "COUNT(*) AS attempts, COUNT(*) FILTER (WHERE upper(trim(payment_status)) = 'FAILED') AS failed "
+    "FROM silver_payments WHERE order_id IS NOT NULL GROUP BY order_id) "
+    "SELECT COALESCE(o.order_id, p.order_id) AS order_id, o.order_total, "
+    "CAST(COALESCE(p.paid, 0) AS DECIMAL(28,2)) AS paid_amount, COALESCE(p.attempts, 0) AS attempts, "
+    "COALESCE(p.failed, 0) AS failed, CASE WHEN o.order_id IS NULL THEN 'NO_ORDER' "
+    "WHEN COALESCE(p.paid, 0) = 0 THEN 'UNPAID' WHEN p.paid = o.order_total THEN 'PAID' "
+    "WHEN p.paid < o.order_total THEN 'UNDERPAID' WHEN p.paid > o.order_total THEN 'OVERPAID' END AS status "
+    "FROM o FULL OUTER JOIN p ON o.order_id = p.order_id", "orders", "payments")
+
+PAYMENT_SUCCESS_RATES = with_silver(
+    "SELECT CAST(event_time AS DATE) AS payment_date, payment_gateway, COUNT(*) AS attempts, "
+    "COUNT(*) FILTER (WHERE upper(trim(payment_status)) = 'SUCCESS') AS successes, "
+    "COUNT(*) FILTER (WHERE upper(trim(payment_status)) = 'FAILED') AS failures, "
+    "CAST(COUNT(*) FILTER (WHERE upper(trim(payment_status)) = 'SUCCESS') AS DOUBLE) / COUNT(*) AS success_rate "
+    "FROM silver_payments WHERE event_time IS NOT NULL GROUP BY ALL", "payments")
+
+REFUND_RETURN_RATES = with_silver(
+    ", po AS (SELECT category, order_id, bool_or(upper(trim(order_status)) = 'RETURNED') AS ret, "
+    "bool_or(upper(trim(order_status)) = 'CANCELLED') AS can FROM silver_orders WHERE category IS NOT NULL "
+    "GROUP BY ALL), rf AS (SELECT DISTINCT order_id FROM silver_payments "
+    "WHERE upper(trim(payment_status)) = 'REFUNDED') "
+    "SELECT category, COUNT(po.order_id) AS orders, COUNT(*) FILTER (WHERE ret AND po.order_id IS NOT NULL) "
+    "AS returned, COUNT(*) FILTER (WHERE can AND po.order_id IS NOT NULL) AS cancelled, "
+    "COUNT(rf.order_id) AS refunded, "
+    "CASE WHEN COUNT(po.order_id) > 0 THEN CAST(COUNT(*) FILTER (WHERE ret AND po.order_id IS NOT NULL) AS DOUBLE) "
+    "/ COUNT(po.order_id) END AS return_rate FROM po LEFT JOIN rf ON rf.order_id = po.order_id GROUP BY category",
+    "orders", "payments")
+
+APPROX_ORDER_VALUE_QUANTILES_EXACT = with_silver(
+    "SELECT category, COUNT(*) AS rows FROM silver_orders WHERE total_amount IS NOT NULL GROUP BY category",
+    "orders")
+
+INVENTORY_STOCK_STATUS = with_silver(
+    "SELECT event_id, current_stock, reorder_level, stock_status, "
+    "CASE WHEN current_stock <= reorder_level THEN 'LOW_STOCK' WHEN current_stock > reorder_level "
+    "THEN 'AVAILABLE' END AS derived_status, CASE WHEN stock_status IS NOT NULL AND current_stock IS NOT NULL "
+    "AND reorder_level IS NOT NULL THEN stock_status = CASE WHEN current_stock <= reorder_level THEN 'LOW_STOCK' "
+    "ELSE 'AVAILABLE' END END AS status_matches FROM silver_inventory", "inventory")
+
+INVENTORY_STOCK_ON_HAND = with_silver(
+    "SELECT warehouse_id, product_id, current_stock, reorder_level, event_time AS as_of, "
+    "CASE WHEN current_stock IS NOT NULL AND reorder_level IS NOT NULL THEN current_stock <= reorder_level END "
+    f"AS is_low FROM (SELECT *, row_number() OVER (PARTITION BY warehouse_id, product_id ORDER BY {_LATEST}) AS rn "
+    "FROM silver_inventory) WHERE rn = 1", "inventory")
+
+STOCK_CONTINUITY_BREAKS = with_silver(
+    "SELECT event_id, warehouse_id, product_id, event_time, previous_stock, quantity_changed, expected_stock, "
+    "current_stock FROM (SELECT *, previous_stock + quantity_changed AS expected_stock FROM ("
+    "SELECT *, lag(current_stock) OVER w AS previous_stock, row_number() OVER w AS n FROM silver_inventory "
+    "WHERE warehouse_id IS NOT NULL AND product_id IS NOT NULL AND event_time IS NOT NULL "
+    "WINDOW w AS (PARTITION BY warehouse_id, product_id ORDER BY event_time, bronze_processed_time, event_id)) "
+    "WHERE n > 1) WHERE expected_stock IS NOT NULL AND current_stock IS NOT NULL AND expected_stock <> current_stock",
+    "inventory")
+
+INVENTORY_MOVEMENT_DAILY = with_silver(
+    "SELECT CAST(event_time AS DATE) AS movement_date, warehouse_id, change_reason, "
+    "CAST(COALESCE(SUM(quantity_changed) FILTER (WHERE quantity_changed > 0), 0) AS BIGINT) AS units_in, "
+    "CAST(COALESCE(SUM(-quantity_changed) FILTER (WHERE quantity_changed < 0), 0) AS BIGINT) AS units_out, "
+    "COUNT(*) AS events FROM silver_inventory WHERE event_time IS NOT NULL GROUP BY ALL", "inventory")
+
+DELIVERY_LEAD_TIMES = with_silver(
+    "SELECT event_id, delivery_id, event_time, estimated_delivery_date, "
+    "CAST(datediff('day', CAST(event_time AS DATE), CAST(estimated_delivery_date AS DATE)) AS INTEGER) AS lead_days "
+    "FROM silver_delivery", "delivery")
+
+DELIVERY_PERFORMANCE = with_silver(
+    ", f AS (SELECT delivery_partner, CAST(event_time AS DATE) AS delivered, "
+    "CAST(estimated_delivery_date AS DATE) AS promise FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY delivery_id ORDER BY event_time, bronze_processed_time NULLS LAST, "
+    "event_id) AS rn FROM silver_delivery WHERE delivery_id IS NOT NULL AND event_time IS NOT NULL "
+    "AND upper(trim(delivery_status)) = 'DELIVERED') WHERE rn = 1) "
+    "SELECT delivery_partner, COUNT(*) AS delivered, COUNT(*) FILTER (WHERE delivered <= promise) AS on_time, "
+    "COUNT(*) FILTER (WHERE delivered > promise) AS late, COUNT(*) FILTER (WHERE promise IS NULL) AS no_promise, "
+    "CAST(SUM(datediff('day', promise, delivered)) FILTER (WHERE delivered > promise) AS DOUBLE) "
+    "/ NULLIF(COUNT(*) FILTER (WHERE delivered > promise), 0) AS avg_delay_days FROM f GROUP BY delivery_partner",
+    "delivery")
+
+ORDER_FULFILLMENT_TIMES = with_silver(
+    ", p AS (SELECT order_id, MIN(event_time) AS placed_time FROM silver_orders WHERE order_id IS NOT NULL "
+    "GROUP BY 1), d AS (SELECT order_id, MIN(event_time) AS delivered_time FROM silver_delivery "
+    "WHERE order_id IS NOT NULL AND upper(trim(delivery_status)) = 'DELIVERED' GROUP BY 1) "
+    "SELECT order_id, placed_time, delivered_time, "
+    "(epoch_us(delivered_time) - epoch_us(placed_time)) / 1000000.0 / 3600.0 AS hours FROM p JOIN d USING (order_id) "
+    "WHERE placed_time IS NOT NULL AND delivered_time IS NOT NULL", "orders", "delivery")
+
+DELIVERY_STATUS_LATEST = with_silver(
+    "SELECT delivery_id, delivery_status, event_time AS status_time, order_id, delivery_partner, statuses FROM ("
+    f"SELECT *, row_number() OVER (PARTITION BY delivery_id ORDER BY {_LATEST}) AS rn FROM silver_delivery "
+    "WHERE delivery_id IS NOT NULL) l JOIN (SELECT delivery_id AS did, "
+    "COUNT(DISTINCT upper(trim(delivery_status))) AS statuses FROM silver_delivery WHERE delivery_id IS NOT NULL "
+    "GROUP BY 1) s ON s.did = l.delivery_id WHERE rn = 1", "delivery")
+
+SEARCH_KEYWORD_COUNTS = with_silver(
+    "SELECT keyword, COUNT(*) AS searches, COUNT(DISTINCT customer_id) AS customers, "
+    "COUNT(DISTINCT session_id) AS sessions FROM (SELECT *, "
+    "NULLIF(lower(trim(regexp_replace(search_keyword, '\\s+', ' ', 'g'))), '') AS keyword "
+    "FROM silver_customer_activity WHERE activity_type = 'SEARCH') WHERE keyword IS NOT NULL GROUP BY keyword",
+    "customer_activity")
+
+CART_ABANDONMENT = with_silver(
+    ", c AS (SELECT cart_id, MIN(event_time) AS first_time, "
+    "MIN(CASE WHEN rn = 1 THEN COALESCE(device_type, chr(1)) END) AS device_type, "
+    "bool_or(upper(trim(cart_action)) = 'CHECKOUT_INITIATED') AS co, "
+    "bool_or(upper(trim(cart_action)) = 'CART_ABANDONED') AS ab FROM (SELECT *, row_number() OVER ("
+    "PARTITION BY cart_id ORDER BY event_time, event_id NULLS FIRST) AS rn FROM silver_cart "
+    "WHERE event_time IS NOT NULL) GROUP BY cart_id) SELECT CAST(first_time AS DATE) AS cart_date, device_type, COUNT(*) AS carts, "
+    "COUNT(*) FILTER (WHERE co) AS checked_out, COUNT(*) FILTER (WHERE ab AND NOT co) AS abandoned, "
+    "COUNT(*) FILTER (WHERE NOT co AND NOT ab) AS open, "
+    "CAST(COUNT(*) FILTER (WHERE ab AND NOT co) AS DOUBLE) / COUNT(*) AS abandonment_rate "
+    "FROM (SELECT * REPLACE (NULLIF(device_type, chr(1)) AS device_type) FROM c) GROUP BY ALL",
+    "cart")
+
+CONVERSION_FUNNEL = with_silver(
+    ", u AS (SELECT DISTINCT CAST(event_time AS DATE) AS day, customer_id, 'viewed' AS step FROM silver_product_views "
+    "WHERE customer_id IS NOT NULL AND event_time IS NOT NULL UNION ALL "
+    "SELECT DISTINCT CAST(event_time AS DATE), customer_id, CASE upper(trim(cart_action)) WHEN 'ADD_TO_CART' "
+    "THEN 'carted' WHEN 'CHECKOUT_INITIATED' THEN 'checkout' ELSE 'other' END FROM silver_cart "
+    "WHERE customer_id IS NOT NULL AND event_time IS NOT NULL UNION ALL "
+    "SELECT DISTINCT CAST(event_time AS DATE), customer_id, 'ordered' FROM silver_orders "
+    "WHERE customer_id IS NOT NULL AND event_time IS NOT NULL) "
+    "SELECT day, COUNT(DISTINCT customer_id) FILTER (WHERE step = 'viewed') AS viewers, "
+    "COUNT(DISTINCT customer_id) FILTER (WHERE step = 'carted') AS carted, "
+    "COUNT(DISTINCT customer_id) FILTER (WHERE step = 'checkout') AS checkout, "
+    "COUNT(DISTINCT customer_id) FILTER (WHERE step = 'ordered') AS ordered FROM u GROUP BY day",
+    "product_views", "cart", "orders")
+
+PRODUCT_VIEW_STATS = with_silver(
+    "SELECT product_id, COUNT(*) AS views, COUNT(DISTINCT session_id) AS sessions, "
+    "COUNT(DISTINCT customer_id) AS customers, CAST(SUM(view_duration_seconds) FILTER "
+    "(WHERE view_duration_seconds >= 0) AS DOUBLE) / NULLIF(COUNT(view_duration_seconds) FILTER "
+    "(WHERE view_duration_seconds >= 0), 0) AS avg_duration_seconds FROM silver_product_views GROUP BY product_id",
+    "product_views")
+
+SESSION_SUMMARY = with_silver(
+    ", u AS (SELECT session_id, customer_id, event_time, 'a' AS src, NULL AS product_id, false AS co "
+    "FROM silver_customer_activity UNION ALL SELECT session_id, customer_id, event_time, 'v', product_id, false "
+    "FROM silver_product_views UNION ALL SELECT session_id, customer_id, event_time, 'c', NULL, "
+    "upper(trim(cart_action)) = 'CHECKOUT_INITIATED' FROM silver_cart) "
+    "SELECT session_id, MIN(customer_id) AS customer_id, MIN(event_time) AS start_time, MAX(event_time) AS end_time, "
+    "CAST(trunc((epoch_us(MAX(event_time)) - epoch_us(MIN(event_time))) / 1000000) AS BIGINT) AS duration_seconds, "
+    "COUNT(*) FILTER (WHERE src = 'a') AS activities, COUNT(*) FILTER (WHERE src = 'v') AS views, "
+    "COUNT(*) FILTER (WHERE src = 'c') AS cart_events, COUNT(DISTINCT product_id) AS products_viewed, "
+    "bool_or(co) AS checkout FROM u WHERE session_id IS NOT NULL AND event_time IS NOT NULL GROUP BY session_id",
+    "customer_activity", "product_views", "cart")
+
+SESSIONIZE_ACTIVITY = with_silver(
+    ", g AS (SELECT customer_id, event_time, session_id, CASE WHEN lag(event_time) OVER w IS NULL OR "
+    "epoch_us(event_time) - epoch_us(lag(event_time) OVER w) > 1800000000 THEN 1 ELSE 0 END AS s "
+    "FROM silver_customer_activity WHERE customer_id IS NOT NULL AND event_time IS NOT NULL "
+    "WINDOW w AS (PARTITION BY customer_id ORDER BY event_time)), "
+    "n AS (SELECT *, SUM(s) OVER (PARTITION BY customer_id ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS sn FROM g) "
+    "SELECT customer_id, CAST(sn AS INTEGER) AS session_number, MIN(event_time) AS start_time, "
+    "MAX(event_time) AS end_time, COUNT(*) AS events, COUNT(DISTINCT session_id) AS supplied_sessions "
+    "FROM n GROUP BY customer_id, sn", "customer_activity")
+
+HOURLY_ACTIVITY_HEATMAP = with_silver(
+    "SELECT CAST(dayofweek(event_time) + 1 AS INTEGER) AS day_of_week, CAST(hour(event_time) AS INTEGER) AS hour, "
+    "COUNT(*) AS events, COUNT(DISTINCT customer_id) AS customers, COUNT(DISTINCT session_id) AS sessions "
+    "FROM silver_customer_activity WHERE event_time IS NOT NULL GROUP BY ALL", "customer_activity")
+
+VIEW_TO_ORDER_CONVERSION = with_silver(
+    ", v AS (SELECT product_id, customer_id, MIN(event_time) AS viewed FROM silver_product_views "
+    "WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL), "
+    "o AS (SELECT product_id, customer_id, MAX(event_time) AS ordered FROM silver_orders "
+    "WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL) "
+    "SELECT product_id, COUNT(*) AS viewers, COUNT(*) FILTER (WHERE ordered >= viewed) AS converted, "
+    "CAST(COUNT(*) FILTER (WHERE ordered >= viewed) AS DOUBLE) / COUNT(*) AS conversion_rate "
+    "FROM v LEFT JOIN o USING (product_id, customer_id) GROUP BY product_id", "product_views", "orders")
+
+PRODUCT_COPURCHASE_PAIRS = with_silver(
+    ", a AS (SELECT DISTINCT cart_id, product_id FROM silver_cart WHERE upper(trim(cart_action)) = 'ADD_TO_CART'), "
+    "n AS (SELECT COUNT(DISTINCT cart_id) AS carts FROM a), "
+    "s AS (SELECT product_id, COUNT(*) AS carts FROM a WHERE product_id IS NOT NULL GROUP BY 1), "
+    "p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, COUNT(*) AS carts FROM a x JOIN a y "
+    "ON x.cart_id IS NOT DISTINCT FROM y.cart_id AND x.product_id < y.product_id GROUP BY 1, 2 HAVING COUNT(*) >= 3) "
+    "SELECT product_a, product_b, p.carts, CAST(p.carts AS DOUBLE) / n.carts AS support, "
+    "CAST(p.carts AS DOUBLE) / s.carts AS confidence_a_to_b FROM p, n, s WHERE s.product_id = p.product_a",
+    "cart")
+
+_ACTIVE = (
+    ", u AS (SELECT CAST(event_time AS DATE) AS day, customer_id, true AS o FROM silver_orders "
+    "WHERE customer_id IS NOT NULL AND event_time IS NOT NULL UNION ALL "
+    "SELECT CAST(event_time AS DATE), customer_id, false FROM silver_product_views "
+    "WHERE customer_id IS NOT NULL AND event_time IS NOT NULL UNION ALL "
+    "SELECT CAST(event_time AS DATE), customer_id, false FROM silver_cart "
+    "WHERE customer_id IS NOT NULL AND event_time IS NOT NULL UNION ALL "
+    "SELECT CAST(event_time AS DATE), customer_id, false FROM silver_customer_activity "
+    "WHERE customer_id IS NOT NULL AND event_time IS NOT NULL)"
+)
+
+DISTINCT_CUSTOMERS_DAILY = with_silver(
+    f"{_ACTIVE} SELECT day, COUNT(DISTINCT customer_id) AS active_customers, "
+    "COUNT(DISTINCT customer_id) FILTER (WHERE o) AS ordering_customers FROM u GROUP BY day",
+    "orders", "product_views", "cart", "customer_activity")
+
+PRODUCT_VIEW_COUNTS = with_silver(
+    "SELECT product_id, COUNT(*) AS views FROM silver_product_views WHERE product_id IS NOT NULL GROUP BY 1",
+    "product_views")
+
+DIM_PRODUCT_PRICE_HISTORY = with_silver(
+    ", r AS (SELECT product_id, price, event_time, bronze_processed_time, event_id, CASE WHEN lag(price) OVER w IS DISTINCT FROM price "
+    "OR row_number() OVER w = 1 THEN 1 ELSE 0 END AS s FROM silver_orders WHERE product_id IS NOT NULL "
+    "AND price IS NOT NULL AND event_time IS NOT NULL "
+    "WINDOW w AS (PARTITION BY product_id ORDER BY event_time, bronze_processed_time, event_id)), "
+    "v AS (SELECT *, SUM(s) OVER (PARTITION BY product_id ORDER BY event_time, bronze_processed_time, event_id "
+    "ROWS UNBOUNDED PRECEDING) "
+    "AS version FROM r), g AS (SELECT product_id, version, any_value(price) AS price, MIN(event_time) AS valid_from, "
+    "COUNT(*) AS events FROM v GROUP BY ALL) "
+    "SELECT product_id, CAST(version AS INTEGER) AS version, price, valid_from, "
+    "lead(valid_from) OVER (PARTITION BY product_id ORDER BY version) AS valid_to, events FROM g", "orders")
