@@ -15,10 +15,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.plans import clickstream, customers, gold, operations, reports, sales
+from shoplake.plans import bronze, clickstream, customers, gold, operations, reports, sales
 from shoplake.plans.silver import silver_for
 from shoplake.session import apply_session_settings, new_run_dir, run_clock
-from shoplake.sources.lake import read_bronze, write_observed
+from shoplake.schemas import STREAMS
+from shoplake.sources.lake import read_bronze, read_table, write_observed
 
 log = logging.getLogger("shoplake")
 
@@ -336,3 +337,38 @@ def approx_distinct_customers_daily(spark: SparkSession, root: str) -> DataFrame
 
 def approx_top_viewed_products(spark: SparkSession, root: str) -> DataFrame:
     return clickstream.approx_top_viewed_products(*_silvers(spark, root, "product_views"))
+
+
+# --- raw and bronze -------------------------------------------------------------
+
+def _landed(spark: SparkSession, root: str) -> DataFrame:
+    apply_session_settings(spark)
+    return read_table(spark, root, "landed_files")
+
+
+def bronze_ingest_files(spark: SparkSession, root: str) -> DataFrame:
+    """Parse landed files into bronze events and write them by stream and date."""
+    now = run_clock()
+    events = bronze.bronze_events(_landed(spark, root), now)
+    target = f"{new_run_dir(spark, 'bronze_ingest_files')}/bronze"
+    bronze.write_bronze(events, target)
+    return bronze.read_bronze_events(spark, target)
+
+
+def bronze_ingest_log(spark: SparkSession, root: str) -> DataFrame:
+    return bronze.bronze_ingest_log(_landed(spark, root))
+
+
+def discover_schema(spark: SparkSession, root: str) -> DataFrame:
+    return bronze.discover_schema(_landed(spark, root))
+
+
+def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    return bronze.schema_drift_report(_landed(spark, root))
+
+
+def export_raw_json(spark: SparkSession, root: str) -> DataFrame:
+    """Land all seven bronze tables as JSON Lines under raw/<stream>/date=<day>/."""
+    apply_session_settings(spark)
+    tables = {stream: read_bronze(spark, root, stream) for stream in STREAMS}
+    return bronze.export_raw_json(spark, tables, f"{new_run_dir(spark, 'export_raw_json')}/raw")
