@@ -15,10 +15,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.plans import bronze, clickstream, customers, gold, operations, reports, sales
+from shoplake.plans import bronze, clickstream, customers, gold, operations, quality, reports, sales
 from shoplake.plans.silver import silver_for
 from shoplake.session import apply_session_settings, new_run_dir, run_clock
-from shoplake.schemas import STREAMS
+from shoplake.schemas import PIPELINE_SILVER_STREAMS, STREAMS
 from shoplake.sources.lake import read_bronze, read_table, write_observed
 
 log = logging.getLogger("shoplake")
@@ -372,3 +372,28 @@ def export_raw_json(spark: SparkSession, root: str) -> DataFrame:
     apply_session_settings(spark)
     tables = {stream: read_bronze(spark, root, stream) for stream in STREAMS}
     return bronze.export_raw_json(spark, tables, f"{new_run_dir(spark, 'export_raw_json')}/raw")
+
+
+# --- data quality -------------------------------------------------------------------
+
+def _bronze_tables(spark: SparkSession, root: str, streams) -> dict[str, DataFrame]:
+    apply_session_settings(spark)
+    return {s: read_bronze(spark, root, s) for s in streams}
+
+
+def rejected_events(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine of every bronze row the six silver jobs drop, with the reason."""
+    rejected = quality.rejected_events(_bronze_tables(spark, root, PIPELINE_SILVER_STREAMS))
+    return _materialize(spark, rejected, "rejected_events", "quarantine")
+
+
+def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.data_quality_report(_bronze_tables(spark, root, STREAMS))
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_arrival_report(_bronze_tables(spark, root, STREAMS))
+
+
+def enum_value_audit(spark: SparkSession, root: str) -> DataFrame:
+    return quality.enum_value_audit(_bronze_tables(spark, root, PIPELINE_SILVER_STREAMS))

@@ -525,3 +525,79 @@ DIM_PRODUCT_PRICE_HISTORY = with_silver(
     "COUNT(*) AS events FROM v GROUP BY ALL) "
     "SELECT product_id, CAST(version AS INTEGER) AS version, price, valid_from, "
     "lead(valid_from) OVER (PARTITION BY product_id ORDER BY version) AS valid_to, events FROM g", "orders")
+
+# --- data quality ----------------------------------------------------------------
+
+
+def _rejected(stream: str) -> str:
+    spec = SILVER_SPECS[stream]
+    cols = [f.name for f in bronze_schema(stream).fields]
+    reason = "CASE WHEN processing_status = 'CORRUPT' THEN 'corrupt' "
+    reason += " ".join(f"WHEN {c} IS NULL THEN 'missing_{c}'" for c in spec.required)
+    if spec.amount:
+        reason += f" WHEN NOT COALESCE({spec.amount} > 0, false) THEN 'bad_{spec.amount}'"
+    reason += " END"
+    others = [c for c in cols if c not in ("event_id", "bronze_processed_time")]
+    order = ", ".join(["_ts DESC NULLS LAST", "bronze_processed_time DESC NULLS LAST"]
+                      + [f"{c} DESC NULLS LAST" for c in others])
+    return (
+        f"SELECT '{spec.job}' AS source, event_id, bronze_processed_time, "
+        f"COALESCE(reason, CASE WHEN row_number() OVER (PARTITION BY reason IS NULL, event_id ORDER BY {order}) > 1 "
+        f"THEN 'duplicate' END) AS reason FROM (SELECT *, {reason} AS reason, {_ts('event_time')} AS _ts "
+        f"FROM {spec.bronze_table})"
+    )
+
+
+REJECTED_EVENTS = (
+    "SELECT * FROM (" + " UNION ALL ".join(
+        _rejected(s) for s in ("orders", "payments", "inventory", "delivery", "cart", "customer_activity"))
+    + ") WHERE reason IS NOT NULL"
+)
+
+
+def _profile(stream: str) -> str:
+    spec = SILVER_SPECS[stream]
+    checks = [f"{c} IS NOT NULL" for c in spec.required]
+    if spec.amount:
+        checks.append(f"COALESCE({spec.amount} > 0, false)")
+    return (
+        f"SELECT '{spec.bronze_table}' AS table_name, COUNT(*) AS rows, COUNT(*) FILTER (WHERE event_id IS NULL) "
+        "AS null_event_id, COUNT(DISTINCT event_id) AS distinct_event_id, "
+        f"COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {spec.bronze_table})) AS exact_repeats, "
+        f"COUNT(*) FILTER (WHERE event_time IS NOT NULL AND ({_ts('event_time')}) IS NULL) AS bad_event_time, "
+        f"COUNT(*) FILTER (WHERE NOT ({' AND '.join(checks)})) AS failed_checks FROM {spec.bronze_table}"
+    )
+
+
+DATA_QUALITY_REPORT = " UNION ALL ".join(_profile(s) for s in SILVER_SPECS)
+
+
+def _lateness(stream: str) -> str:
+    table = SILVER_SPECS[stream].bronze_table
+    late = f"(epoch_us({_ts('bronze_processed_time')}) - epoch_us({_ts('event_time')}))"
+    return (
+        f"SELECT '{table}' AS table_name, bucket, COUNT(*) AS rows, MAX(secs) AS max_lateness_seconds FROM ("
+        f"SELECT CASE WHEN {late} IS NULL THEN 'unknown' WHEN {late} < 0 THEN 'negative' "
+        f"WHEN {late} < 60000000 THEN '<1m' WHEN {late} < 3600000000 THEN '1m-1h' "
+        f"WHEN {late} < 86400000000 THEN '1h-1d' WHEN {late} < 604800000000 THEN '1d-7d' ELSE '>=7d' END AS bucket, "
+        f"CAST(trunc({late} / 1000000) AS BIGINT) AS secs FROM {table}) GROUP BY bucket"
+    )
+
+
+LATE_ARRIVAL_REPORT = " UNION ALL ".join(_lateness(s) for s in SILVER_SPECS)
+
+
+def _enum_audit() -> str:
+    from shoplake.schemas import BRONZE_TABLES, ENUM_COLUMNS, ENUM_DOMAINS
+
+    parts = []
+    for stream, columns in ENUM_COLUMNS.items():
+        for c in columns:
+            domain = ", ".join(f"'{v}'" for v in ENUM_DOMAINS[c])
+            parts.append(f"SELECT '{BRONZE_TABLES[stream]}' AS table_name, '{c}' AS column_name, {c} AS value, "
+                         f"COUNT(*) AS rows FROM {BRONZE_TABLES[stream]} WHERE {c} IS NOT NULL "
+                         f"AND {c} NOT IN ({domain}) GROUP BY {c}")
+    return " UNION ALL ".join(parts)
+
+
+ENUM_VALUE_AUDIT = _enum_audit()

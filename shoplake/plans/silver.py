@@ -29,7 +29,7 @@ def checks_pass(spec: SilverSpec) -> Column:
     for c in spec.required:
         cond = cond & F.col(c).isNotNull()
     if spec.amount:
-        cond = cond & (F.col(spec.amount) > 0)
+        cond = cond & F.coalesce(F.col(spec.amount) > 0, F.lit(False))
     return cond
 
 
