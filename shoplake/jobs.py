@@ -15,7 +15,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.plans import bronze, clickstream, customers, gold, operations, quality, reports, sales
+from shoplake.plans import bronze, clickstream, customers, gold, operations, pipeline, quality, reports, sales
 from shoplake.plans.silver import silver_for
 from shoplake.session import apply_session_settings, new_run_dir, run_clock
 from shoplake.schemas import PIPELINE_SILVER_STREAMS, STREAMS
@@ -397,3 +397,12 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
 
 def enum_value_audit(spark: SparkSession, root: str) -> DataFrame:
     return quality.enum_value_audit(_bronze_tables(spark, root, PIPELINE_SILVER_STREAMS))
+
+
+# --- whole-lake refresh ---------------------------------------------------------------
+
+def refresh_lake(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild every silver and gold table in one run; rows in and out per table."""
+    counts = pipeline.refresh_lake(spark, root, new_run_dir(spark, "refresh_lake"))
+    return pipeline.step_counts_frame(spark, counts)
+
