@@ -96,7 +96,7 @@ def parse_landed(landed: DataFrame) -> DataFrame:
     raw = (F.when(F.col("_corrupt") | F.col("_is_object"), F.col("_text"))
            .otherwise(F.to_json(F.col("_el"))))
     return exploded.select(
-        "object_key", F.col("element").cast("int").alias("element"),
+        "object_key", "landed_time", F.col("element").cast("int").alias("element"),
         key_stream(F.col("object_key")).alias("stream"), key_date(F.col("object_key")).alias("file_date"),
         "_el", "_corrupt", raw.alias("raw"))
 
@@ -111,7 +111,8 @@ def bronze_events(landed: DataFrame, now: datetime) -> DataFrame:
         _string_field("event_time").alias("event_time"),
         "raw",
         F.when(F.col("_corrupt"), F.lit(CORRUPT)).otherwise(F.lit(PROCESSED)).alias("processing_status"),
-        F.lit(now).cast("timestamp").alias("bronze_processed_time"))
+        F.lit(now).cast("timestamp").alias("bronze_processed_time"),
+        "landed_time")
 
 
 def write_bronze(events: DataFrame, path: str) -> None:
