@@ -15,7 +15,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.plans import bronze, clickstream, customers, gold, operations, pipeline, quality, reports, sales
+from shoplake.plans import (bronze, clickstream, customers, gold, models, operations, pipeline, quality, reports,
+                            sales)
 from shoplake.plans.silver import silver_for
 from shoplake.session import apply_session_settings, new_run_dir, run_clock
 from shoplake.schemas import PIPELINE_SILVER_STREAMS, STREAMS
@@ -406,3 +407,23 @@ def refresh_lake(spark: SparkSession, root: str) -> DataFrame:
     counts = pipeline.refresh_lake(spark, root, new_run_dir(spark, "refresh_lake"))
     return pipeline.step_counts_frame(spark, counts)
 
+
+
+# --- learned models ---------------------------------------------------------------------
+
+def payment_failure_model(spark: SparkSession, root: str) -> DataFrame:
+    """Failure probability of June payment attempts from a model trained on earlier ones."""
+    model_path = f"{new_run_dir(spark, 'payment_failure_model')}/model"
+    return models.payment_failure_model(*_silvers(spark, root, "payments"), model_path=model_path)
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    return models.customer_segments(*_silvers(spark, root, "orders", "customer_activity", "product_views"))
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return models.product_recommendations(*_silvers(spark, root, "product_views", "cart", "orders"))
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.demand_forecast(*_silvers(spark, root, "orders"))
