@@ -3,8 +3,8 @@
 Everything runs in one Spark application with one processing time.  Each
 table is overwritten, so a second run on the same input gives the same
 tables (only the stamps may change).  Row counts in and out of each step
-are observed while the tables are written, so no table is scanned twice
-just to count it.
+come from Parquet footers (bronze and silver inputs are Parquet tables), so
+no table is scanned twice just to count it.
 """
 
 from __future__ import annotations
@@ -12,8 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.plans import gold
 from shoplake.plans.silver import silver_for
@@ -46,12 +45,14 @@ class StepCount:
 
 
 def _write_counted(source: DataFrame, result_of, path: str) -> tuple[int, int]:
-    """Write ``result_of(source)`` to ``path``; return rows read and written."""
-    seen, written = Observation(), Observation()
-    observed_in = source.observe(seen, F.count(F.lit(1)).alias("rows"))
-    out = result_of(observed_in).observe(written, F.count(F.lit(1)).alias("rows"))
-    out.write.mode("overwrite").parquet(path)
-    return int(seen.get["rows"]), int(written.get["rows"])
+    """Write ``result_of(source)`` to ``path``; return rows read and written.
+
+    Both counts come from Parquet: a bare count of a Parquet table is
+    answered from file footers, so neither side is scanned again.
+    """
+    result_of(source).write.mode("overwrite").parquet(path)
+    spark = source.sparkSession
+    return source.count(), spark.read.parquet(path).count()
 
 
 def refresh_lake(spark: SparkSession, bronze_root: str, lake_root: str,

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,15 +90,13 @@ def sink_parquet_overwrite(df: DataFrame, path: str) -> None:
 
 def write_observed(df: DataFrame, path: str, mode: str = "overwrite",
                    partition_by: Iterable[str] = ()) -> int:
-    """Write a table and return the number of rows written, in the same pass."""
-    obs = Observation()
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode(mode)
+    """Write a Parquet table and return its row count (read from the file footers)."""
+    writer = df.write.mode(mode)
     cols = list(partition_by)
     if cols:
         writer = writer.partitionBy(*cols)
     writer.parquet(path)
-    return int(obs.get["rows"])
+    return df.sparkSession.read.parquet(path).count()
 
 
 def register_layer(spark: SparkSession, root: str, tables: Iterable[str], fmt: str = "parquet") -> list[str]:
