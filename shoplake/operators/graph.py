@@ -1,12 +1,12 @@
-"""Connected components of a bipartite graph of nodes and shared tokens.
-
-Two nodes are linked when they carry the same token (an email, a phone).
-Labels propagate by alternating minimum aggregations: each token takes the
-smallest label among its nodes, then each node the smallest label among its
-tokens, until no label changes.  Both steps are grouped aggregates with
-partial (map-side) combination, so a token shared by a huge number of nodes
-costs one row per map task, not one task holding them all.  Each round's
-labels are checkpointed to the shared work folder to cut the lineage.
+"""Connected components of links between any two nodes.
+
+Alternates two steps until the links no longer change.  The large star step
+links each node's larger neighbours to its smallest one; the small star step
+does the same with its smaller neighbours and itself.  The result is a star
+around the smallest node of each component, after a number of rounds that
+grows with the logarithm of the longest chain.  Minima are grouped
+aggregates with partial (map-side) combination, and each round is
+checkpointed to the shared work folder, so lost executors don't undo it.
 """
 
 from __future__ import annotations
@@ -17,26 +17,50 @@ from pyspark.sql import functions as F
 from shoplake.session import shared_work_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node", token: str = "token",
-                         max_rounds: int = 100) -> DataFrame:
-    """Return ``node, component`` where component is the smallest node id of its group.
+def _star(links: DataFrame, large: bool) -> DataFrame:
+    """One step over ``links`` (a, b) with a < b."""
+    up, down = links.select(F.col("b").alias("u"), F.col("a").alias("v")), links.select(F.col("a").alias("u"), F.col("b").alias("v"))
+    near = up.unionByName(down) if large else up
+    least = near.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    joined = near.join(least, "u")
+    if large:
+        moved = joined.filter(F.col("v") > F.col("u")).select(F.col("m").alias("a"), F.col("v").alias("b"))
+    else:
+        moved = joined.select(F.col("m").alias("a"), F.col("v").alias("b")).unionByName(
+            least.select(F.col("m").alias("a"), F.col("u").alias("b")))
+    return moved.filter(F.col("a") < F.col("b")).distinct()
+
+
+def linked_groups(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Return ``node, component`` for every node that has a link to another one.
+
+    ``component`` is the smallest node of the group.  Links have no direction;
+    links from a node to itself or to null are ignored.
+    """
+    shared_work_dir(links.sparkSession)
+    x, y = F.col(a), F.col(b)
+    current = (links.filter(x != y).select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
+               .distinct().checkpoint())
+    state = None
+    while True:
+        now = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state or not now[0]:
+            break
+        state = now
+        current = _star(_star(current, large=True), large=False).checkpoint()
+    return current.select(F.col("b").alias("node"), F.col("a").alias("component")).unionByName(
+        current.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node", token: str = "token") -> DataFrame:
+    """Group nodes that carry the same token (an email, a phone), transitively.
 
-    ``nodes`` lists every node once (isolated nodes included); ``edges``
-    holds distinct ``(node, token)`` pairs.
+    ``nodes`` lists every node once (isolated nodes included); ``edges`` holds
+    ``(node, token)`` pairs.  Returns ``node, component``, where component is
+    the smallest node of the group.  Each token links its nodes to its
+    smallest one, so a widely shared token costs one link per node.
     """
-    shared_work_dir(nodes.sparkSession)
-    labels = nodes.select(node, F.col(node).alias("component")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        token_label = (edges.join(labels, node)
-                       .groupBy(token).agg(F.min("component").alias("_token_label")))
-        node_label = (edges.join(token_label, token)
-                      .groupBy(node).agg(F.min("_token_label").alias("_best")))
-        updated = (labels.join(node_label, node, "left")
-                   .select(node, "component",
-                           F.least("component", F.coalesce("_best", "component")).alias("_next"))
-                   .checkpoint(eager=True))
-        changed = updated.filter(F.col("_next") != F.col("component")).limit(1).count()
-        labels = updated.select(node, F.col("_next").alias("component"))
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    edges = edges.select(node, token).filter(F.col(node).isNotNull() & F.col(token).isNotNull()).checkpoint()
+    least = edges.groupBy(token).agg(F.min(node).alias("_least"))
+    groups = linked_groups(edges.join(least, token), node, "_least").withColumnRenamed("node", node)
+    return nodes.select(node).join(groups, node, "left").select(node, F.coalesce("component", node).alias("component"))
