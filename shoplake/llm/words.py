@@ -10,7 +10,7 @@ hash with a chance of about 2**-64.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -132,12 +132,42 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
+class HashTable:
+    """A number for each known 64-bit hash: open addressing in 2**bits slots, looked up for many hashes at once."""
+
+    def __init__(self, bits: int):
+        self.bits = bits
+        self.keys, self.places = np.zeros(1 << bits, np.uint64), np.zeros(1 << bits, np.int64)
+        self.size = 0
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each hash, or -1."""
+        slots = (hashes >> np.uint64(64 - self.bits)).astype(np.int64)
+        keys = self.keys[slots]
+        places = np.where(keys == hashes, self.places[slots], -1)
+        open_ = np.flatnonzero((keys != hashes) & (keys != 0))
+        while len(open_):
+            slots[open_] = (slots[open_] + 1) & ((1 << self.bits) - 1)
+            keys = self.keys[slots[open_]]
+            same = keys == hashes[open_]
+            places[open_[same]] = self.places[slots[open_[same]]]
+            open_ = open_[~same & (keys != 0)]
+        return places
+
+    def add(self, hashes: np.ndarray, places: np.ndarray) -> None:
+        """Add distinct hashes that are not there yet."""
+        slots = (hashes >> np.uint64(64 - self.bits)).astype(np.int64)
+        rest = np.arange(len(hashes))
+        while len(rest):
+            own, first = np.unique(slots[rest], return_index=True)
+            free = self.keys[own] == 0
+            own, placed = own[free], rest[first[free]]
+            self.keys[own], self.places[own] = hashes[placed], places[placed]
+            rest = np.setdiff1d(rest, placed, assume_unique=True)
+            slots[rest] = (slots[rest] + 1) & ((1 << self.bits) - 1)
+        self.size += len(hashes)
+
+
 def signed(values: np.ndarray) -> np.ndarray:
     """The same 64 bits as Spark's BIGINT."""
     return values.view(np.int64)
-
-
-def batches_of(parts: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Turn dicts of equally long columns into record batches of one schema."""
-    for part in parts:
-        yield pa.RecordBatch.from_arrays([pa.array(part[f.name], f.type) for f in schema], schema=schema)
