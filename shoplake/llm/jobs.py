@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import decontaminate, jaccard, language_model, pii, quality, token_files, toxicity, warc
+from shoplake.llm import decontaminate, jaccard, language_model, pieces, pii, quality, token_files, toxicity, warc
 from shoplake.llm import quality_rules as rules
 from shoplake.session import new_run_dir
 
@@ -89,3 +89,12 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = language_model.score_texts(docs, ~_held_out("doc_id", 7, 2))
     return scored.select(F.col("id").alias("doc_id"), _held_out("id", 7, 2).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def sentence_pieces(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """The piece ids of each document, and whether decoding them restores it.
+
+    ``tokenizers`` is the folder of tokenizer files, TOKENIZER_DIR if None.
+    """
+    model = str(Path(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return pieces.encode_texts(spark.read.parquet(f"{root}/documents.parquet"), model).withColumnRenamed("id", "doc_id")

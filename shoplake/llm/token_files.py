@@ -23,11 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.words import HashTable, Texts, chunks, span_hashes
+from shoplake.llm.piece_cache import PieceCache
+from shoplake.llm.words import Texts, chunks
 
 LANE = 256
 BLOCK_TOKENS = 1 << 19
-CACHED = 600_000
 WIDTH = np.dtype("<u4")
 
 _encoders: dict[int, "Encoder"] = {}
@@ -42,19 +42,19 @@ def _ends_in_white_space(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return two | general | other | ((a == 0xE2) & (b == 0x81) & (c == 0x9F))
 
 
-class Encoder:
-    """Encodes texts by a tokenizer with a byte-level split, and remembers the ids of each distinct piece.
+class Encoder(PieceCache):
+    """Encodes texts by a tokenizer with a byte-level split.
 
     The tokenizer never joins text across white space that follows a visible
-    character, so a text can be cut there and each piece encoded once.
+    character, so a text can be cut there.
     """
 
     def __init__(self, definition: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.forget()
 
     @classmethod
     def shared(cls, definition: str) -> "Encoder":
@@ -64,43 +64,15 @@ class Encoder:
             _encoders[key] = cls(definition)
         return _encoders[key]
 
-    def forget(self) -> None:
-        self.table, self.used, self.ids = HashTable(21), 0, np.zeros(1 << 20, np.int32)
+    def cuts(self, texts: Texts) -> np.ndarray:
+        return texts.ends[~_ends_in_white_space(texts.data, texts.ends)] if len(texts.ends) else texts.ends
 
-    def _learn(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
-        hashes, first = np.unique(hashes, return_index=True)
+    def encode_pieces(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         whole = data.tobytes()
-        pieces = [whole[a:b].decode("utf-8") for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
+        pieces = [whole[a:b].decode("utf-8") for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
         found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        sizes = np.array([len(i) for i in found], np.int64)
-        total = int(sizes.sum())
-        while self.used + total > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.ids[self.used:self.used + total] = np.fromiter(chain.from_iterable(found), np.int32, total)
-        self.table.add(hashes, ((self.used + np.cumsum(sizes) - sizes) << 24) | sizes)
-        self.used += total
-
-    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a chunk of texts, and where those of each text start and end."""
-        data, offsets = texts.data, texts.offsets
-        cuts = texts.ends[~_ends_in_white_space(data, texts.ends)] if len(texts.ends) else texts.ends
-        cuts = np.unique(np.concatenate([cuts, offsets]))
-        starts, ends = cuts[:-1], cuts[1:]
-        if not len(starts):
-            return np.empty(0, np.int32), np.zeros(len(offsets), np.int64)
-        hashes = span_hashes(data, starts, ends)
-        places = self.table.find(hashes)
-        new = np.flatnonzero(places < 0)
-        if len(new):
-            if self.table.size + len(new) > CACHED:
-                self.forget()
-                new = np.arange(len(hashes))
-            self._learn(data, hashes[new], starts[new], ends[new])
-            places = self.table.find(hashes)
-        sizes = places & ((1 << 24) - 1)
-        ends_of = np.cumsum(sizes)
-        ids = self.ids[np.repeat((places >> 24) - ends_of + sizes, sizes) + np.arange(ends_of[-1])]
-        return ids, np.concatenate([[0], ends_of])[np.searchsorted(cuts, offsets)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum())), sizes
 
 
 def code_lengths(counts: np.ndarray, limit: int | None = None) -> np.ndarray:
