@@ -26,7 +26,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 def keep_distinct(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, and those without words.
 
-    Rows that repeat an id count as one document; the one with the greatest text stays.
+    Rows that repeat an id count as one document; the one with the greatest text stays.  Documents
+    without an id all stay.
     """
     groups = jaccard.link_documents(docs)
     kept = groups.filter(F.col("row") == F.col("component")).select(F.col("row").alias("doc_id")).distinct()
@@ -36,7 +37,8 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
     best = (chosen.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
             .agg(F.max_by(F.struct(*[c for c in docs.columns if c != "doc_id"]), F.coalesce("text", F.lit(""))).alias("_row"))
             .select("doc_id", "_row.*"))
-    return once.select(*docs.columns).unionByName(best.select(*docs.columns))
+    return (once.select(*docs.columns).unionByName(best.select(*docs.columns))
+            .unionByName(docs.filter("doc_id is null")))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
