@@ -77,13 +77,16 @@ def parse_landed(landed: DataFrame) -> DataFrame:
     """
     files = latest_notifications(landed)
     text = F.regexp_replace(F.col("body"), f"^{BOM}", "")
-    doc = F.try_parse_json(text)
-    kind = F.schema_of_variant(doc)
+    # Parsing stops at the end of the first document; within brackets, anything after it shows.
+    held = F.expr("try_variant_get(_held, '$', 'array<variant>')")
+    doc = F.when(F.size(held) == 1, F.get(held, F.lit(0)))
+    kind = F.schema_of_variant(F.col("_doc"))
     is_object = kind.startswith("OBJECT")
     is_array = kind.startswith("ARRAY")
     elements = F.expr("try_variant_get(_doc, '$', 'array<variant>')")
     all_objects = F.forall(F.col("_elements"), lambda e: F.schema_of_variant(e).startswith("OBJECT"))
     parsed = (files.withColumn("_text", text)
+              .withColumn("_held", F.try_parse_json(F.concat(F.lit("["), F.col("_text"), F.lit("]"))))
               .withColumn("_doc", doc)
               .withColumn("_is_object", F.coalesce(is_object, F.lit(False)))
               .withColumn("_elements", F.when(is_array, elements))
@@ -98,7 +101,7 @@ def parse_landed(landed: DataFrame) -> DataFrame:
     return exploded.select(
         "object_key", "landed_time", F.col("element").cast("int").alias("element"),
         key_stream(F.col("object_key")).alias("stream"), key_date(F.col("object_key")).alias("file_date"),
-        "_el", "_corrupt", raw.alias("raw"))
+        "_el", "_corrupt", raw.alias("raw"), "_text")
 
 
 def bronze_events(landed: DataFrame, now: datetime) -> DataFrame:
@@ -160,7 +163,7 @@ def _event_fields(landed: DataFrame) -> DataFrame:
     """One row per (processed event, top-level key) with the value as VARIANT."""
     parsed = parse_landed(landed).filter(~F.col("_corrupt"))
     as_map = F.expr("try_variant_get(_el, '$', 'map<string, variant>')")
-    return parsed.select("object_key", "element", "stream", F.explode(as_map).alias("field", "value"))
+    return parsed.select("object_key", "element", "stream", "_text", F.explode(as_map).alias("field", "value"))
 
 
 def _json_kind(value: Column) -> Column:
@@ -177,6 +180,10 @@ def _json_kind(value: Column) -> Column:
 def discover_schema(landed: DataFrame) -> DataFrame:
     """Infer each raw stream's columns and types from its event objects."""
     kinds = _event_fields(landed).withColumn("_kind", _json_kind(F.col("value")))
+    # A VARIANT drops the fraction of 250.0, so whole numbers are looked up in the source text.
+    fraction = F.concat(F.lit('"\\Q'), F.col("field"), F.lit('\\E"\\s*:\\s*-?[0-9]+[.eE]'))
+    kinds = kinds.withColumn("_kind", F.when((F.col("_kind") == "int") & F.regexp_like("_text", fraction), "frac")
+                             .otherwise(F.col("_kind")))
     per_field = kinds.groupBy("stream", "field").agg(
         *[F.max((F.col("_kind") == k).cast("int")).alias(f"_{k}") for k in ("int", "frac", "bool", "str", "other")])
     numeric_only = (F.col("_str") + F.col("_bool") + F.col("_other") == 0)
@@ -233,7 +240,7 @@ def export_raw_json(spark: SparkSession, bronze: dict[str, DataFrame], raw_root:
         dated = df.withColumn("date", F.to_date(parse_event_time("event_time")))
         (dated.hint("rebalance", "date").write.mode("append").partitionBy("date")
          .option("ignoreNullFields", False).json(target))
-        back = spark.read.option("basePath", target).text(target)
+        back = spark.read.schema("value string, date date").option("basePath", target).text(target)
         counts.append(back.groupBy(F.col("date").cast("date").alias("event_date"))
                       .agg(F.count(F.lit(1)).alias("events"))
                       .select(F.lit(stream).alias("stream"), "event_date", "events"))

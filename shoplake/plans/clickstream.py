@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +28,8 @@ def cart_abandonment(cart: DataFrame) -> DataFrame:
     carts = (cart.filter(F.col("event_time").isNotNull()).groupBy("cart_id")
              .agg(F.min("event_time").alias("_first"),
                   F.min_by("device_type", F.struct("event_time", "event_id")).alias("device_type"),
-                  F.max((action == "CHECKOUT_INITIATED").cast("int")).alias("_checkout"),
-                  F.max((action == "CART_ABANDONED").cast("int")).alias("_abandon")))
+                  F.coalesce(F.max((action == "CHECKOUT_INITIATED").cast("int")), F.lit(0)).alias("_checkout"),
+                  F.coalesce(F.max((action == "CART_ABANDONED").cast("int")), F.lit(0)).alias("_abandon")))
     checked = F.col("_checkout") == 1
     abandoned = (F.col("_abandon") == 1) & ~checked
     return (carts.groupBy(F.to_date("_first").alias("cart_date"), "device_type")
@@ -86,7 +85,7 @@ def session_summary(activity: DataFrame, views: DataFrame, cart: DataFrame) -> D
                  F.count(F.when(src == "view", 1)).alias("views"),
                  F.count(F.when(src == "cart", 1)).alias("cart_events"),
                  F.countDistinct("_product").alias("products_viewed"),
-                 F.max("_checkout").alias("checkout"))
+                 F.coalesce(F.max("_checkout"), F.lit(False)).alias("checkout"))
             .select("session_id", "customer_id", "start_time", "end_time",
                     whole_seconds_between("end_time", "start_time").alias("duration_seconds"),
                     "activities", "views", "cart_events", "products_viewed", "checkout"))
@@ -127,28 +126,24 @@ def view_to_order_conversion(views: DataFrame, orders: DataFrame) -> DataFrame:
 def product_copurchase_pairs(cart: DataFrame, min_carts: int = 3) -> DataFrame:
     """Product pairs added to the same cart in at least ``min_carts`` carts.
 
-    Mined with Spark's parallel FP-growth over each cart's set of added
-    products, which finds frequent pairs without listing every pair of
-    every cart.  A cart's set is bounded by the product catalogue.
+    Products in fewer carts can't be part of such a pair and are left out
+    before pairs are listed.  A cart's set is bounded by the product
+    catalogue, and pairs are counted before they are shuffled.
     """
-    adds = cart.filter(norm_upper("cart_action") == "ADD_TO_CART").select("cart_id", "product_id")
-    baskets = (adds.filter(F.col("product_id").isNotNull()).groupBy("cart_id")
-               .agg(F.array_sort(F.collect_set("product_id")).alias("items")))
-    carts_with_adds = adds.select("cart_id").distinct().count()
-    spark = cart.sparkSession
-    if carts_with_adds == 0:
-        return spark.createDataFrame([], "product_a string, product_b string, carts bigint, support double, "
-                                         "confidence_a_to_b double")
-    model = FPGrowth(itemsCol="items", minSupport=min_carts / carts_with_adds, minConfidence=1.0).fit(baskets)
-    sets = model.freqItemsets
-    singles = sets.filter(F.size("items") == 1).select(F.col("items")[0].alias("product_a"),
-                                                       F.col("freq").alias("_carts_a"))
-    pairs = (sets.filter((F.size("items") == 2) & (F.col("freq") >= min_carts))
-             .select(F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"),
-                     F.col("freq").alias("carts")))
-    return (pairs.join(singles, "product_a")
+    adds = cart.filter(norm_upper("cart_action") == "ADD_TO_CART").select("cart_id", "product_id").distinct()
+    carts_with_adds = adds.select("cart_id").distinct().agg(F.count(F.lit(1)).alias("_all"))
+    held = adds.filter(F.col("product_id").isNotNull())
+    singles = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("_carts_a")).filter(F.col("_carts_a") >= min_carts)
+    baskets = (held.join(singles, "product_id", "left_semi").groupBy("cart_id")
+               .agg(F.collect_set("product_id").alias("items")))
+    pairs = (baskets.select("items", F.explode("items").alias("product_a"))
+             .select("product_a", F.explode(F.filter("items", lambda x: x > F.col("product_a"))).alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("carts"))
+             .filter(F.col("carts") >= min_carts))
+    return (pairs.join(singles.withColumnRenamed("product_id", "product_a"), "product_a")
+            .join(F.broadcast(carts_with_adds))
             .select("product_a", "product_b", "carts",
-                    (F.col("carts") / F.lit(float(carts_with_adds))).alias("support"),
+                    (F.col("carts") / F.col("_all").cast("double")).alias("support"),
                     ratio(F.col("carts"), F.col("_carts_a")).alias("confidence_a_to_b")))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.text import norm_upper
+from shoplake.operators.ranking import global_rank
 
 CUTOFF = "2026-06-01"
 PAYMENT_CATEGORICALS = ["payment_gateway", "bank_name", "payment_method", "currency", "device_type"]
@@ -115,9 +116,10 @@ def product_recommendations(views: DataFrame, cart: DataFrame, orders: DataFrame
     feedback = (signals(views, 1.0).unionByName(signals(cart, 3.0, norm_upper("cart_action") == "ADD_TO_CART"))
                 .unionByName(signals(orders, 5.0))
                 .groupBy("customer_id", "product_id").agg(F.sum("w").alias("strength")))
-    users = StringIndexer(inputCol="customer_id", outputCol="user").fit(feedback)
-    items = StringIndexer(inputCol="product_id", outputCol="item").fit(feedback)
-    indexed = items.transform(users.transform(feedback))
+    users = global_rank(feedback.select("customer_id").distinct(), [F.col("customer_id")], "user")
+    items = StringIndexer(inputCol="product_id", outputCol="item").fit(feedback)  # bounded by the catalogue
+    indexed = (items.transform(feedback.join(users, "customer_id")).withColumn("user", F.col("user").cast("int"))
+               .checkpoint())
     als = ALS(userCol="user", itemCol="item", ratingCol="strength", implicitPrefs=True, rank=16, maxIter=10,
               regParam=0.1, alpha=10.0, seed=seed, coldStartStrategy="drop")
     model = als.fit(indexed)
@@ -130,13 +132,12 @@ def product_recommendations(views: DataFrame, cart: DataFrame, orders: DataFrame
             .select("customer_id", "rank", "product_id", "score"))
 
 
-def demand_forecast(orders: DataFrame, horizon_days: int = 14, weeks: int = 4) -> DataFrame:
+def demand_forecast(orders: DataFrame, horizon_days: int = 14, half_life_days: float = 28.0) -> DataFrame:
     """Daily units per category for the next ``horizon_days`` days.
 
-    Seasonal mean: each forecast day gets the mean units of the same
-    weekday over the last ``weeks`` weeks of history (missing days count 0),
-    scaled by the category's recent trend (last four weeks over the four
-    before, capped to [0.5, 2]).
+    Each forecast day gets the mean units of the same weekday over the whole
+    history, from the category's first order on.  A day counts half as much
+    for every ``half_life_days`` that it lies back; days without orders count 0.
     """
     valid = orders.filter(F.col("event_time").isNotNull() & F.col("category").isNotNull())
     daily = valid.groupBy("category", F.to_date("event_time").alias("day")).agg(
@@ -144,23 +145,14 @@ def demand_forecast(orders: DataFrame, horizon_days: int = 14, weeks: int = 4) -
     last_day: date = daily.agg(F.max("day")).first()[0]
     if last_day is None:
         return orders.sparkSession.createDataFrame([], "category string, forecast_date date, units_forecast double")
-    start = F.date_sub(F.lit(last_day), 7 * 2 * weeks - 1)
-    categories = daily.select("category").distinct()
-    calendar = categories.select("category", F.explode(F.sequence(start, F.lit(last_day))).alias("day"))
-    history = calendar.join(daily, ["category", "day"], "left").fillna(0, ["units"])
-    recent = F.col("day") > F.date_sub(F.lit(last_day), 7 * weeks)
-    trend = history.groupBy("category").agg(
-        F.sum(F.when(recent, F.col("units"))).alias("_recent"),
-        F.sum(F.when(~recent, F.col("units"))).alias("_before"))
-    trend = trend.select("category", F.least(F.lit(2.0), F.greatest(F.lit(0.5), F.coalesce(
-        F.try_divide(F.col("_recent").cast("double"), F.col("_before").cast("double")), F.lit(1.0)))).alias("_trend"))
-    seasonal = (history.filter(recent).groupBy("category", F.dayofweek("day").alias("_dow"))
-                .agg(F.avg(F.col("units").cast("double")).alias("_base")))
-    future = categories.select("category", F.explode(F.sequence(F.date_add(F.lit(last_day), 1),
-                                                               F.date_add(F.lit(last_day), horizon_days)))
+    last = F.lit(last_day)
+    categories = daily.groupBy("category").agg(F.min("day").alias("_first"))
+    calendar = categories.select("category", F.explode(F.sequence("_first", last)).alias("day"))
+    weight = F.pow(F.lit(0.5), F.datediff(last, "day") / F.lit(half_life_days))
+    seasonal = (calendar.join(daily, ["category", "day"], "left").fillna(0, ["units"])
+                .groupBy("category", F.dayofweek("day").alias("_dow"))
+                .agg((F.sum(F.col("units") * weight) / F.sum(weight)).alias("_mean")))
+    future = categories.select("category", F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days)))
                                .alias("forecast_date"))
-    return (future.withColumn("_dow", F.dayofweek("forecast_date"))
-            .join(seasonal, ["category", "_dow"], "left").join(trend, "category", "left")
-            .select("category", "forecast_date",
-                    (F.coalesce("_base", F.lit(0.0)) * F.coalesce("_trend", F.lit(1.0))).alias("units_forecast")))
-
+    return (future.withColumn("_dow", F.dayofweek("forecast_date")).join(seasonal, ["category", "_dow"], "left")
+            .select("category", "forecast_date", F.coalesce("_mean", F.lit(0.0)).alias("units_forecast")))

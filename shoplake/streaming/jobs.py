@@ -32,10 +32,16 @@ from shoplake.session import apply_session_settings, path_exists, run_clock
 LANDED_SCHEMA = "object_key STRING, body STRING, landed_time TIMESTAMP"
 
 
-def file_stream(spark: SparkSession, source_dir: str, schema, max_files: int = 1) -> DataFrame:
-    """A streaming DataFrame over Parquet files arriving in ``source_dir``."""
+def file_stream(spark: SparkSession, source_dir: str, schema, max_files: int | None = None) -> DataFrame:
+    """A streaming DataFrame over Parquet files arriving in ``source_dir``.
+
+    A batch takes all files that have arrived, or at most ``max_files``.
+    """
     apply_session_settings(spark)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source_dir)
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(source_dir)
 
 
 def run_batches(stream: DataFrame, checkpoint: str, process: Callable[[DataFrame, int], None],
