@@ -6,7 +6,7 @@ import numpy as np
 
 from shoplake.llm.words import HashTable, Texts, span_hashes
 
-CACHED = 600_000
+CACHED = 3_000_000
 
 
 class PieceCache:
@@ -24,7 +24,7 @@ class PieceCache:
         raise NotImplementedError
 
     def forget(self) -> None:
-        self.table, self.used, self.ids = HashTable(21), 0, np.zeros(1 << 20, np.int32)
+        self.table, self.used, self.ids = HashTable(22), 0, np.zeros(1 << 20, np.int32)
 
     def learn(self, hashes: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
         """Remember the ids of distinct pieces."""

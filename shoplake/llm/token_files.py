@@ -29,6 +29,9 @@ from shoplake.llm.words import Texts, chunks
 LANE = 256
 BLOCK_TOKENS = 1 << 19
 WIDTH = np.dtype("<u4")
+# Marks that end a word; those that occur in special tokens or contractions are not among them.
+MARKS = np.zeros(256, bool)
+MARKS[list(b'!"#$%&()*+,./:;=?@')] = True
 
 _encoders: dict[int, "Encoder"] = {}
 
@@ -46,7 +49,7 @@ class Encoder(PieceCache):
     """Encodes texts by a tokenizer with a byte-level split.
 
     The tokenizer never joins text across white space that follows a visible
-    character, so a text can be cut there.
+    character, nor a letter and a punctuation mark, so a text can be cut there.
     """
 
     def __init__(self, definition: str):
@@ -65,7 +68,11 @@ class Encoder(PieceCache):
         return _encoders[key]
 
     def cuts(self, texts: Texts) -> np.ndarray:
-        return texts.ends[~_ends_in_white_space(texts.data, texts.ends)] if len(texts.ends) else texts.ends
+        data = texts.data
+        if not len(texts.ends):
+            return texts.ends
+        marks = np.flatnonzero(((data[:-1] | 32) - np.uint8(97) < 26) & MARKS[data[1:]]) + 1
+        return np.concatenate([marks, texts.ends[~_ends_in_white_space(data, texts.ends)]])
 
     def encode_pieces(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         whole = data.tobytes()
