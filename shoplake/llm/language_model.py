@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from shoplake.llm.words import HashTable, Texts, chunks, mix, signed
 from shoplake.session import new_run_dir
 
-CLASSES = 2048
+CLASSES = 1024
 RARE = CLASSES - 1
 LISTED = 1 << 18
 FLUSH = 1 << 22
