@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm.words import MIX, chunks, mix, signed, window_hashes
@@ -36,6 +36,8 @@ SHINGLE = 5
 FLUSH = 1 << 22
 FILTER_BITS = 26
 PARTS = 64
+# Groups of up to so many vertices, 16 bytes each, go to every task; larger ones are joined by shuffles.
+BROADCAST_ROWS = 1_000_000
 
 
 def shingle_sets(batch: pa.RecordBatch, column: str) -> Iterator[tuple[int, np.ndarray]]:
@@ -217,6 +219,8 @@ def link_documents(docs: DataFrame, ids: str = "doc_id", text: str = "text", per
     order = np.argsort(hashes)
     prefixes = stored(source.select("text").mapInArrow(
         *_prefixes("text", hashes[order], -order, percent)), "prefixes")
+    # Counting and joining read the same exchange, so prefixes are shuffled once.
+    prefixes = prefixes.repartition("shingle")
     shared = (prefixes.groupBy("shingle").agg(F.min("vertex").alias("a"), F.max("vertex").alias("b"))
               .filter("a <> b").select("shingle"))
     buckets = stored(prefixes.join(shared, "shingle").dropDuplicates(["shingle", "vertex"]), "buckets")
@@ -228,18 +232,17 @@ def link_documents(docs: DataFrame, ids: str = "doc_id", text: str = "text", per
         pairs = stored(pairs, f"pairs-{name}")
         members = pairs.select(F.explode(F.array("a", "b")).alias("vertex")).distinct()
         bits = _id_filter(first_ids.join(members, "vertex", "left_semi").select("id"))
-        sets = placed.mapInArrow(*_sets("text", bits)).join(members, "vertex", "left_semi").dropDuplicates(["vertex"])
-        sets = stored(sets, f"sets-{name}")
+        sets = stored(placed.mapInArrow(*_sets("text", bits)), f"sets-{name}")
         both = F.size(F.array_intersect("x", "y")).cast("bigint")
         return stored(
             pairs.join(sets.select(F.col("vertex").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("vertex").alias("b"), F.col("shingles").alias("y")), "b")
             .filter(both * (100 + percent) >= percent * (F.size("x") + F.size("y")).cast("bigint"))
-            .select("a", "b"), f"links-{name}")
+            .select("a", "b").distinct(), f"links-{name}")
 
     links, groups = None, None
     for name, seeds in (("first", (0,)), ("more", (1, 2, 3))):
-        rows = _grouped(buckets, groups)
+        rows = _grouped(buckets, groups).repartition("shingle")
         pivots = rows.groupBy("shingle").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
             *[F.min_by(F.struct("vertex", "size", "place", "component"), F.xxhash64("vertex", F.lit(s))).alias(f"p{s}") for s in seeds])
@@ -253,13 +256,17 @@ def link_documents(docs: DataFrame, ids: str = "doc_id", text: str = "text", per
         links, tested = (found, done) if links is None else (links.unionByName(found), tested.unionByName(done))
         groups = linked_groups(links)
     # What is still apart: every pair of a bucket that the filters leave, but for pairs within one group.
-    rows = _grouped(buckets, groups)
+    rows = _grouped(buckets, groups).repartition("shingle")
     apart = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
+    earlier = Window.partitionBy("vertex").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     rows = (rows.join(apart.select("shingle"), "shingle", "left_semi")
-            .join(texts.groupBy("vertex").agg(F.first("parts").alias("parts")), "vertex"))
+            .join(texts.groupBy("vertex").agg(F.first("parts").alias("parts")), "vertex")
+            .withColumn("earlier", F.collect_list("shingle").over(earlier)))
     pairs = (rows.alias("r").join(rows.alias("s"), (F.col("r.shingle") == F.col("s.shingle")) & (F.col("r.vertex") < F.col("s.vertex"))
                                   & (F.col("r.component") != F.col("s.component")) & could_match("r", "s", percent)
-                                  & suffix_could_match("r", "s", percent))
+                                  & suffix_could_match("r", "s", percent)
+                                  # a pair comes from the first shingle that both share, and from no other
+                                  & ~F.arrays_overlap("r.earlier", "s.earlier"))
              .select(F.col("r.vertex").alias("a"), F.col("s.vertex").alias("b")).distinct()
              .join(tested, ["a", "b"], "left_anti"))
     groups = linked_groups(links.unionByName(verified(pairs, "rest")))
@@ -273,5 +280,8 @@ def _grouped(rows: DataFrame, groups: DataFrame | None) -> DataFrame:
     """Add the component of each row's vertex: the vertex itself where it has no link yet."""
     if groups is None:
         return rows.withColumn("component", F.col("vertex"))
-    return (rows.join(groups.withColumnRenamed("node", "vertex"), "vertex", "left")
+    groups = groups.withColumnRenamed("node", "vertex")
+    if groups.count() <= BROADCAST_ROWS:
+        groups = F.broadcast(groups)
+    return (rows.join(groups, "vertex", "left")
             .withColumn("component", F.coalesce("component", "vertex")))
