@@ -16,7 +16,9 @@ hold few shingles that many documents share.  Stages:
 
 Groups of thousands of near copies don't become all their pairs: each bucket
 first tests its members against one pivot, and only members of groups that are
-still apart are paired afterwards, so no link between groups is missed.
+still apart are paired afterwards, so no link between groups is missed.  The
+pivot is the member with the fewest rarer shingles before the shared one.  An
+edit adds rare shingles, so this is mostly the text that the others copy.
 """
 
 from __future__ import annotations
@@ -245,7 +247,7 @@ def link_documents(docs: DataFrame, ids: str = "doc_id", text: str = "text", per
         rows = _grouped(buckets, groups).repartition("shingle")
         pivots = rows.groupBy("shingle").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
-            *[F.min_by(F.struct("vertex", "size", "place", "component"), F.xxhash64("vertex", F.lit(s))).alias(f"p{s}") for s in seeds])
+            *[F.min_by(F.struct("vertex", "size", "place", "component"), F.struct("place", F.xxhash64("vertex", F.lit(s)))).alias(f"p{s}") for s in seeds])
         pivots = pivots.filter("low <> high").select("shingle", F.explode(F.array(*[f"p{s}" for s in seeds])).alias("p"))
         pairs = (rows.alias("r").join(pivots, "shingle").filter("r.component <> p.component").filter(could_match("r", "p", percent))
                  .select(F.least("r.vertex", "p.vertex").alias("a"), F.greatest("r.vertex", "p.vertex").alias("b")).distinct())
