@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.words import MIX, chunks, mix, signed, window_hashes
@@ -260,17 +260,14 @@ def link_documents(docs: DataFrame, ids: str = "doc_id", text: str = "text", per
     # What is still apart: every pair of a bucket that the filters leave, but for pairs within one group.
     rows = _grouped(buckets, groups).repartition("shingle")
     apart = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
-    earlier = Window.partitionBy("vertex").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    rows = (rows.join(apart.select("shingle"), "shingle", "left_semi")
-            .join(texts.groupBy("vertex").agg(F.first("parts").alias("parts")), "vertex")
-            .withColumn("earlier", F.collect_list("shingle").over(earlier)))
+    rows = rows.join(apart.select("shingle"), "shingle", "left_semi")
     pairs = (rows.alias("r").join(rows.alias("s"), (F.col("r.shingle") == F.col("s.shingle")) & (F.col("r.vertex") < F.col("s.vertex"))
-                                  & (F.col("r.component") != F.col("s.component")) & could_match("r", "s", percent)
-                                  & suffix_could_match("r", "s", percent)
-                                  # a pair comes from the first shingle that both share, and from no other
-                                  & ~F.arrays_overlap("r.earlier", "s.earlier"))
+                                  & (F.col("r.component") != F.col("s.component")) & could_match("r", "s", percent))
              .select(F.col("r.vertex").alias("a"), F.col("s.vertex").alias("b")).distinct()
              .join(tested, ["a", "b"], "left_anti"))
+    parts = texts.groupBy("vertex").agg(F.first("size").alias("size"), F.first("parts").alias("parts"))
+    pairs = (pairs.join(parts.alias("r"), F.col("a") == F.col("r.vertex")).join(parts.alias("s"), F.col("b") == F.col("s.vertex"))
+             .filter(suffix_could_match("r", "s", percent)).select("a", "b"))
     groups = linked_groups(links.unionByName(verified(pairs, "rest")))
     named = _grouped(texts, groups)
     smallest = named.filter("size > 0").groupBy("component").agg(F.min("row").alias("least"))
