@@ -1,6 +1,6 @@
 """Runnable jobs: each takes a session and the bronze root, returns a DataFrame.
 
-These are the units a scheduler (or ``python -m shoplake``) runs.  A job
+These are the units a scheduler runs.  A job
 reads the bronze tables under ``root`` with their declared schemas, builds
 its result with the plan modules, and, where the job owns a table, writes
 it under a fresh run folder in the shared work folder before returning the
@@ -246,6 +246,10 @@ def payment_success_rates(spark: SparkSession, root: str) -> DataFrame:
     return sales.payment_success_rates(*_silvers(spark, root, "payments"))
 
 
+def failed_payment_recovery(spark: SparkSession, root: str) -> DataFrame:
+    return sales.failed_payment_recovery(*_silvers(spark, root, "payments"))
+
+
 def refund_return_rates(spark: SparkSession, root: str) -> DataFrame:
     return sales.refund_return_rates(*_silvers(spark, root, "orders", "payments"))
 
@@ -356,6 +360,21 @@ def bronze_ingest_files(spark: SparkSession, root: str) -> DataFrame:
     return bronze.read_bronze_events(spark, target)
 
 
+def silver_from_landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest landed files and build all seven silver tables from them; bronze events in and rows out per table."""
+    now = run_clock()
+    target = new_run_dir(spark, "silver_from_landed_files")
+    bronze.write_bronze(bronze.bronze_events(_landed(spark, root), now), f"{target}/bronze")
+    events = bronze.read_bronze_events(spark, f"{target}/bronze").checkpoint()
+    read = {r["stream"]: r["count"] for r in events.groupBy("stream").count().collect()}
+    counts = []
+    for stream in STREAMS:
+        table = f"silver_{stream}"
+        rows = write_observed(silver_for(stream, bronze.typed_events(events, stream), now), f"{target}/silver/{table}")
+        counts.append(pipeline.StepCount(table, read.get(stream, 0), rows))
+    return pipeline.step_counts_frame(spark, counts)
+
+
 def bronze_ingest_log(spark: SparkSession, root: str) -> DataFrame:
     return bronze.bronze_ingest_log(_landed(spark, root))
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.operators.rows import keep_first
-from shoplake.schemas import BRONZE_TABLES, CORRUPT, PROCESSED, stream_field_names
+from shoplake.schemas import BRONZE_TABLES, CORRUPT, PROCESSED, stream_field_names, stream_schema
 
 BOM = "﻿"
 
@@ -119,22 +119,36 @@ def bronze_events(landed: DataFrame, now: datetime) -> DataFrame:
 
 
 def write_bronze(events: DataFrame, path: str) -> None:
-    """Write bronze events as JSON Lines under ``stream=<s>/file_date=<d>/``.
+    """Add bronze events as JSON Lines under ``stream=<s>/file_date=<d>/``.
 
-    Only the stream and date folders present in ``events`` are replaced, so
-    re-running on the same files writes each key once.
+    Earlier events of a folder stay; ``read_bronze_events`` resolves keys
+    that were ingested more than once.
     """
     # Rebalancing on the folder columns lets adaptive execution write about
     # one file per folder and split a folder (a sale day) that is too large.
-    (events.hint("rebalance", "stream", "file_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+    (events.hint("rebalance", "stream", "file_date").write.mode("append")
      .partitionBy("stream", "file_date")
      .json(path))
 
 
 def read_bronze_events(spark: SparkSession, path: str) -> DataFrame:
-    """Bronze events as written, with their stream and date folders as columns."""
-    return spark.read.schema(BRONZE_EVENT_SCHEMA).json(path).select(*BRONZE_EVENT_COLUMNS)
+    """Bronze events of each key's latest notification, with their stream and date folders as columns."""
+    rows = spark.read.schema(f"{BRONZE_EVENT_SCHEMA}, landed_time TIMESTAMP").json(path)
+    latest = Window.partitionBy("object_key").orderBy(
+        F.col("landed_time").desc_nulls_last(), F.col("bronze_processed_time").desc_nulls_last())
+    return (rows.withColumn("_rank", F.dense_rank().over(latest)).filter("_rank = 1")
+            .dropDuplicates(["object_key", "element"]).select(*BRONZE_EVENT_COLUMNS))
+
+
+def typed_events(events: DataFrame, stream: str) -> DataFrame:
+    """A stream's bronze events with their declared columns, as the silver jobs read them.
+
+    Corrupt rows are left out; a field that is absent or of another type is null.
+    """
+    rows = events.filter((F.col("stream") == stream) & (F.col("processing_status") == PROCESSED))
+    return rows.select(F.from_json("raw", stream_schema(stream)).alias("_event"), "processing_status",
+                       F.date_format("bronze_processed_time", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("bronze_processed_time")
+                       ).select("_event.*", "processing_status", "bronze_processed_time")
 
 
 def _text_or_placeholder(name: str, placeholder: str) -> Column:
