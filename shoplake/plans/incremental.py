@@ -1,100 +1,126 @@
-"""Incremental maintenance: merge new events into silver, refresh only touched dates.
-
-Plain Parquet has no MERGE, so tables that take upserts are laid out for
-them.  The silver table is partitioned by a hash bucket of ``event_id``; a
-batch rewrites only the buckets it touches.  The sales mart is partitioned
-by ``order_date``; a batch recomputes only the dates whose rows changed.
-Both rewrites go through a staging copy, so no job overwrites a path it is
-reading, and both use dynamic partition overwrite, so untouched partitions
-are never rewritten.  Re-applying a batch changes nothing.
+"""Incremental maintenance: append each batch of events, refresh only what it changed.
+
+Plain Parquet has no MERGE, so an event table keeps versions.  Each batch
+adds one folder, and readers choose among the versions of an ``event_id``
+as the batch job does, over the same columns.  Nothing stored is rewritten:
+a batch that is replayed after a failure replaces its own folder only, and
+merges with the batches before it.
+
+Events belong to slices: the day they happened, or a column such as the
+customer.  A batch writes the winning version of each of its events to every
+slice that any version of the event has been in.  So one slice alone tells
+which events it holds, also after an event has moved to another slice, and
+a table derived from the events is refreshed from the changed slices.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions.times import event_date
+from shoplake.functions.times import parse_event_time
 from shoplake.operators.rows import keep_first
 from shoplake.plans import gold
-from shoplake.plans.silver import silver_for
-from shoplake.session import path_exists, shared_work_dir
+from shoplake.plans.silver import EVENT_TS, silver_columns, survivor_order, valid_events
+from shoplake.schemas import SILVER_SPECS, bronze_schema
+from shoplake.session import path_exists
 
-BUCKET = "event_bucket"
+DAY = "day"
+SALES_SUMMARY_SCHEMA = ("order_date DATE, category STRING, state STRING, payment_method STRING, order_status STRING, "
+                        "total_orders BIGINT, total_quantity_sold BIGINT, total_revenue DECIMAL(28,2), "
+                        "average_order_value DOUBLE, gold_processed_time TIMESTAMP")
 
 
-def event_bucket(buckets: int) -> Column:
-    """Hash bucket of event_id; null ids share a bucket like any other value."""
-    return F.pmod(F.xxhash64("event_id"), F.lit(buckets)).cast("int")
+def _slice(column: Column, by: str) -> Column:
+    value = column.cast("date").cast("string") if by == DAY else column.cast("string")
+    return F.coalesce(value, F.lit("none"))
 
 
-def silver_winner_order(columns: list[str]) -> list[Column]:
-    """The silver choice over stored silver columns: latest time, latest stamp, then the rest."""
-    rest = [c for c in columns if c not in ("event_id", "event_time", "bronze_processed_time",
-                                            "silver_processed_time", BUCKET)]
-    return [F.col("event_time").desc_nulls_last(), F.col("bronze_processed_time").desc_nulls_last(),
-            *[F.col(c).desc_nulls_last() for c in rest]]
+def _home(by: str) -> Column:
+    """The slice that an event belongs to."""
+    return _slice(F.col(EVENT_TS if by == DAY else by), by)
 
 
-def _dynamic_overwrite(df: DataFrame, path: str, partition: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
+def _winners(versions: DataFrame, stream: str, keys: list[str]) -> DataFrame:
+    """The winning version per key; of equal ones, that merged first."""
+    order = survivor_order(bronze_schema(stream).names)
+    timed = versions.withColumn(EVENT_TS, parse_event_time("event_time"))
+    return keep_first(timed, keys, [*order, F.col("merged_time").asc()])
 
 
-def merge_silver_batch(spark: SparkSession, table_path: str, staging_path: str, batch_bronze: DataFrame,
-                       stream: str, now: datetime, buckets: int = 64) -> DataFrame:
-    """Merge a batch of bronze events into a bucketed silver table by event_id.
+def _versions(spark: SparkSession, table: str, stream: str) -> DataFrame:
+    schema = bronze_schema(stream).add("merged_time", "timestamp").add("slice", "string").add("batch_id", "long")
+    return spark.read.schema(schema).parquet(table) if path_exists(spark, table) else spark.createDataFrame([], schema)
 
-    A new row replaces the stored one when it wins the silver choice; new
-    ids are inserted.  Returns the silver rows of the batch's event ids
-    before the merge (the rows it may replace), for date-level refreshes.
-    """
-    shared_work_dir(spark)
-    batch = silver_for(stream, batch_bronze, now).withColumn(BUCKET, event_bucket(buckets))
-    if not path_exists(spark, table_path):
-        _dynamic_overwrite(batch, table_path, BUCKET)
-        return spark.createDataFrame([], batch.drop(BUCKET).schema)
-    stored = spark.read.parquet(table_path)
-    touched = batch.select(BUCKET).distinct()
-    stored_touched = stored.join(touched, BUCKET, "left_semi")
-    replaced = stored_touched.join(batch.select("event_id").distinct(), "event_id", "left_semi")
-    columns = [c for c in stored.columns]
-    candidates = stored_touched.unionByName(batch.select(*columns))
-    merged = keep_first(candidates, ["event_id"], silver_winner_order(columns))
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging_path)
-    # Pin the replaced rows (reliable checkpoint in the shared folder) before
-    # their partitions are overwritten.
-    replaced_rows = replaced.drop(BUCKET).checkpoint(eager=True)
-    _dynamic_overwrite(spark.read.parquet(staging_path), table_path, BUCKET)
-    return replaced_rows
-
-
-def read_silver_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).drop(BUCKET)
-
-
-def refresh_sales_summary_dates(spark: SparkSession, mart_path: str, silver: DataFrame,
-                                changed: DataFrame, now: datetime) -> None:
-    """Recompute the sales mart for the dates of ``changed`` silver rows only.
-
-    ``changed`` holds the batch's rows and the rows they replaced; every
-    date either touches is recomputed from ``silver`` and replaces that
-    date's partition of the mart.
+
+def merge_events(spark: SparkSession, table: str, bronze: DataFrame, stream: str, batch_id: int, now: datetime,
+                 by: str = DAY) -> DataFrame:
+    """Add a batch of bronze events to an event table; return the slices it changed.
+
+    Batch ids must grow.  An id merged again replaces what it wrote before.
     """
-    dates = changed.select(event_date("event_time").alias("order_date")).distinct()
-    affected = silver.withColumn("_d", event_date("event_time")).join(
-        dates, F.col("_d").eqNullSafe(dates.order_date), "left_semi").drop("_d")
-    mart = gold.sales_summary(affected, now)
-    if path_exists(spark, mart_path):
-        _dynamic_overwrite(mart, mart_path, "order_date")
+    columns = [*bronze_schema(stream).names, "merged_time"]
+    stamped = valid_events(bronze, SILVER_SPECS[stream]).withColumn("merged_time", F.lit(now).cast("timestamp"))
+    new = _winners(stamped, stream, ["event_id"]).select(*columns, _home(by).alias("slice"))
+    ids = new.select(F.col("event_id").alias("_id"))
+    stored = _versions(spark, table, stream).filter(F.col("batch_id") < batch_id)
+    earlier = stored.join(ids, F.col("event_id").eqNullSafe(F.col("_id")), "left_semi")
+    versions = earlier.select(*columns, "slice").unionByName(new)
+    places = versions.select(F.col("event_id").alias("_id"), "slice").distinct()
+    rows = (_winners(versions, stream, ["event_id"]).select(*columns)
+            .join(places, F.col("event_id").eqNullSafe(F.col("_id"))).select(*columns, "slice"))
+    if by == DAY:
+        rows.hint("rebalance", "slice").write.mode("overwrite").partitionBy("slice").parquet(f"{table}/batch_id={batch_id}")
     else:
-        mart.write.partitionBy("order_date").parquet(mart_path)
+        rows.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+    return _versions(spark, table, stream).filter(F.col("batch_id") == batch_id).select("slice").distinct()
+
+
+def current_events(spark: SparkSession, table: str, stream: str, by: str = DAY,
+                   slices: DataFrame | None = None) -> DataFrame:
+    """The silver rows of an event table, or of some of its slices."""
+    versions = _versions(spark, table, stream)
+    if slices is not None:
+        versions = versions.join(slices, "slice", "left_semi")
+    rows = _winners(versions, stream, ["slice", "event_id"]).filter(F.col("slice") == _home(by))
+    return rows.select(*silver_columns(SILVER_SPECS[stream]), F.col("merged_time").alias("silver_processed_time"))
+
+
+def refresh_slices(path: str, batch_id: int, slices: DataFrame, result: DataFrame, column: str, by: str = DAY) -> None:
+    """Replace the rows that a derived table has for ``slices`` by ``result``.
 
+    ``column`` tells the slice of a result row.  The list of slices is
+    written last and makes the rows count; slices without rows become empty.
+    """
+    rows = result.withColumn("slice", _slice(F.col(column), by))
+    rows.write.mode("overwrite").parquet(f"{path}/rows/batch_id={batch_id}")
+    slices.write.mode("overwrite").parquet(f"{path}/slices/batch_id={batch_id}")
+
+
+def read_slices(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A derived table: for each slice, the rows of its latest refresh."""
+    if not path_exists(spark, f"{path}/slices"):
+        return spark.createDataFrame([], schema)
+    refreshed = spark.read.schema("slice STRING, batch_id BIGINT").parquet(f"{path}/slices")
+    latest = refreshed.groupBy("slice").agg(F.max("batch_id").alias("batch_id"))
+    rows = spark.read.schema(f"{schema}, slice STRING, batch_id BIGINT").parquet(f"{path}/rows")
+    return rows.join(latest, ["slice", "batch_id"], "left_semi").drop("slice", "batch_id")
+
+
+def merge_and_refresh(spark: SparkSession, table: str, path: str, bronze: DataFrame, stream: str, batch_id: int,
+                      now: datetime, build: Callable[[DataFrame], DataFrame], column: str, by: str = DAY) -> None:
+    """Merge a batch into an event table and refresh the table that ``build`` derives from it.
+
+    ``build`` must give each slice's rows from that slice's events alone.
+    """
+    slices = merge_events(spark, table, bronze, stream, batch_id, now, by)
+    refresh_slices(path, batch_id, slices, build(current_events(spark, table, stream, by, slices)), column, by)
 
-def read_sales_summary(spark: SparkSession, mart_path: str) -> DataFrame:
-    cols = ["order_date", "category", "state", "payment_method", "order_status", "total_orders",
-            "total_quantity_sold", "total_revenue", "average_order_value", "gold_processed_time"]
-    return spark.read.parquet(mart_path).select(*cols)
 
+def merge_sales(spark: SparkSession, table: str, mart: str, bronze: DataFrame, batch_id: int, now: datetime) -> None:
+    """Merge order events and recompute the sales summary of the dates they change."""
+    merge_and_refresh(spark, table, mart, bronze, "orders", batch_id, now,
+                      lambda orders: gold.sales_summary(orders, now), "order_date")

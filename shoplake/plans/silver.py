@@ -20,7 +20,7 @@ from shoplake.functions.times import parse_date_or_time, parse_event_time
 from shoplake.operators.rows import keep_first
 from shoplake.schemas import CORRUPT, SILVER_SPECS, SilverSpec, bronze_schema
 
-_EVENT_TS = "_event_ts"
+EVENT_TS = "_event_ts"
 
 
 def checks_pass(spec: SilverSpec) -> Column:
@@ -41,7 +41,7 @@ def survivor_order(columns: list[str]) -> list[Column]:
     """Ordering that puts the winning copy of an event first."""
     others = [c for c in columns if c not in ("event_id", "bronze_processed_time")]
     return [
-        F.col(_EVENT_TS).desc_nulls_last(),
+        F.col(EVENT_TS).desc_nulls_last(),
         F.col("bronze_processed_time").desc_nulls_last(),
         *[F.col(c).desc_nulls_last() for c in others],
     ]
@@ -55,7 +55,7 @@ def silver_columns(spec: SilverSpec) -> list[Column]:
         if name in spec.dropped:
             continue
         if name == "event_time":
-            out.append(F.col(_EVENT_TS).alias("event_time"))
+            out.append(F.col(EVENT_TS).alias("event_time"))
         elif name == "bronze_processed_time":
             out.append(parse_event_time(name).alias(name))
         elif name in spec.date_or_time:
@@ -65,10 +65,15 @@ def silver_columns(spec: SilverSpec) -> list[Column]:
     return out
 
 
+def valid_events(bronze: DataFrame, spec: SilverSpec) -> DataFrame:
+    """The bronze rows that pass the silver checks."""
+    return bronze.filter(not_corrupt() & checks_pass(spec))
+
+
 def clean_events(bronze: DataFrame, spec: SilverSpec, now: datetime) -> DataFrame:
     """The silver table of one stream from its bronze rows."""
     columns = [f.name for f in bronze_schema(spec.stream).fields]
-    valid = bronze.filter(not_corrupt() & checks_pass(spec)).withColumn(_EVENT_TS, parse_event_time("event_time"))
+    valid = valid_events(bronze, spec).withColumn(EVENT_TS, parse_event_time("event_time"))
     kept = keep_first(valid, ["event_id"], survivor_order(columns))
     return kept.select(*silver_columns(spec), F.lit(now).cast("timestamp").alias("silver_processed_time"))
 
@@ -96,7 +101,7 @@ def rejected_rows(bronze: DataFrame, spec: SilverSpec) -> DataFrame:
     columns = [f.name for f in bronze_schema(spec.stream).fields]
     tagged = bronze.withColumn("_reason", rejection_reason(spec))
     failed = tagged.filter(F.col("_reason").isNotNull())
-    passed = tagged.filter(F.col("_reason").isNull()).withColumn(_EVENT_TS, parse_event_time("event_time"))
+    passed = tagged.filter(F.col("_reason").isNull()).withColumn(EVENT_TS, parse_event_time("event_time"))
     w = Window.partitionBy("event_id").orderBy(*survivor_order(columns))
     losers = passed.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") > 1) \
         .withColumn("_reason", F.lit("duplicate"))

@@ -27,7 +27,7 @@ from shoplake.operators.sessions import gap_sessions
 from shoplake.plans import bronze, incremental
 from shoplake.plans.silver import checks_pass, not_corrupt
 from shoplake.schemas import SILVER_SPECS, bronze_schema
-from shoplake.session import apply_session_settings, path_exists, run_clock
+from shoplake.session import apply_session_settings, run_clock
 
 LANDED_SCHEMA = "object_key STRING, body STRING, landed_time TIMESTAMP"
 
@@ -85,24 +85,30 @@ def current_bronze(spark: SparkSession, sink_dir: str) -> DataFrame:
 # --- silver orders and hourly revenue ---------------------------------------------------------
 
 def silver_stream(spark: SparkSession, stream_name: str, source_dir: str, table_path: str, checkpoint: str,
-                  on_merged: Callable[[DataFrame, DataFrame, int], None] | None = None,
                   available_now: bool = True) -> StreamingQuery:
-    """Keep a silver table current from arriving bronze events, merging by event_id.
+    """Keep an event table current from arriving bronze events (read it with ``current_events``).
 
     A late event enters and replaces the stored row of its id whenever it
-    wins the silver choice.  ``on_merged(batch_silver, replaced, batch_id)``
-    lets a downstream table refresh only what the batch changed.
+    wins the silver choice.
     """
-    staging_root = f"{table_path}-staging"
+    def process(batch: DataFrame, batch_id: int) -> None:
+        incremental.merge_events(spark, table_path, batch, stream_name, batch_id, run_clock())
+
+    source = file_stream(spark, source_dir, bronze_schema(stream_name))
+    return run_batches(source, checkpoint, process, available_now)
+
 
+def derived_stream(spark: SparkSession, stream_name: str, source_dir: str, table_path: str, out_path: str,
+                   checkpoint: str, build: Callable[[DataFrame], DataFrame], column: str,
+                   by: str = incremental.DAY, available_now: bool = True) -> StreamingQuery:
+    """Keep a table that ``build`` derives from silver rows current (read it with ``read_slices``).
+
+    Each batch recomputes only the days, or the values of the column ``by``,
+    that its events change.
+    """
     def process(batch: DataFrame, batch_id: int) -> None:
-        now = run_clock()
-        staging = f"{staging_root}/batch-{batch_id}"
-        replaced = incremental.merge_silver_batch(spark, table_path, staging, batch, stream_name, now)
-        if on_merged is not None:
-            silver = incremental.read_silver_table(spark, table_path)
-            batch_rows = silver.join(batch.select("event_id").distinct(), "event_id", "left_semi")
-            on_merged(batch_rows, replaced, batch_id)
+        incremental.merge_and_refresh(spark, table_path, out_path, batch, stream_name, batch_id, run_clock(), build,
+                                      column, by)
 
     source = file_stream(spark, source_dir, bronze_schema(stream_name))
     return run_batches(source, checkpoint, process, available_now)
@@ -118,30 +124,11 @@ def hourly_revenue(silver_orders: DataFrame) -> DataFrame:
                     "orders", "distinct_orders", "revenue"))
 
 
-def _refresh_days(spark: SparkSession, out_path: str, silver_path: str, changed: DataFrame,
-                  build: Callable[[DataFrame], DataFrame], time_col: str = "event_time") -> None:
-    """Recompute ``build`` for the UTC days of ``changed`` and replace those days' partitions."""
-    days = changed.filter(F.col(time_col).isNotNull()).select(F.to_date(time_col).alias("_day")).distinct()
-    silver = incremental.read_silver_table(spark, silver_path)
-    touched = silver.join(days, F.to_date(silver[time_col]) == days._day, "left_semi")
-    result = build(touched).withColumn("day", F.to_date("window_start"))
-    writer = result.write.partitionBy("day")
-    if path_exists(spark, out_path):
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(out_path)
-
-
 def streaming_revenue_windows(spark: SparkSession, source_dir: str, work_dir: str,
                               available_now: bool = True) -> StreamingQuery:
     """Hourly order counts and revenue, updating hours when late events arrive."""
-    silver_path, out_path = f"{work_dir}/silver_orders", f"{work_dir}/hourly_revenue"
-
-    def refresh(batch_rows: DataFrame, replaced: DataFrame, batch_id: int) -> None:
-        changed = batch_rows.select("event_time").unionByName(replaced.select("event_time"))
-        _refresh_days(spark, out_path, silver_path, changed, hourly_revenue)
-
-    return silver_stream(spark, "orders", source_dir, silver_path, f"{work_dir}/checkpoint", refresh,
-                         available_now)
+    return derived_stream(spark, "orders", source_dir, f"{work_dir}/silver_orders", f"{work_dir}/hourly_revenue",
+                          f"{work_dir}/checkpoint", hourly_revenue, "window_start", available_now=available_now)
 
 
 HOURLY_REVENUE_SCHEMA = ("window_start TIMESTAMP, window_end TIMESTAMP, orders BIGINT, distinct_orders BIGINT, "
@@ -150,14 +137,6 @@ FAILED_ALERT_SCHEMA = ("payment_gateway STRING, window_start TIMESTAMP, failures
                        "failed_amount DECIMAL(28,2)")
 
 
-def read_day_partitioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A table kept by day partitions; empty (with its schema) before the first write."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    columns = [part.strip().split(" ")[0] for part in schema.split(", ")]
-    return spark.read.schema(f"{schema}, day DATE").parquet(path).select(*columns)
-
-
 # --- failed payment alerts -------------------------------------------------------------------
 
 def failed_payment_windows(silver_payments: DataFrame, threshold: int = 3) -> DataFrame:
@@ -175,14 +154,9 @@ def failed_payment_windows(silver_payments: DataFrame, threshold: int = 3) -> Da
 def streaming_failed_payment_alerts(spark: SparkSession, source_dir: str, work_dir: str,
                                     available_now: bool = True) -> StreamingQuery:
     """Alerts for gateway-hours reaching three failures, updated as late payments arrive."""
-    silver_path, out_path = f"{work_dir}/silver_payments", f"{work_dir}/alerts"
-
-    def refresh(batch_rows: DataFrame, replaced: DataFrame, batch_id: int) -> None:
-        changed = batch_rows.select("event_time").unionByName(replaced.select("event_time"))
-        _refresh_days(spark, out_path, silver_path, changed, failed_payment_windows)
-
-    return silver_stream(spark, "payments", source_dir, silver_path, f"{work_dir}/checkpoint", refresh,
-                         available_now)
+    return derived_stream(spark, "payments", source_dir, f"{work_dir}/silver_payments", f"{work_dir}/alerts",
+                          f"{work_dir}/checkpoint", failed_payment_windows, "window_start",
+                          available_now=available_now)
 
 
 # --- stock alerts ------------------------------------------------------------------------------
@@ -231,11 +205,8 @@ def streaming_stock_alerts(spark: SparkSession, source_dir: str, sink_dir: str,
 
 # --- session windows ------------------------------------------------------------------------------
 
-SESSION_BUCKETS = 64
-
-
-def _customer_bucket(col: str = "customer_id"):
-    return F.pmod(F.xxhash64(col), F.lit(SESSION_BUCKETS)).cast("int")
+SESSION_SCHEMA = ("customer_id STRING, session_number INT, start_time TIMESTAMP, end_time TIMESTAMP, events BIGINT, "
+                  "supplied_sessions BIGINT")
 
 
 def customer_sessions(activity: DataFrame, gap_seconds: int = 1800) -> DataFrame:
@@ -251,22 +222,8 @@ def streaming_session_windows(spark: SparkSession, source_dir: str, work_dir: st
                               available_now: bool = True) -> StreamingQuery:
     """Sessions per customer kept current as activity arrives, late events included.
 
-    Each batch merges into silver activity, then recomputes the sessions of
-    the customers it touched and replaces their customer buckets.
+    Each batch recomputes the sessions of the customers it touches.
     """
-    silver_path, out_path = f"{work_dir}/silver_activity", f"{work_dir}/sessions"
-
-    def refresh(batch_rows: DataFrame, replaced: DataFrame, batch_id: int) -> None:
-        touched = (batch_rows.select("customer_id").unionByName(replaced.select("customer_id"))
-                   .filter(F.col("customer_id").isNotNull()).distinct())
-        buckets = touched.select(_customer_bucket().alias("bucket")).distinct()
-        silver = incremental.read_silver_table(spark, silver_path)
-        in_buckets = silver.withColumn("bucket", _customer_bucket()).join(buckets, "bucket", "left_semi")
-        sessions = customer_sessions(in_buckets).withColumn("bucket", _customer_bucket())
-        writer = sessions.write.partitionBy("bucket")
-        if path_exists(spark, out_path):
-            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(out_path)
-
-    return silver_stream(spark, "customer_activity", source_dir, silver_path, f"{work_dir}/checkpoint", refresh,
-                         available_now)
+    return derived_stream(spark, "customer_activity", source_dir, f"{work_dir}/silver_activity",
+                          f"{work_dir}/sessions", f"{work_dir}/checkpoint", customer_sessions, "customer_id",
+                          by="customer_id", available_now=available_now)
