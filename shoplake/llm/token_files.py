@@ -204,8 +204,8 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int, ids:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << 17, np.int64)
         for batch in batches:
-            for x in batch.column("tokens"):
-                total += np.bincount(np.frombuffer(x.as_buffer(), WIDTH), minlength=len(total))
+            found = [np.frombuffer(x.as_buffer(), WIDTH) for x in batch.column("tokens")]
+            total += np.bincount(np.concatenate([np.empty(0, WIDTH), *found]), minlength=len(total))
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["token", "n"])
 
