@@ -35,8 +35,7 @@ def _norm(v):
             return (2, "nan")
         return (2, f"{v:.6g}")
     if isinstance(v, (int, Decimal)):
-        d = Decimal(v)
-        return (2, f"{float(d):.6g}") if d != d.to_integral_value() else (2, f"{int(d)}")
+        return (2, f"{Decimal(v).normalize():f}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
