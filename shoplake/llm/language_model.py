@@ -1,89 +1,73 @@
-"""Scores of texts under an n-gram model of words, kept as a compact trie.
-
-The most frequent words are classes of their own and all others share one.  A
-word's probability is that of its class after the class before it, times the
-word's share of its class.  Class pairs come from an interpolated model with
-absolute discounting, word shares from the discounted counts of all words, so
-words that were never seen have a share too.
-
-The trie has two levels in flat arrays: each class with its back-off weight,
-and the classes seen after it, in ascending order with quantised
-probabilities.  Both levels together are one rising sequence, stored in
-Elias-Fano form: fixed low bits, and unary high bits.  A word is looked up among
-the successors of the word before it.  The trie is bounded by the square of
-the number of classes, so every task can map it; counts of rare words are not
-bounded, and are joined.
+"""Scores of texts under a trigram model of words, counted over a whole corpus.
+
+Every run of one, two and three words of the training texts is counted, however
+rare its words are.  A word's probability mixes its share after the two words
+before it with its share after one word and its share of all words; the more
+often a context was seen, the more its own counts weigh.
+
+No machine holds the model.  Texts are stored in portions; each portion sends
+its distinct runs, as sorted hashes in Elias-Fano form (fixed low bytes, and
+unary high bits), to parts of the hash range.  A part adds up the counts of all
+portions and answers each with the totals of the runs it sent, in their order.
+The number of parts grows with the corpus, and a run that is very common is one
+entry of each portion, so no part holds much more than the others.
 """
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.words import HashTable, Texts, chunks, mix, signed
+from shoplake.llm.words import BASE, Texts, chunks, mix
 from shoplake.session import new_run_dir
 
-CLASSES = 1024
-RARE = CLASSES - 1
-LISTED = 1 << 18
-FLUSH = 1 << 22
+ORDER = 3
+#: Runs are told apart by so many bits of their hash.
+BITS = 52
+PORTION_BYTES = 1 << 23
+PART_WORDS = 1 << 22
+#: How many sightings of a context of one and of two words weigh as much as the shorter context.
+STRENGTH = (100.0, 30.0)
 #: The end of a text counts as a word with this hash.
 END = np.uint64(0x656E64)
 
 
-class Trie:
-    """Successors of every class with quantised log10 probabilities."""
-
-    def __init__(self, levels: bytes):
-        with tempfile.TemporaryFile() as file:
-            file.write(levels)
-            file.flush()
-            data = np.memmap(file, np.uint8, "r")
-        self.count, self.shift, high, low = data[:32].view(np.int64)
-        at = 32
-        self.codebook = data[at:at + 2048].view(np.float64)
-        self.back_off = data[at + 2048:at + 2048 + 8 * CLASSES].view(np.float64)
-        at += 2048 + 8 * CLASSES
-        self.low, self.codes = data[at + high:at + high + low].view(np.uint16), data[at + high + low:]
-        # One entry per value of the high bits: how many items lie before its end.
-        zeros = np.flatnonzero(np.unpackbits(data[at:at + high]) == 0)
-        self.ends = np.concatenate([[0], zeros - np.arange(len(zeros))])
-
-    @staticmethod
-    def build(pairs: np.ndarray, scores: np.ndarray, back_off: np.ndarray) -> bytes:
-        """``pairs`` rise and are context * CLASSES + successor."""
-        count, universe = len(pairs), CLASSES * CLASSES
-        shift = min(16, max(0, (universe // max(1, count)).bit_length() - 1))
-        high = pairs >> shift
-        bits = np.zeros(count + (universe >> shift) + 8, np.uint8)
-        bits[high + np.arange(count)] = 1
-        edges = np.quantile(scores, np.linspace(0, 1, 256)) if count else np.zeros(256)
-        codes = np.clip(np.searchsorted((edges[1:] + edges[:-1]) / 2, scores), 0, 255).astype(np.uint8)
-        upper, low = np.packbits(bits), (pairs & ((1 << shift) - 1)).astype(np.uint16)
-        upper = np.concatenate([upper, np.zeros(-len(upper) % 8, np.uint8)])
-        head = np.array([count, shift, len(upper), low.nbytes], np.int64)
-        return b"".join(x.tobytes() for x in (head, edges, back_off, upper, low, codes))
-
-    def find(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """log10 probability of each word seen after its context, else not a number."""
-        pair = contexts * CLASSES + words
-        high, low = pair >> self.shift, pair & ((1 << int(self.shift)) - 1)
-        first, last = self.ends[high], self.ends[high + 1]
-        end = last.copy()
-        while (open_ := first < last).any():  # the first successor that is not smaller
-            middle = (first + last) // 2
-            smaller = open_ & (self.low[np.minimum(middle, self.count - 1)] < low)
-            first, last = np.where(smaller, middle + 1, first), np.where(open_ & ~smaller, middle, last)
-        out = np.full(len(pair), np.nan)
-        found = np.flatnonzero(first < end)
-        found = found[self.low[first[found]] == low[found]]
-        out[found] = self.codebook[self.codes[first[found]]]
-        return out
+def pack_rising(values: np.ndarray) -> bytes:
+    """Rising numbers in Elias-Fano form."""
+    if not len(values):
+        return b""
+    first = int(values[0])
+    rest = values - values[0]
+    size = max(1, -(-((int(rest[-1]) // len(values)).bit_length() - 1) // 8))
+    high = (rest >> np.uint64(8 * size)).astype(np.int64)
+    bits = np.zeros(int(high[-1]) + len(values), np.uint8)
+    bits[high + np.arange(len(values))] = 1
+    low = rest.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size]
+    return np.array([first, len(values), size], "<i8").tobytes() + low.tobytes() + np.packbits(bits).tobytes()
+
+
+def unpack_rising(data: bytes) -> np.ndarray:
+    if not data:
+        return np.empty(0, np.uint64)
+    first, count, size = (int(x) for x in np.frombuffer(data, "<i8", 3))
+    low = np.zeros((count, 8), np.uint8)
+    low[:, :size] = np.frombuffer(data, np.uint8, count * size, 24).reshape(count, size)
+    high = np.flatnonzero(np.unpackbits(np.frombuffer(data, np.uint8, offset=24 + count * size))) - np.arange(count)
+    return low.view("<u8")[:, 0] + (high.astype(np.uint64) << np.uint64(8 * size)) + np.uint64(first)
+
+
+def pack_counts(counts: np.ndarray) -> bytes:
+    return pa.compress(counts.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpack_counts(data: bytes, size: int) -> np.ndarray:
+    flat = np.frombuffer(pa.decompress(data, 8 * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(flat.reshape(8, size).T).view("<i8")[:, 0]
 
 
 def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -91,81 +75,99 @@ def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(texts.hashes(), texts.bounds[1:], END), texts.bounds + np.arange(len(texts.bounds))
 
 
-def _count(values_of):
-    """Count 64-bit values over all texts of a task, in portions of bounded size."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Portions of texts of bounded size, each with its own number."""
+    number = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        for low, high, texts in chunks(batch, limit=PORTION_BYTES):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write_batch(batch.slice(low, high - low))
+            yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([len(texts.starts) + len(texts)]), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
+                                             names=["portion", "n_words", "texts"])
+            number += 1
+
+
+class Portion:
+    """The texts of a portion, their words and the hashes of all runs of words that end at each."""
 
-        def counted() -> pa.RecordBatch:
-            values, counts = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(values.astype(np.int64)), pa.array(counts)], names=["value", "n"])
+    def __init__(self, data: bytes):
+        with pa.ipc.open_stream(data) as reader:
+            self.rows = reader.read_next_batch()
+        parts = [tokens(texts) for _, _, texts in chunks(self.rows)]
+        starts = np.cumsum([0, *(len(h) for h, _ in parts)])
+        self.bounds = np.concatenate([*(b[:-1] + s for (_, b), s in zip(parts, starts[:-1], strict=True)), starts[-1:]])
+        self.words = np.concatenate([h for h, _ in parts])
 
+    def runs(self) -> Iterator[np.ndarray]:
+        """For one word, two and so on; a text starts after ends."""
+        total, before = mix(self.words), self.words
+        yield total >> np.uint64(64 - BITS)
+        for _ in range(1, ORDER):
+            before = np.roll(before, 1)
+            before[self.bounds[:-1]] = END
+            total = mix(total * np.uint64(BASE) + before)
+            yield total >> np.uint64(64 - BITS)
+
+
+def _edges(parts: int) -> np.ndarray:
+    return np.array([(i << BITS) // parts for i in range(1, parts)], np.uint64)
+
+
+def _send(parts: int):
+    """The distinct runs of each portion with their counts in training texts, cut by parts of the hash range."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges = _edges(parts)
         for batch in batches:
-            for _, _, texts in chunks(batch):
-                held.append(values_of(*tokens(texts)))
-                size += len(held[-1])
-                if size >= FLUSH:
-                    yield counted()
-                    held, size = [], 0
-        if size:
-            yield counted()
-
-    return run, "value long, n long"
-
-
-class Vocabulary:
-    """Counts of the most frequent words, the most frequent of which have a class."""
-
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray, total: int, distinct: int, discount: float):
-        self.hashes, self.counts = hashes, counts
-        self.total, self.distinct, self.discount = total, distinct, discount
-        known = (counts[:RARE] - discount) / max(1, total)
-        #: probability of each class; the last one holds rare and unknown words
-        self.classes = np.zeros(CLASSES)
-        self.classes[:len(known)] = known
-        self.classes[RARE] = max(1e-12, 1 - known.sum())
-        self.table: HashTable | None = None
-
-    def places(self, hashes: np.ndarray) -> np.ndarray:
-        if self.table is None:
-            self.table = HashTable(20)
-            self.table.add(self.hashes, np.arange(len(self.hashes)))
-        return self.table.find(hashes)
-
-    def share(self, counts: np.ndarray) -> np.ndarray:
-        """log10 of a rare word's part of its class; a count of 0 is the one share of all unknown words."""
-        unknown = max(1e-12, self.discount * self.distinct / self.total) if self.total else 1.0
-        return np.log10(np.where(counts > 0, np.maximum(counts - self.discount, 1e-3) / max(1, self.total), unknown) / self.classes[RARE])
-
-
-def _pairs_of(vocabulary: Vocabulary):
-    def pairs(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        place = vocabulary.places(hashes)
-        own = np.where((place < 0) | (place >= RARE), RARE, place)
-        return _contexts(own, bounds, vocabulary) * CLASSES + own
-
-    return pairs
-
-
-def _contexts(own: np.ndarray, bounds: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
-    """The class before each word; a text starts after an end."""
-    before = np.roll(own, 1)
-    end = int(vocabulary.places(np.array([END]))[0])
-    before[bounds[:-1]] = end if 0 <= end < RARE else RARE
-    return before
-
-
-def fit_trie(counted: DataFrame, vocabulary: Vocabulary) -> bytes:
-    """Interpolated absolute discounting over class pairs; at most CLASSES * CLASSES rows reach the driver."""
-    rows = counted.toPandas().sort_values("value")
-    pairs, counts = rows["value"].to_numpy(np.int64), rows["n"].to_numpy(np.float64)
-    once, twice = (counts == 1).sum(), (counts == 2).sum()
-    discount = once / (once + 2 * twice) if once and twice else 0.5
-    context = pairs // CLASSES
-    total = np.maximum(1, np.bincount(context, counts, CLASSES))
-    left = np.where(np.bincount(context, minlength=CLASSES) > 0, discount * np.bincount(context, minlength=CLASSES) / total, 1.0)
-    chance = (counts - discount) / total[context] + left[context] * vocabulary.classes[pairs % CLASSES]
-    return Trie.build(pairs, np.log10(chance), np.log10(left))
+            for number, data in zip(batch.column("portion"), batch.column("texts"), strict=True):
+                portion = Portion(data.as_py())
+                learn = np.repeat(portion.rows.column("learn").to_numpy(zero_copy_only=False).astype(np.uint64), np.diff(portion.bounds))
+                for size, own in enumerate(portion.runs(), 1):
+                    own = np.sort(own << np.uint64(1) | learn)
+                    runs = own >> np.uint64(1)
+                    first = np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1]]))
+                    counts = np.add.reduceat((own & np.uint64(1)).astype(np.int64), first)
+                    runs = runs[first]
+                    cuts = [0, *np.searchsorted(runs, edges), len(runs)]
+                    filled = [(i, a, b) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([size] * len(filled), pa.int32()), pa.array([i for i, _, _ in filled], pa.int32()), pa.array([number.as_py()] * len(filled)),
+                         pa.array([pack_rising(runs[a:b]) for _, a, b in filled], pa.binary()), pa.array([pack_counts(counts[a:b]) for _, a, b in filled], pa.binary())],
+                        names=["size", "part", "portion", "runs", "counts"])
+
+    return run, "size int, part int, portion long, runs binary, counts binary"
+
+
+ANSWER = "size int, part int, portion long, n int, counts binary, total long, distinct long, once long, twice long"
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """Total counts of one part for each portion; the first row also has the sums over the part."""
+    runs = [unpack_rising(r.as_py()) for r in table.column("runs")]
+    counts = np.concatenate([unpack_counts(c.as_py(), len(r)) for c, r in zip(table.column("counts"), runs, strict=True)])
+    bounds = np.cumsum([0, *map(len, runs)])
+    distinct, place = np.unique(np.concatenate(runs), return_inverse=True)
+    totals = np.bincount(place, counts, len(distinct)).astype(np.int64)
+    answers = totals[place]
+    rest = [0] * (len(runs) - 1)
+    return pa.table({
+        "size": table.column("size"), "part": table.column("part"), "portion": table.column("portion"), "n": pa.array(np.diff(bounds), pa.int32()),
+        "counts": pa.array([pack_counts(answers[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary()),
+        **{name: pa.array([int(value), *rest], pa.int64()) for name, value in
+           (("total", totals.sum()), ("distinct", (totals > 0).sum()), ("once", (totals == 1).sum()), ("twice", (totals == 2).sum()))}})
+
+
+def chances(counts: list[np.ndarray], bounds: np.ndarray, total: int, distinct: int, discount: float) -> np.ndarray:
+    """The probability of each word, from the counts of the runs that end there; all unknown words share one."""
+    if not total:
+        return np.ones(len(counts[0]))
+    chance = np.where(counts[0] > 0, counts[0] - discount, discount * distinct) / total
+    texts = counts[0][bounds[1] - 1]  # as many as there are ends
+    for context, own, strength in zip(counts, counts[1:], STRENGTH, strict=False):
+        before = np.roll(context, 1)
+        before[bounds[:-1]] = texts
+        chance = (own + strength * chance) / (before + strength)
+    return chance
 
 
 def score_texts(docs: DataFrame, learn: Column, ids: str = "doc_id", text: str = "text") -> DataFrame:
@@ -181,64 +183,34 @@ def score_texts(docs: DataFrame, learn: Column, ids: str = "doc_id", text: str =
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "language-model")
-    training = docs.filter(learn).select(F.col(text).alias("text"))
-    (training.mapInArrow(*_count(lambda hashes, bounds: hashes)).groupBy("value").agg(F.sum("n").alias("n"))
-     .write.parquet(f"{folder}/words"))
-    words = spark.read.schema("value long, n long").parquet(f"{folder}/words")
-    total, distinct, once, twice = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    top = words.orderBy(F.desc("n"), "value").limit(LISTED).toPandas()
-    vocabulary = Vocabulary(top["value"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64), total, distinct,
-                            once / (once + 2 * twice) if once and twice else 0.5)
-    levels = fit_trie(training.mapInArrow(*_count(_pairs_of(vocabulary))).groupBy("value").agg(F.sum("n").alias("n")), vocabulary)
-    shipped = spark.sparkContext.broadcast((vocabulary, levels))
-    scale = np.log10(total + distinct + 1)
-    schema = pa.schema([("id", pa.int64()), ("key", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
-                        ("base", pa.float64()), ("score", pa.float64()), ("word", pa.int64()), ("n", pa.int64())])
+    form = "portion long, n_words long, texts binary"
+    (docs.select(F.col(ids).cast("long").alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col(text).alias("text"))
+     .mapInArrow(_pack_texts, form).write.parquet(f"{folder}/texts"))
+    portions = spark.read.schema(form).parquet(f"{folder}/texts")
+    parts = 1 + (portions.agg(F.sum("n_words")).first()[0] or 0) // PART_WORDS
+    (portions.select("portion", "texts").mapInArrow(*_send(parts)).groupBy("size", "part").applyInArrow(_add_up, ANSWER)
+     .write.parquet(f"{folder}/counts"))
+    answers = spark.read.schema(ANSWER).parquet(f"{folder}/counts")
+    total, distinct, once, twice = (x or 0 for x in answers.filter("size = 1").agg(*(F.sum(c) for c in ("total", "distinct", "once", "twice"))).first())
+    discount = once / (once + 2 * twice) if once and twice else 0.5
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each text, from the listed words; and a row for each other word of it."""
-        vocabulary, levels = shipped.value
-        trie = Trie(levels)
-        classes = np.log10(np.maximum(vocabulary.classes, 1e-300))
         for batch in batches:
-            for low, high, texts in chunks(batch):
-                hashes, bounds = tokens(texts)
-                place = vocabulary.places(hashes)
-                own = np.where((place < 0) | (place >= RARE), RARE, place)
-                before = _contexts(own, bounds, vocabulary)
-                chance = trie.find(before, own)
-                chance = np.where(np.isnan(chance), trie.back_off[before] + classes[own], chance)
-                listed = place >= 0
-                counts = np.where(listed, vocabulary.counts[np.maximum(place, 0)] if len(vocabulary.counts) else 0, 0)
-                chance += np.where(listed & (place >= RARE), vocabulary.share(counts), 0.0)
-                base = np.where(listed, np.log10(counts + 1.0), 0.0) - scale
-                size = np.diff(bounds)
-                # Copies of one text share a key, by its words in their order.
-                keys = signed(mix(np.add.reduceat(mix(hashes + (np.arange(len(hashes)) - np.repeat(bounds[:-1], size)).astype(np.uint64)), bounds[:-1])))
-                nothing = pa.nulls(high - low, pa.int64())
+            for data, replies in zip(batch.column("texts"), batch.column("replies"), strict=True):
+                portion = Portion(data.as_py())
+                held = sorted((r["size"], r["part"], r["n"], r["counts"]) for r in replies.as_py())
+                counts = []
+                for size, own in enumerate(portion.runs(), 1):
+                    _, place = np.unique(own, return_inverse=True)
+                    counts.append(np.concatenate([unpack_counts(c, n) for s, _, n, c in held if s == size])[place])
+                first = portion.bounds[:-1]
+                base = np.log10(counts[0] + 1.0) - np.log10(total + distinct + 1)
+                chance = np.log10(chances(counts, portion.bounds, total, distinct, discount))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(low, high - low).cast(pa.int64()), pa.array(keys), pa.array(size), pa.array(np.add.reduceat(listed.astype(np.int64), bounds[:-1])),
-                     pa.array(np.add.reduceat(base, bounds[:-1])), pa.array(np.add.reduceat(chance, bounds[:-1])), nothing, nothing], schema=schema)
-                rest = np.flatnonzero(~listed)
-                nothing = pa.nulls(len(rest), pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [nothing, pa.array(np.repeat(keys, size)[rest]), nothing, nothing, nothing.cast(pa.float64()), nothing.cast(pa.float64()),
-                     pa.array(signed(hashes[rest])), pa.array(np.ones(len(rest), np.int64))], schema=schema)
-
-    (docs.select(F.col(ids).alias("id"), F.col(text).alias("text"))
-     .mapInArrow(score, "id long, key long, n_tokens long, n_known long, base double, score double, word long, n long")
-     .write.parquet(f"{folder}/scores"))
-    stored = spark.read.schema("id long, key long, n_tokens long, n_known long, base double, score double, word long, n long").parquet(f"{folder}/scores")
-    count = F.coalesce(F.col("count"), F.lit(0))
-    unknown, rare = float(vocabulary.share(np.array([0]))[0]), float(np.log10(vocabulary.classes[RARE]))
-    share = F.when(count == 0, F.lit(unknown)).otherwise(F.log10((count - vocabulary.discount) / max(1, total)) - rare)
-    others = (stored.filter("word is not null").join(words.select(F.col("value").alias("word"), F.col("n").alias("count")), "word", "left")
-              .groupBy("key").agg(F.sum((count > 0).cast("bigint")).alias("known"), F.sum(F.log10(count + 1.0)).alias("more_base"), F.sum(share).alias("more")))
-    texts = stored.filter("word is null").drop("word", "n")
-    # Each copy of a text has added its words to the sums.
-    sums = texts.groupBy("key").agg(F.count("*").alias("copies")).join(others, "key")
-    zero = F.lit(0.0)
-    return texts.join(sums, "key", "left").select(
-        "id", "n_tokens", (F.col("n_known") + F.coalesce(F.expr("known div copies"), F.lit(0))).alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
-        (F.col("base") + F.coalesce(F.col("more_base") / F.col("copies"), zero)).alias("base_score"),
-        (F.col("score") + F.coalesce(F.col("more") / F.col("copies"), zero)).alias("score"))
+                    [portion.rows.column("id"), pa.array(np.diff(portion.bounds)), pa.array(np.add.reduceat((counts[0] > 0).astype(np.int64), first)),
+                     pa.array(np.full(len(first), total, np.int64)), pa.array(np.add.reduceat(base, first)), pa.array(np.add.reduceat(chance, first))],
+                    names=["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    replies = answers.groupBy("portion").agg(F.collect_list(F.struct("size", "part", "n", "counts")).alias("replies"))
+    return (portions.join(replies, "portion").select("texts", "replies")
+            .mapInArrow(score, "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"))

@@ -77,18 +77,45 @@ def test_language_model(spark):
     assert {r.score for r in language_model.score_texts(frame, F.lit(False)).collect()} == {0.0}
 
 
-def test_trie_finds_what_was_built():
+def test_language_model_counts_runs_of_rare_words(spark):
+    """Every run of up to three words counts, and scores equal a plain reading of the model."""
+    rng = random.Random(5)
+    pairs = [(f"left{i}", f"right{i}") for i in range(3000)]
+    docs = [(i, " ".join(w for p in rng.sample(pairs, 40) for w in p)) for i in range(400)]
+    chosen = rng.sample(pairs, 30)
+    docs += [(1001, " ".join(w for p in chosen for w in p)), (1002, " ".join([a for a, _ in chosen] + [b for _, b in chosen]))]
+    frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    scores = {r.id: r.score for r in language_model.score_texts(frame, F.col("doc_id") < 1000).collect()}
+    assert scores[1001] > scores[1002] + 20
+
+    counts = [Counter(), Counter(), Counter()]
+    for i, text in docs:
+        words = ["", "", *text.split(), ""]
+        for k in range(2, len(words)) if i < 1000 else ():
+            for size in range(3):
+                counts[size][tuple(words[k - size:k + 1])] += 1
+    total, (once, twice) = sum(counts[0].values()), (sum(n == x for n in counts[0].values()) for x in (1, 2))
+    discount = once / (once + 2 * twice) if once and twice else 0.5
+    for i, text in docs[-5:]:
+        words, expected = ["", "", *text.split(), ""], 0.0
+        for k in range(2, len(words)):
+            n = counts[0][(words[k],)]
+            chance = (n - discount if n else discount * len(counts[0])) / total
+            for size, strength in enumerate(language_model.STRENGTH, 1):
+                context = counts[size - 1][tuple(words[k - size:k])] if k > 2 else counts[0][("",)]
+                chance = (counts[size][tuple(words[k - size:k + 1])] + strength * chance) / (context + strength)
+            expected += math.log10(chance)
+        assert abs(scores[i] - expected) < 1e-6
+
+
+def test_rising_numbers_round_trip():
     import numpy as np
 
     rng = np.random.default_rng(5)
-    size = language_model.CLASSES
-    pairs = np.unique(rng.integers(0, size * size, 5000))
-    scores = -rng.random(len(pairs)) * 6
-    trie = language_model.Trie(language_model.Trie.build(pairs, scores, np.zeros(size)))
-    found = trie.find(pairs // size, pairs % size)
-    assert np.abs(found - scores).max() < 0.05
-    missing = np.setdiff1d(rng.integers(0, size * size, 5000), pairs)
-    assert np.isnan(trie.find(missing // size, missing % size)).all()
+    for top in (300, 1 << 20, 1 << 52):
+        for size in (0, 1, 2, 5000):
+            values = np.unique(rng.integers(0, top, size)).astype(np.uint64)
+            assert (language_model.unpack_rising(language_model.pack_rising(values)) == values).all()
 
 
 def plain_patterns(text: str) -> list[tuple[int, int, int]]:
