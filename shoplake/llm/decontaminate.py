@@ -1,9 +1,10 @@
 """Passages of documents that copy benchmark items, edited or paraphrased copies included.
 
-Three-word runs of the items are the seeds.  Those that are rare over all
-documents mark places in a document that may hold an item; the words around
-them are then aligned with the item by Smith-Waterman local alignment, which
-forgives changed, added and missing words.
+A link is a pair of neighbouring words of an item that a document holds side by
+side or with one word between.  Any copy above the wanted similarity must hold a
+certain number of links within a short stretch, however common they are, so all
+stretches that do are aligned with the item by Smith-Waterman local alignment,
+which forgives changed, added and missing words; no copy is lost before that.
 
 Documents are never shuffled: each block of items, of bounded size, goes to
 every task, and a larger benchmark takes more passes over the documents.
@@ -18,14 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.words import chunks, window_hashes
+from shoplake.llm.words import BASE, chunks, mix, window_hashes
 
-SEED = 3
+SHORTEST = 3
+ALIGNED = 100_000
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
 class Items:
-    """The words and seeds of a block of benchmark items."""
+    """The words and word pairs of a block of benchmark items."""
 
     def __init__(self, rows: list[tuple[int, str]]):
         self.ids = [i for i, _ in rows]
@@ -35,14 +37,15 @@ class Items:
             hashes = texts.hashes()
             for a, b in zip(texts.bounds[:-1], texts.bounds[1:], strict=True):
                 own = hashes[a:b]
-                runs = np.unique(window_hashes(own, SEED))
-                seeds.append(runs)
-                owners.append(np.full(len(runs), len(self.words)))
+                pairs = np.unique(window_hashes(own, 2)) if len(own) >= SHORTEST else np.empty(0, np.uint64)
+                seeds.append(pairs)
+                owners.append(np.full(len(pairs), len(self.words)))
                 self.words.append(own)
         seed, owner = np.concatenate(seeds), np.concatenate(owners)
         order = np.lexsort((owner, seed))
-        self.seeds, self.owners = seed[order], owner[order]
-
+        self.pairs, self.first = np.unique(seed[order], return_index=True)
+        self.last, self.owners = np.append(self.first[1:], len(order)), owner[order]
+        self.sizes = np.array(list(map(len, self.words)), np.int64)
 
 
 def align(text: np.ndarray, item: np.ndarray) -> tuple[int, int, int]:
@@ -75,24 +78,6 @@ def align(text: np.ndarray, item: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
-def _seed_counts(items: Items):
-    """Number of texts of this task that hold each seed."""
-    known = np.unique(items.seeds)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(known) + 1, np.int64)
-        for batch in batches:
-            for _, _, texts in chunks(batch):
-                at, place = _find(window_hashes(texts.hashes(), SEED), known)
-                owner = np.searchsorted(texts.bounds, at, "right") - 1
-                held = np.unique(owner * (len(known) + 1) + place)
-                total += np.bincount(held % (len(known) + 1), minlength=len(known) + 1)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(known[seen].view(np.int64)), pa.array(total[seen])], names=["seed", "n"])
-
-    return run, "seed long, n long"
-
-
 def _find(runs: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the runs that are among the sorted ``known`` ones, and their places there."""
     if not len(known) or not len(runs):
@@ -105,43 +90,80 @@ def _find(runs: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at[same], place[same]
 
 
+def _links(hashes: np.ndarray, bounds: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray]:
+    """(item, position) of every link, in ascending order."""
+    side, place = _find(window_hashes(hashes, 2), items.pairs)
+    apart, other = _find(mix(hashes[:-2] * np.uint64(BASE) + hashes[2:]), items.pairs)
+    at, place = np.concatenate([side, apart]), np.concatenate([place, other])
+    end = bounds[np.searchsorted(bounds, at, "right")]
+    inside = at + np.where(np.arange(len(at)) < len(side), 1, 2) < end
+    at, place = at[inside], place[inside]
+    count = items.last[place] - items.first[place]
+    stop = np.cumsum(count)
+    owner = items.owners[np.repeat(items.first[place] - stop + count, count) + np.arange(stop[-1] if len(stop) else 0)]
+    both = np.sort(owner * len(hashes) + np.repeat(at, count))
+    both = both[np.diff(both, prepend=-1) > 0]
+    return both // max(1, len(hashes)), both % max(1, len(hashes))
+
+
+def _stretches(hashes: np.ndarray, bounds: np.ndarray, items: Items, similarity: float) -> Iterator[tuple[int, int, int, int]]:
+    """(text, item, first word, end word) of all stretches with enough links for a copy.
+
+    Of an item of n words, let a copy match m with e errors, so 2m - e >= 2sn for
+    similarity s.  A missing word breaks one link and costs one error; added words
+    break one only by two errors.  At worst n(4s - 1)/3 - 1 links are left, within
+    m + e <= n(3 - 2s) words.
+    """
+    item, at = _links(hashes, bounds, items)
+    text = np.searchsorted(bounds, at, "right") - 1
+    least = np.maximum(1, np.ceil(items.sizes * (4 * similarity - 1) / 3 - 1 - 1e-9)).astype(np.int64)[item]
+    reach = np.ceil(items.sizes * (3 - 2 * similarity)).astype(np.int64)[item]
+    last = np.arange(len(at)) + least - 1
+    fits = np.flatnonzero(last < len(at))
+    end = last[fits]
+    fits = fits[(item[end] == item[fits]) & (text[end] == text[fits]) & (at[end] - at[fits] < reach[fits])]
+    low = np.maximum(at[fits] - reach[fits], bounds[text[fits]])
+    high = np.minimum(at[last[fits]] + reach[fits] + 1, bounds[text[fits] + 1])
+    new = np.ones(len(fits), bool)
+    new[1:] = (item[fits[1:]] != item[fits[:-1]]) | (text[fits[1:]] != text[fits[:-1]]) | (low[1:] > high[:-1])
+    starts = np.flatnonzero(new)
+    ends = np.append(starts[1:], len(fits)) - 1
+    yield from zip(text[fits[starts]].tolist(), item[fits[starts]].tolist(), low[starts].tolist(), high[ends[:len(starts)]].tolist(), strict=True)
+
+
+def passages(words: np.ndarray, item: np.ndarray, similarity: float) -> list[tuple[float, int, int]]:
+    """(similarity, first word, end word) of all copies of an item in a stretch that don't overlap."""
+    own, counts = np.unique(item, return_counts=True)
+    place = np.minimum(np.searchsorted(own, words), len(own) - 1)
+    shared = np.minimum(np.bincount(place[own[place] == words], minlength=len(own)), counts).sum()
+    if shared < similarity * len(item):  # a copy matches so many words at least
+        return []
+    score, a, b = align(words, item)
+    if score < similarity * MATCH * len(item):
+        return []
+    return [*passages(words[:a], item, similarity), (score / (MATCH * len(item)), a, b),
+            *((s, x + b, y + b) for s, x, y in passages(words[b:], item, similarity))]
+
+
 def _matches(items: Items, similarity: float):
     schema = pa.schema([("id", pa.int64()), ("item", pa.int64()), ("similarity", pa.float64()),
                         ("first_word", pa.int64()), ("end_word", pa.int64())])
-    known, first = np.unique(items.seeds, return_index=True)
-    last = np.append(first[1:], len(items.seeds))
-
-    def search(words: np.ndarray, at: np.ndarray, place: np.ndarray) -> Iterator[tuple[int, float, int, int]]:
-        """All passages of one text: hits of an item that lie close together are aligned as one window."""
-        hits: dict[int, list[int]] = {}
-        for position, seed in zip(at, place, strict=True):
-            for item in items.owners[first[seed]:last[seed]]:
-                hits.setdefault(int(item), []).append(int(position))
-        for item, positions in sorted(hits.items()):
-            own = items.words[item]
-            size, begin = len(own), 0
-            for i, position in enumerate(positions):
-                if i + 1 == len(positions) or positions[i + 1] - position > size:
-                    low = max(0, positions[begin] - size - size // 4)
-                    high = min(len(words), position + size + size // 4 + SEED)
-                    score, a, b = align(words[low:high], own)
-                    if score >= similarity * MATCH * size:
-                        yield item, score / (MATCH * size), low + a, low + b
-                    begin = i + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[tuple[int, bytes], list[tuple[float, int, int]]] = {}  # equal stretches are aligned once
         for batch in batches:
             rows = []
             ids = batch.column("id")
             for top, _, texts in chunks(batch):
                 hashes = texts.hashes()
-                at, place = _find(window_hashes(hashes, SEED), known)
-                owner = np.searchsorted(texts.bounds, at, "right") - 1
-                cuts = np.flatnonzero(np.diff(owner, prepend=-1, append=len(texts) + 1))
-                for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                    base, end = texts.bounds[owner[a]], texts.bounds[owner[a] + 1]
-                    for item, share, x, y in search(hashes[base:end], at[a:b] - base, place[a:b]):
-                        rows.append((ids[top + int(owner[a])].as_py(), items.ids[item], share, x, y))
+                for text, item, low, high in _stretches(hashes, texts.bounds, items, similarity):
+                    key = item, hashes[low:high].tobytes()
+                    if key not in known:
+                        if len(known) >= ALIGNED:
+                            known.clear()
+                        known[key] = passages(hashes[low:high], items.words[item], similarity)
+                    base = low - int(texts.bounds[text])
+                    rows += [(ids[top + text].as_py(), items.ids[item], share, base + a, base + b) for share, a, b in known[key]]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
 
@@ -149,30 +171,22 @@ def _matches(items: Items, similarity: float):
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, ids: str = "doc_id", text: str = "text", item_ids: str = "item_id",
-               item_text: str = "text", similarity: float = 0.5, rare: float = 0.001, block: int = 20_000) -> DataFrame:
+               item_text: str = "text", similarity: float = 0.5, block: int = 20_000) -> DataFrame:
     """Return ``id, item, similarity, first_word, end_word`` for each passage that copies an item.
 
     ``similarity`` is the alignment score as a share of that of an exact copy.
-    A seed is rare if at most ``rare`` of all documents hold it, or five; an
-    item without any rare seed keeps all its seeds.  Items go out in blocks of
-    ``block``, each with one pass to count seeds and one to align.  Null and
-    blank texts and items match nothing, nor do items of under three words;
-    repeated rows are reported each; empty tables give no rows.
+    Items go out in blocks of ``block``, each with one pass over the documents.
+    Null and blank texts and items match nothing, nor do items of under three
+    words; repeated rows are reported each; empty tables give no rows.  A copy
+    needs one link at least, which any has for items of four words or more and
+    a ``similarity`` from 0.5.
     """
     source = docs.select(F.col(ids).alias("id"), F.col(text).alias("text"))
-    total = docs.count()
     items = benchmark.filter(F.col(item_text).isNotNull()).select(F.col(item_ids).alias("item"), F.col(item_text).alias("text"))
     found = None
     blocks = max(1, -(-items.count() // block))
     for part in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == part).orderBy("item", "text").collect()
-        held = Items([tuple(r) for r in rows])
-        counts = source.select("text").mapInArrow(*_seed_counts(held)).groupBy("seed").agg(F.sum("n").alias("n")).toPandas()
-        common = counts["seed"].to_numpy(np.int64)[counts["n"].to_numpy(np.int64) > max(5, rare * total)].view(np.uint64)
-        scarce = ~np.isin(held.seeds, common)
-        covered = np.bincount(held.owners[scarce], minlength=len(held.words)) > 0
-        keep = scarce | ~covered[held.owners]
-        held.seeds, held.owners = held.seeds[keep], held.owners[keep]
-        matches = source.mapInArrow(*_matches(held, similarity))
+        matches = source.mapInArrow(*_matches(Items([tuple(r) for r in rows]), similarity))
         found = matches if found is None else found.unionByName(matches)
     return found

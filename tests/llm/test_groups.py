@@ -113,3 +113,34 @@ def test_leaks_found_after_edits(spark):
         assert sorted(found) == sorted([*leaked.items(), (102, 3), (102, 3)])
     assert decontaminate.find_leaks(frame.limit(0), bench).count() == 0
     assert decontaminate.find_leaks(frame, bench.limit(0)).count() == 0
+
+
+def test_leaks_found_in_many_equal_copies(spark):
+    """A copy with one changed word counts however many documents share it."""
+    rng = random.Random(10)
+    words = [f"v{i}" for i in range(3000)]
+    item = [rng.choice(words) for _ in range(24)]
+    copy = [*item[:12], "changed", *item[13:]]
+    docs = [(i, " ".join([rng.choice(words) for _ in range(50)] + (copy if i < 30 else []))) for i in range(60)]
+    found = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert sorted(r.id for r in found.collect()) == list(range(30))
+
+
+def test_no_copy_is_lost_before_alignment():
+    import numpy as np
+
+    rng = random.Random(11)
+    found = 0
+    for _ in range(3000):
+        size = rng.randint(4, 14)
+        item = [f"i{rng.randrange(12)}" for _ in range(size)]
+        copy = [w for word in item for w in ([word], [word, "x"], ["y"], [], [word])[rng.randrange(5)]]
+        text = ["z"] * rng.randint(0, 9) + copy + ["z"] * rng.randint(0, 9)
+        items = decontaminate.Items([(1, " ".join(item)), (2, "none of these")])
+        words = decontaminate.Items([(1, " ".join(text))]).words[0]
+        score = decontaminate.align(words, items.words[0])[0]
+        stretches = decontaminate._stretches(words, np.array([0, len(words)]), items, 0.5)
+        best = max((s for _, i, a, b in stretches if i == 0 for s, _, _ in decontaminate.passages(words[a:b], items.words[i], 0.5)), default=0)
+        assert best == (score / (2 * size) if score >= size else 0), (item, text)
+        found += score >= size
+    assert found > 500
