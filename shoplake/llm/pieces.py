@@ -1,23 +1,23 @@
-"""SentencePiece encoding and decoding, by the best path through a lattice of pieces.
+"""SentencePiece encoding and decoding, with the ids that the model itself gives.
 
-A text is cut before each run of spaces, so a unit is a word with the spaces
-before it.  All ways to write a unit as pieces of the vocabulary form a
-lattice; its encoding is the path of the highest total score, and of equal
-ones that with the longer last pieces.  Bytes without a piece fall back to
-byte pieces, so every text is restored exactly.  For a model file made by
-merges, the path can differ from what replaying the merges would give.
+A text is cut wherever no piece of the vocabulary holds the bytes on both sides,
+so each unit is encoded alone.  All pieces found in a unit form a lattice.  For
+a model made by merges, its characters are joined pair by pair, the earliest
+merge first and of equal ones the leftmost; for a model of probabilities, the
+encoding is the path of the highest total score.  Characters without a piece
+fall back to byte pieces, so every text is restored exactly; the space mark
+itself, if a text holds it, is written as bytes too, to tell it from a space.
 
 The most frequent units make a table of bounded size, encoded by joins: their
 substrings are exploded and joined to the piece table, the edges are grouped by
-unit, and a fold over them finds the best path.  Every task gets that table.
-Units outside it, most of them seen once or twice, would need more rows than
-the texts have bytes; tasks encode them where they occur, by the same lattice
-over arrays.
+unit, and a fold over them gives the ids.  Every task gets that table.  Units
+outside it, most of them seen once or twice, would need more rows than the
+texts have bytes; tasks encode them where they occur, over arrays.
 """
 
 from __future__ import annotations
 
-import math
+import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,12 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.piece_cache import PieceCache
-from shoplake.llm.words import HashTable, Texts, chunks, span_hashes
+from shoplake.llm.words import BASE, HashTable, Texts, chunks, mix, span_hashes
 
 LONGEST_UNIT = 64
 LISTED = 1 << 16
 FLUSH = 1 << 22
 BYTE_SCORE = -1e6
+#: The rank of what is no merge, and the mark of a symbol that was joined to the one before it.
+NEVER, GONE = 1 << 30, -2
 
 
 def load_pieces(model: str) -> list[tuple[bytes, int, float]]:
@@ -48,38 +50,72 @@ def load_pieces(model: str) -> list[tuple[bytes, int, float]]:
             continue
         else:
             key, score = name.replace("▁", " ").encode(), processor.get_score(i)
-        if key not in best or score > best[key][1]:
+        if key not in best or not processor.is_byte(i) and (best[key][1] == BYTE_SCORE or score > best[key][1]):
             best[key] = (i, score)
-    scores = [s for _, s in best.values() if s > BYTE_SCORE]
-    if all(s == int(s) for s in scores):
-        # A merge model scores pieces by minus their rank; by Zipf's law that gives a log probability.
-        norm = math.log(math.log(len(scores) + 1) + 0.577)
-        best = {k: (i, s if s == BYTE_SCORE else -math.log(1 - s) - norm) for k, (i, s) in best.items()}
     if not all(bytes([b]) in best for b in range(256)):
         raise ValueError("the model must have a piece for every byte")
     return [(key, i, score) for key, (i, score) in best.items()]
 
 
-def units(texts: Texts) -> tuple[Texts, np.ndarray]:
+def made_by_merges(pieces: list[tuple[bytes, int, float]]) -> bool:
+    """A model made by merges scores its pieces by minus their rank."""
+    return all(score == int(score) for _, _, score in pieces)
+
+
+def spanned(pieces: list[tuple[bytes, int, float]]) -> np.ndarray:
+    """For two bytes in a row, as one number: whether they may belong to one piece."""
+    table = np.zeros((256, 256), bool)
+    table[:, 0x80:0xC0] = True  # the inside of a character
+    for piece, _, _ in pieces:
+        for pair in zip(piece, piece[1:], strict=False):
+            table[pair] = True
+    return table.ravel()
+
+
+def units(texts: Texts, joint: np.ndarray) -> tuple[Texts, np.ndarray]:
     """The texts with a space before each that isn't empty, and the places to cut them."""
     filled = np.diff(texts.offsets) > 0
     data = np.insert(texts.data, texts.offsets[:-1][filled], 32)
     offsets = texts.offsets + np.concatenate([[0], np.cumsum(filled)])
-    space = data == 32
-    start = space.copy()
-    start[1:] &= ~space[:-1]
+    start = np.ones(len(data), bool)
+    start[1:] = ~joint[data[:-1].astype(np.int64) << 8 | data[1:]]
     start[offsets[:-1][filled]] = True
-    cuts = np.flatnonzero(start)
-    sizes = np.diff(np.append(cuts, len(data)))
-    for i in np.flatnonzero(sizes > LONGEST_UNIT):  # cut a long unit at equal distances, but not within a character
-        inner = np.arange(cuts[i] + LONGEST_UNIT, cuts[i] + sizes[i], LONGEST_UNIT)
-        start[inner - np.where(data[inner] & 0xC0 == 0x80, 1 + (data[inner - 1] & 0xC0 == 0x80) * (1 + (data[inner - 2] & 0xC0 == 0x80)), 0)] = True
     prefixed = Texts.__new__(Texts)
     prefixed.data, prefixed.offsets = data, offsets
     return prefixed, np.flatnonzero(start)
 
 
-def encode_units(units_: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
+#: Joins the two neighbours whose piece has the best score until no piece is left that joins any.
+MERGES = """
+    aggregate(
+      sequence(1, length(unit)),
+      filter(sequence(1, length(unit) + 1), i -> i > length(unit) or ascii(substring(unit, i, 1)) not between 128 and 191),
+      (cuts, step) -> coalesce(array_remove(cuts, array_min(transform(
+        filter(edges, e -> array_position(cuts, e.start) > 0 and array_position(cuts, e.start + e.size) = array_position(cuts, e.start) + 2),
+        e -> named_struct('score', -e.score, 'start', e.start, 'middle', cuts[cast(array_position(cuts, e.start) as int)]))).middle), cuts),
+      cuts -> flatten(transform(sequence(1, size(cuts) - 1), i -> if(
+        exists(edges, e -> e.start = cuts[i - 1] and e.start + e.size = cuts[i]),
+        transform(filter(edges, e -> e.start = cuts[i - 1] and e.start + e.size = cuts[i]), e -> e.id),
+        transform(filter(edges, e -> e.size = 1 and e.start >= cuts[i - 1] and e.start < cuts[i]), e -> e.id)))))"""
+#: The path of the highest total score.
+BEST_PATH = """
+    aggregate(
+      edges,
+      transform(sequence(0, length(unit)), i -> named_struct('score', if(i = 0, 0D, cast(null as double)), 'size', 0, 'id', 0)),
+      (best, e) -> if(
+        coalesce(best[e.start - 1].score + e.score > best[e.start - 1 + e.size].score, best[e.start - 1].score is not null),
+        transform(best, (b, i) -> if(i = e.start - 1 + e.size,
+          named_struct('score', best[e.start - 1].score + e.score, 'size', e.size, 'id', e.id), b)),
+        best),
+      best -> aggregate(
+        sequence(1, length(unit)),
+        named_struct('at', length(unit), 'ids', cast(array() as array<int>)),
+        (path, i) -> if(path.at > 0,
+          named_struct('at', path.at - best[path.at].size, 'ids', concat(array(best[path.at].id), path.ids)), path),
+        path -> path.ids))"""
+
+
+def encode_units(units_: DataFrame, pieces: DataFrame, longest: int, merges: bool) -> DataFrame:
     """Encode distinct units by joins: ``unit`` (one character per byte) in, ``unit, ids`` out.
 
     ``pieces`` has ``piece, id, score`` in the same form; its size is that of a vocabulary.
@@ -91,28 +127,14 @@ def encode_units(units_: DataFrame, pieces: DataFrame, longest: int) -> DataFram
              .withColumn("piece", F.substring("unit", F.col("start"), F.col("size")))
              .join(F.broadcast(pieces), "piece"))
     lattice = edges.groupBy("unit").agg(F.sort_array(F.collect_list(F.struct("start", "size", "id", "score"))).alias("edges"))
-    return lattice.select("unit", F.expr("""
-        aggregate(
-          edges,
-          transform(sequence(0, length(unit)), i -> named_struct('score', if(i = 0, 0D, cast(null as double)), 'size', 0, 'id', 0)),
-          (best, e) -> if(
-            coalesce(best[e.start - 1].score + e.score > best[e.start - 1 + e.size].score, best[e.start - 1].score is not null),
-            transform(best, (b, i) -> if(i = e.start - 1 + e.size,
-              named_struct('score', best[e.start - 1].score + e.score, 'size', e.size, 'id', e.id), b)),
-            best),
-          best -> aggregate(
-            sequence(1, length(unit)),
-            named_struct('at', length(unit), 'ids', cast(array() as array<int>)),
-            (path, i) -> if(path.at > 0,
-              named_struct('at', path.at - best[path.at].size, 'ids', concat(array(best[path.at].id), path.ids)), path),
-            path -> path.ids))""").alias("ids"))
+    return lattice.select("unit", F.expr(MERGES if merges else BEST_PATH).alias("ids"))
 
 
 class LatticeEncoder(PieceCache):
-    """The same best paths for many units at once, over arrays."""
+    """The paths of the highest total score for many units at once, over arrays."""
 
     def __init__(self, pieces: list[tuple[bytes, int, float]], known: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None):
-        self.known, self.places = known, np.empty(0, np.int64)
+        self.known, self.places, self.joint = known, np.empty(0, np.int64), spanned(pieces)
         names = [p for p, _, _ in pieces]
         ends = np.cumsum([0, *map(len, names)])
         self.longest = max(map(len, names))
@@ -131,10 +153,15 @@ class LatticeEncoder(PieceCache):
         return self.places
 
     def encode_texts(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        prefixed, self.places = units(texts)
+        prefixed, self.places = units(texts, self.joint)
         return self.encode(prefixed)
 
     def encode_pieces(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        long = np.flatnonzero(ends - starts > LONGEST_UNIT)
+        if len(long) and len(starts) > 1:  # each alone, as all units of a table take the width of the longest
+            cuts = np.unique([0, *long, *(long + 1), len(starts)])
+            parts = [self.encode_pieces(data, starts[a:b], ends[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            return np.concatenate([i for i, _ in parts]), np.concatenate([n for _, n in parts])
         order = np.argsort(starts - ends, kind="stable")  # longest first, so that units end from the back
         size = (ends - starts)[order]
         count, width = len(order), int(size.max())
@@ -167,8 +194,121 @@ class LatticeEncoder(PieceCache):
         return np.concatenate(path)[np.lexsort((number, owner))], np.bincount(owner, minlength=count)
 
 
-def frequent_units(docs: DataFrame, limit: int) -> DataFrame:
-    """The most frequent units, counted among those that occur three times or more in a portion of a task's texts."""
+class MergeEncoder(LatticeEncoder):
+    """Replays the merges of a model in many units at once."""
+
+    def __init__(self, pieces: list[tuple[bytes, int, float]], known: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None):
+        whole = {p: (i, s) for p, i, s in pieces if s != BYTE_SCORE}
+        # Symbols are the pieces and all characters in them, numbered from 0; a character without a piece has no id.
+        chars = {c.encode() for p in whole for c in p.decode()}
+        names = [*whole, *sorted(chars - whole.keys())]
+        number = {p: k for k, p in enumerate(names)}
+        self.byte_ids = np.array([i for _, i in sorted((p[0], i) for p, i, _ in pieces if len(p) == 1)], np.int32)
+        self.symbol_ids = np.array([whole[p][0] if p in whole else -1 for p in names] + [-1], np.int32)
+        levels = {s: k for k, s in enumerate(sorted({s for _, s in whole.values()}, reverse=True))}
+        self.ranks = np.array([levels[whole[p][1]] if p in whole else NEVER for p in names] + [NEVER], np.int64)
+        single = sorted(chars)
+        ends = np.cumsum([0, *map(len, single)])
+        self.chars = HashTable(18)
+        self.chars.add(span_hashes(np.frombuffer(b"".join(single), np.uint8), ends[:-1], ends[1:]), np.array([number[c] for c in single], np.int64))
+        self.joins = {(number[p[:k]], number[p[k:]]): number[p] for p in whole for k in range(1, len(p)) if p[:k] in number and p[k:] in number}
+        pairs = np.array(list(self.joins), np.int64).reshape(-1, 2)
+        self.merged = HashTable(21)
+        self.merged.add(self.pair_hashes(pairs[:, 0], pairs[:, 1]), np.array(list(self.joins.values()), np.int64))
+        super().__init__(pieces, known)
+
+    @staticmethod
+    def pair_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return mix((((left + 1) << 32) + right + 1).astype(np.uint64) * np.uint64(BASE))
+
+    def encode_pieces(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        size = ends - starts
+        begin = np.cumsum(size) - size
+        own = data[np.repeat(starts - begin, size) + np.arange(int(size.sum()))]
+        first = np.flatnonzero((own & 0xC0) != 0x80)
+        symbols = self.chars.find(span_hashes(own, first, np.append(first[1:], len(own))))
+        bounds = np.append(np.searchsorted(first, begin), len(first))
+        count = np.diff(bounds)
+        low = 1
+        for high in (4, 8, 12, 16, 24, 32, LONGEST_UNIT):
+            rows = np.flatnonzero((count > low) & (count <= high))
+            if len(rows):
+                self.merge_table(symbols, bounds[rows], count[rows], high)
+            low = high
+        for i in np.flatnonzero(count > LONGEST_UNIT):
+            symbols[bounds[i]:bounds[i + 1]] = self.merge_long(symbols[bounds[i]:bounds[i + 1]].tolist())
+        kept = np.flatnonzero(symbols != GONE)
+        ids = self.symbol_ids[symbols[kept]]
+        # A character without a piece gives one id for each of its bytes.
+        sizes = np.where(ids < 0, np.diff(np.append(first, len(own)))[kept], 1)
+        stop = np.cumsum(sizes)
+        at = np.repeat(first[kept] - stop + sizes, sizes) + np.arange(int(stop[-1]))
+        ids = np.repeat(ids, sizes)
+        return np.where(ids < 0, self.byte_ids[own[at]], ids), np.bincount(np.searchsorted(begin, at, "right") - 1, minlength=len(starts))
+
+    def merge_table(self, symbols: np.ndarray, starts: np.ndarray, count: np.ndarray, width: int) -> None:
+        """One merge in each unit at a time; ``symbols`` change in place, and those joined to the one before are gone."""
+        place, column = np.arange(width)[:, None], np.arange(len(starts))
+        table = np.where(place < count, symbols[np.minimum(starts + place, len(symbols) - 1)], GONE)
+        after = np.where(place + 1 < count, place + 1, width)
+        before = np.broadcast_to(place - 1, table.shape).copy()
+        joined, order = np.full(table.shape, -1), np.full(table.shape, NEVER * width)
+
+        def look(rows: np.ndarray, columns: np.ndarray) -> None:
+            following = after[rows, columns]
+            inside = following < width
+            found = np.full(len(rows), -1)
+            found[inside] = self.merged.find(self.pair_hashes(table[rows[inside], columns[inside]], table[following[inside], columns[inside]]))
+            joined[rows, columns] = found
+            order[rows, columns] = np.where(found < 0, NEVER * width, self.ranks[found] * width + rows)
+
+        look(np.repeat(np.arange(width), len(column)), np.tile(column, width))
+        while True:
+            best = order.min(axis=0)
+            columns = np.flatnonzero(best < NEVER * width)
+            if not len(columns):
+                break
+            rows = best[columns] % width
+            lost = after[rows, columns]
+            table[rows, columns] = joined[rows, columns]
+            table[lost, columns], order[lost, columns] = GONE, NEVER * width
+            following = after[rows, columns] = after[lost, columns]
+            inner = following < width
+            before[following[inner], columns[inner]] = rows[inner]
+            look(rows, columns)
+            previous = before[rows, columns]
+            look(previous[previous >= 0], columns[previous >= 0])
+        held = place < count
+        symbols[(starts + place)[held]] = table[held]
+
+    def merge_long(self, symbols: list[int]) -> list[int]:
+        """The same for one unit of any length, by a heap of possible merges."""
+        size = len(symbols)
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        heap: list[tuple[int, int, int, int, int]] = []
+
+        def look(i: int) -> None:
+            if i >= 0 and after[i] < size:
+                pair = symbols[i], symbols[after[i]]
+                if pair in self.joins:
+                    heapq.heappush(heap, (int(self.ranks[self.joins[pair]]), i, after[i], *pair))
+
+        for i in range(size):
+            look(i)
+        while heap:
+            _, i, j, left, right = heapq.heappop(heap)
+            if after[i] != j or symbols[i] != left or symbols[j] != right:
+                continue
+            symbols[i], symbols[j], after[i] = self.joins[left, right], GONE, after[j]
+            if after[i] < size:
+                before[after[i]] = i
+            look(i)
+            look(before[i])
+        return symbols
+
+
+def frequent_units(docs: DataFrame, limit: int, joint: np.ndarray) -> DataFrame:
+    """The most frequent units of bounded length, counted among those that occur three times or more in a portion of a task's texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
@@ -184,8 +324,10 @@ def frequent_units(docs: DataFrame, limit: int) -> DataFrame:
 
         for batch in batches:
             for _, _, texts in chunks(batch):
-                prefixed, cuts = units(texts)
+                prefixed, cuts = units(texts, joint)
                 ends = np.append(cuts[1:], len(prefixed.data))
+                short = ends - cuts <= LONGEST_UNIT
+                cuts, ends = cuts[short], ends[short]
                 held.append((span_hashes(prefixed.data, cuts, ends), prefixed.data.tobytes(), cuts, ends))
                 size += len(cuts)
                 if size >= FLUSH:
@@ -207,9 +349,10 @@ def encode_texts(docs: DataFrame, model: str, ids: str = "doc_id", text: str = "
     """
     spark = docs.sparkSession
     pieces = load_pieces(model)
+    merges = made_by_merges(pieces)
     table = spark.createDataFrame([(p.decode("latin-1"), i, s) for p, i, s in pieces], "piece string, id int, score double")
     source = docs.select(F.col(ids).alias("id"), F.col(text).alias("text"))
-    known = encode_units(frequent_units(source.select("text"), listed), table, max(len(p) for p, _, _ in pieces)).toPandas()
+    known = encode_units(frequent_units(source.select("text"), listed, spanned(pieces)), table, max(len(p) for p, _, _ in pieces), merges).toPandas()
     names = [u.encode("latin-1") for u in known["unit"]]
     ends = np.cumsum([0, *map(len, names)])
     encoded = (span_hashes(np.frombuffer(b"".join(names), np.uint8), ends[:-1], ends[1:]),
@@ -217,7 +360,7 @@ def encode_texts(docs: DataFrame, model: str, ids: str = "doc_id", text: str = "
     shipped = spark.sparkContext.broadcast((pieces, encoded))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, decoder = LatticeEncoder(*shipped.value), Decoder(shipped.value[0])
+        encoder, decoder = (MergeEncoder if merges else LatticeEncoder)(*shipped.value), Decoder(shipped.value[0])
         for batch in batches:
             for low, high, texts in chunks(batch):
                 found, bounds = encoder.encode_texts(texts)

@@ -13,7 +13,8 @@ import pytest
 from shoplake.llm import pieces, token_files, warc
 from shoplake.session import new_run_dir
 
-ODD = [None, "", " ", "  two  spaces ", "one\n\ntwo\t three  four   five", "中文 café \U0001f600!", "x" * 70_000, "a" * 63 + "é" * 40, "▁ mark", "tab\tend ", "<|endoftext|> end"]
+ODD = [None, "", " ", "  two  spaces ", "one\n\ntwo\t three  four   five", "中文 café \U0001f600!", "x" * 70_000, "a" * 63 + "é" * 40, "▁ mark", "tab\tend ", "<|endoftext|> end",
+       "thin Roush"]
 
 
 def texts() -> list[tuple[int | None, str | None]]:
@@ -65,11 +66,16 @@ def test_code_round_trip(size):
 
 
 def test_sentence_pieces(spark, tokenizer_dir):
+    from sentencepiece import SentencePieceProcessor
+
     rows, model = texts(), str(tokenizer_dir / "piece_bpe_32k.model")
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     encoded = pieces.encode_texts(docs, model).cache()
     assert encoded.filter("restored").count() == len(rows)
     assert sorted(((r.id, r.text) for r in pieces.decode_tokens(encoded, model).collect()), key=by_id) == sorted(((i, t or "") for i, t in rows), key=by_id)
+    # the ids are the model's own; it can't tell its space mark from a space
+    processor = SentencePieceProcessor(model_file=model)
+    assert {(r.id, tuple(r.tokens)) for r in encoded.collect() if r.id != 208} == {(i, tuple(processor.encode(t or ""))) for i, t in rows if i != 208}
     # joined and array lattices give the same paths
     alone = {(r.id, tuple(r.tokens)) for r in pieces.encode_texts(docs, model, listed=1).collect()}
     assert alone == {(r.id, tuple(r.tokens)) for r in encoded.collect()}
