@@ -14,7 +14,7 @@ from shoplake.llm import pieces, token_files, warc
 from shoplake.session import new_run_dir
 
 ODD = [None, "", " ", "  two  spaces ", "one\n\ntwo\t three  four   five", "中文 café \U0001f600!", "x" * 70_000, "a" * 63 + "é" * 40, "▁ mark", "tab\tend ", "<|endoftext|> end",
-       "thin Roush"]
+       "thin Roush", "https://example.com/" + "internationalization-of-things/" * 9, "今天天气很好我们去公园散步" * 12]
 
 
 def texts() -> list[tuple[int | None, str | None]]:
