@@ -24,6 +24,8 @@ from shoplake.llm.words import Texts, chunks, lower, span_hashes
 
 # What a digit or symbol may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "+": "t", "|": "il"}
+#: Lookalikes that often just end or open a word.
+SIGNS = "!+|"
 PREFIXES = (4, 5, 6)
 SETTINGS = {"alpha": 0.5, "beta": 1.0, "l1": 0.7, "l2": 0.02, "passes": 6}
 SYMBOL = np.zeros(256, bool)
@@ -61,13 +63,23 @@ class Restorer:
         self.restore = lru_cache(maxsize=200_000)(self.decode)
 
     def decode(self, token: str) -> str:
-        """Viterbi over the lattice; a run of one letter may be read as one or as two of it."""
+        """Viterbi over the lattice; a run of one letter may be read as one or as two of it.
+
+        Between spaced letters a word may end, and the signs that often end a word are not read as letters there.
+        """
+        spaced = " " in token
+        token = token.replace(" ", "") if spaced else token.strip(SIGNS)
         runs = [(m[0][0], len(m[0])) for m in re.finditer(r"(.)\1*", token.lower(), re.S)]
         paths = {(0, 0): (0.0, None)}
         for char, length in runs:
             options = LOOKALIKES.get(char) or (char if char.isascii() and char.isalpha() else "")
             if not options:
                 continue
+            if spaced:
+                for (a, b), (cost, path) in list(paths.items()):
+                    price = cost + self.cost[a, b, 0]
+                    if b and ((b, 0) not in paths or price < paths[b, 0][0]):
+                        paths[b, 0] = (price, (path, " "))
             longer: dict = {}
             for (a, b), (cost, path) in paths.items():
                 for letter in options:
@@ -89,27 +101,34 @@ class Restorer:
 
 
 def disguised(texts: Texts) -> Iterator[tuple[int, str]]:
-    """(text, token) for words that mix letters with lookalikes or repeat a letter three times, and for spaced letters."""
+    """(text, token) for words that mix letters with lookalikes or repeat a letter three times, and for spaced letters.
+
+    A run of single letters is one token with a space between the letters.
+    """
     data, starts, ends = texts.data, texts.starts, texts.ends
     if not len(starts):
         return
     letter = LETTER[data] > 0
-    odd = np.zeros(len(data) + 1, np.int64)
-    if len(data) > 2:
-        odd[1:-2] = np.cumsum((SYMBOL[data[:-2]] & letter[1:-1]) | (letter[:-2] & (data[:-2] == data[1:-1]) & (data[1:-1] == data[2:])))
-        odd[-2:] = odd[-3]
-    letters = np.concatenate([[0], np.cumsum(letter)])
+    letters, symbols, repeats = (np.zeros(len(data) + 1, np.int64) for _ in range(3))
+    np.cumsum(letter, out=letters[1:])
+    np.cumsum(SYMBOL[data], out=symbols[1:])
+    if len(data) > 2:  # counted at the last of three
+        np.cumsum(letter[:-2] & (data[:-2] == data[1:-1]) & (data[1:-1] == data[2:]), out=repeats[3:])
     owners = texts.owners()
-    last = np.maximum(starts, ends - 2)
-    for w in np.flatnonzero((odd[last] > odd[starts]) & (letters[ends] - letters[starts] > 1)):
+    mixed = symbols[ends] > symbols[starts]
+    repeated = repeats[ends] > repeats[np.minimum(starts + 2, ends)]
+    for w in np.flatnonzero((mixed | repeated) & (letters[ends] > letters[starts])):
         yield int(owners[w]), bytes(data[starts[w]:ends[w]]).decode("utf-8", "replace")
     single = np.concatenate([[False], (ends - starts == 1) & (letter | SYMBOL[data])[starts], [False]])
     change = np.flatnonzero(single[1:] != single[:-1])
     for a, b in zip(change[::2], change[1::2], strict=True):
-        if b - a > 3:
+        if b - a > 1:
             for text in np.unique(owners[a:b]):
                 own = np.flatnonzero(owners[a:b] == text) + a
-                yield int(text), bytes(data[starts[own]]).decode("ascii", "replace")
+                run = bytes(data[starts[own]]).decode("ascii", "replace")
+                if len(run) < 2 or not any(c.isalpha() for c in run):
+                    continue
+                yield int(text), " ".join(run)
 
 
 def word_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -58,6 +58,23 @@ def test_toxicity_sees_through_disguise(spark):
     assert min(scores[i] for i in (2000, 2001, 2002)) > 0.7 > scores[2003]
 
 
+def test_disguised_words_are_restored():
+    """Made-up insults in the spellings that writers use to hide them."""
+    import numpy as np
+    import pyarrow as pa
+
+    from shoplake.llm.words import chunks
+
+    plain = "what a stupid idiot you are , a bad man and a stupid idiot , you sod . he is a stupid man , an idiot . " * 50
+    codes = toxicity.LETTER[[ord(c) for c in plain]]
+    restorer = toxicity.Restorer(np.bincount(codes[:-2] * 784 + codes[1:-1] * 28 + codes[2:], minlength=28 ** 3))
+    cases = {"stup1d": "stupid", "idi0t": "idiot", "so you idi0t, go": "idiot", "s o d": "sod", "a s t u p i d man": "stupid", "5od": "sod", "s0d!": "sod", "1diot": "idiot", "stuuupid": "stupid"}
+    for text, word in cases.items():
+        for _, _, texts in chunks(pa.RecordBatch.from_pydict({"text": [text]})):
+            found = [w for _, token in toxicity.disguised(texts) for w in restorer.restore(token).split()]
+            assert word in found, (text, found)
+
+
 def test_language_model(spark):
     rng = random.Random(3)
     docs = [(i, " ".join(made_up(rng, rng.randint(1, 60)) + [f"rare{rng.randint(0, 5000)}"])) for i in range(300)]
