@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import decontaminate, jaccard, language_model, pieces, pii, quality, token_files, toxicity, warc
+from shoplake.llm import (decontaminate, jaccard, language_model, pieces, pii, quality, ranked_search, token_files,
+                          toxicity, warc)
 from shoplake.llm import quality_rules as rules
 from shoplake.session import new_run_dir
 
@@ -98,3 +99,9 @@ def sentence_pieces(spark: SparkSession, root: str, tokenizers: str | None = Non
     """
     model = str(Path(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return pieces.encode_texts(spark.read.parquet(f"{root}/documents.parquet"), model).withColumnRenamed("id", "doc_id")
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    docs, items = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "benchmark"))
+    return ranked_search.rank_documents(docs, items)
