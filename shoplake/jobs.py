@@ -15,8 +15,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.plans import (bronze, clickstream, customers, gold, models, operations, pipeline, quality, reports,
-                            sales)
+from shoplake.plans import (attribution, bronze, clickstream, customers, gold, models, operations, pipeline, publishing,
+                            quality, reports, sales)
 from shoplake.plans.silver import silver_for
 from shoplake.session import apply_session_settings, new_run_dir, run_clock
 from shoplake.schemas import PIPELINE_SILVER_STREAMS, STREAMS
@@ -326,6 +326,11 @@ def view_to_order_conversion(spark: SparkSession, root: str) -> DataFrame:
     return clickstream.view_to_order_conversion(*_silvers(spark, root, "product_views", "orders"))
 
 
+def referrer_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and revenue per outside site that sent the customers."""
+    return attribution.referrer_attribution(*_silvers(spark, root, "orders", "customer_activity"))
+
+
 def product_copurchase_pairs(spark: SparkSession, root: str) -> DataFrame:
     return clickstream.product_copurchase_pairs(*_silvers(spark, root, "cart"))
 
@@ -427,6 +432,12 @@ def refresh_lake(spark: SparkSession, root: str) -> DataFrame:
     return pipeline.step_counts_frame(spark, counts)
 
 
+def reports_from_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the lake, then publish all reports from its stored gold tables; rows and control total of each."""
+    lake = new_run_dir(spark, "reports_from_gold")
+    pipeline.refresh_lake(spark, root, lake)
+    return publishing.publish_reports(spark, f"{lake}/gold", f"{lake}/reports")
+
 
 # --- learned models ---------------------------------------------------------------------
 

@@ -24,6 +24,9 @@ from shoplake.schemas import BRONZE_TABLES, CORRUPT, PROCESSED, stream_field_nam
 
 BOM = "﻿"
 
+# Times in JSON files keep their microseconds, by which later notifications are told from earlier ones.
+JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 BRONZE_EVENT_COLUMNS = [
     "object_key", "element", "stream", "file_date", "event_id", "event_type", "event_time", "raw",
     "processing_status", "bronze_processed_time",
@@ -70,23 +73,29 @@ def _string_field(name: str) -> Column:
 
 
 def parse_landed(landed: DataFrame) -> DataFrame:
-    """Decoded, de-repeated files exploded to one row per event element.
+    """The latest version of every landed file, parsed."""
+    return parse_files(latest_notifications(landed))
+
+
+def parse_files(files: DataFrame) -> DataFrame:
+    """Files under their decoded keys, exploded to one row per event element.
 
     Adds ``_el`` (the event as VARIANT, null when corrupt), ``_corrupt``,
     ``element``, ``stream``, ``file_date`` and ``raw``.
     """
-    files = latest_notifications(landed)
     text = F.regexp_replace(F.col("body"), f"^{BOM}", "")
-    # Parsing stops at the end of the first document; within brackets, anything after it shows.
+    # Parsing stops at the end of the first document.  As the first of two elements, the second being its
+    # own length, a body with anything after its document shows: the second is then missing or another value.
     held = F.expr("try_variant_get(_held, '$', 'array<variant>')")
-    doc = F.when(F.size(held) == 1, F.get(held, F.lit(0)))
+    whole = (F.size(held) == 2) & (F.expr("try_variant_get(_held, '$[1]', 'bigint')") == F.length("_text"))
+    doc = F.when(whole, F.get(held, F.lit(0)))
     kind = F.schema_of_variant(F.col("_doc"))
     is_object = kind.startswith("OBJECT")
     is_array = kind.startswith("ARRAY")
     elements = F.expr("try_variant_get(_doc, '$', 'array<variant>')")
     all_objects = F.forall(F.col("_elements"), lambda e: F.schema_of_variant(e).startswith("OBJECT"))
     parsed = (files.withColumn("_text", text)
-              .withColumn("_held", F.try_parse_json(F.concat(F.lit("["), F.col("_text"), F.lit("]"))))
+              .withColumn("_held", F.try_parse_json(F.concat(F.lit("["), F.col("_text"), F.lit(","), F.length("_text"), F.lit("]"))))
               .withColumn("_doc", doc)
               .withColumn("_is_object", F.coalesce(is_object, F.lit(False)))
               .withColumn("_elements", F.when(is_array, elements))
@@ -106,7 +115,11 @@ def parse_landed(landed: DataFrame) -> DataFrame:
 
 def bronze_events(landed: DataFrame, now: datetime) -> DataFrame:
     """The bronze rows of landed files, one per event, with the ingest stamps."""
-    parsed = parse_landed(landed)
+    return stamp_events(parse_landed(landed), now)
+
+
+def stamp_events(parsed: DataFrame, now: datetime) -> DataFrame:
+    """Parsed events as bronze rows."""
     return parsed.select(
         "object_key", "element", "stream", "file_date",
         _string_field("event_id").alias("event_id"),
@@ -127,28 +140,29 @@ def write_bronze(events: DataFrame, path: str) -> None:
     # Rebalancing on the folder columns lets adaptive execution write about
     # one file per folder and split a folder (a sale day) that is too large.
     (events.hint("rebalance", "stream", "file_date").write.mode("append")
-     .partitionBy("stream", "file_date")
+     .partitionBy("stream", "file_date").options(**JSON_TIMES)
      .json(path))
 
 
 def read_bronze_events(spark: SparkSession, path: str) -> DataFrame:
     """Bronze events of each key's latest notification, with their stream and date folders as columns."""
-    rows = spark.read.schema(f"{BRONZE_EVENT_SCHEMA}, landed_time TIMESTAMP").json(path)
+    rows = spark.read.schema(f"{BRONZE_EVENT_SCHEMA}, landed_time TIMESTAMP").options(**JSON_TIMES).json(path)
     latest = Window.partitionBy("object_key").orderBy(
         F.col("landed_time").desc_nulls_last(), F.col("bronze_processed_time").desc_nulls_last())
     return (rows.withColumn("_rank", F.dense_rank().over(latest)).filter("_rank = 1")
             .dropDuplicates(["object_key", "element"]).select(*BRONZE_EVENT_COLUMNS))
 
 
-def typed_events(events: DataFrame, stream: str) -> DataFrame:
-    """A stream's bronze events with their declared columns, as the silver jobs read them.
+def typed_events(events: DataFrame, stream: str, keep: list[str] | None = None) -> DataFrame:
+    """A stream's bronze events with their declared columns, as the silver jobs read them, and those in ``keep``.
 
     Corrupt rows are left out; a field that is absent or of another type is null.
     """
+    keep = keep or []
     rows = events.filter((F.col("stream") == stream) & (F.col("processing_status") == PROCESSED))
     return rows.select(F.from_json("raw", stream_schema(stream)).alias("_event"), "processing_status",
-                       F.date_format("bronze_processed_time", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("bronze_processed_time")
-                       ).select("_event.*", "processing_status", "bronze_processed_time")
+                       F.date_format("bronze_processed_time", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("bronze_processed_time"),
+                       *keep).select("_event.*", "processing_status", "bronze_processed_time", *keep)
 
 
 def _text_or_placeholder(name: str, placeholder: str) -> Column:
@@ -175,9 +189,16 @@ def bronze_ingest_log(landed: DataFrame) -> DataFrame:
 
 def _event_fields(landed: DataFrame) -> DataFrame:
     """One row per (processed event, top-level key) with the value as VARIANT."""
-    parsed = parse_landed(landed).filter(~F.col("_corrupt"))
+    parsed = parse_landed(landed).filter(~F.col("_corrupt")).withColumn("_written", _as_written())
     as_map = F.expr("try_variant_get(_el, '$', 'map<string, variant>')")
-    return parsed.select("object_key", "element", "stream", "_text", F.explode(as_map).alias("field", "value"))
+    return parsed.select("object_key", "element", "stream", "_written", F.explode(as_map).alias("field", "value"))
+
+
+def _as_written() -> Column:
+    """An event's top-level keys and values as text."""
+    of_object = F.from_json("_text", "map<string, string>")
+    of_array = F.get(F.from_json("_text", "array<map<string, string>>"), F.col("element"))
+    return F.map_entries(F.when(F.ltrim("_text").startswith("["), of_array).otherwise(of_object))
 
 
 def _json_kind(value: Column) -> Column:
@@ -194,10 +215,10 @@ def _json_kind(value: Column) -> Column:
 def discover_schema(landed: DataFrame) -> DataFrame:
     """Infer each raw stream's columns and types from its event objects."""
     kinds = _event_fields(landed).withColumn("_kind", _json_kind(F.col("value")))
-    # A VARIANT drops the fraction of 250.0, so whole numbers are looked up in the source text.
-    fraction = F.concat(F.lit('"\\Q'), F.col("field"), F.lit('\\E"\\s*:\\s*-?[0-9]+[.eE]'))
-    kinds = kinds.withColumn("_kind", F.when((F.col("_kind") == "int") & F.regexp_like("_text", fraction), "frac")
-                             .otherwise(F.col("_kind")))
+    # A VARIANT drops the fraction of 250.0, so whole numbers are looked up as they are written.
+    own = F.filter("_written", lambda entry: entry.key == F.col("field"))
+    fraction = F.get(own, F.size(own) - 1).value.rlike("[.eE]")  # of a repeated key, the last value counts
+    kinds = kinds.withColumn("_kind", F.when((F.col("_kind") == "int") & fraction, "frac").otherwise(F.col("_kind")))
     per_field = kinds.groupBy("stream", "field").agg(
         *[F.max((F.col("_kind") == k).cast("int")).alias(f"_{k}") for k in ("int", "frac", "bool", "str", "other")])
     numeric_only = (F.col("_str") + F.col("_bool") + F.col("_other") == 0)

@@ -11,14 +11,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.plans import gold
 from shoplake.plans.silver import silver_for
 from shoplake.schemas import PIPELINE_SILVER_STREAMS, SILVER_SPECS
-from shoplake.session import apply_session_settings, run_clock
-from shoplake.sources.lake import read_bronze
+from shoplake.session import apply_session_settings, run_clock, run_together
+from shoplake.sources.lake import read_bronze, register_layer
 
 # Gold tables in build order: (name, silver table read, builder).
 GOLD_TABLES = [
@@ -65,21 +66,22 @@ def refresh_lake(spark: SparkSession, bronze_root: str, lake_root: str,
     apply_session_settings(spark)
     clock = run_clock(now)
     lake = lake_root.rstrip("/")
-    counts: list[StepCount] = []
-    for stream in PIPELINE_SILVER_STREAMS:
+
+    def build_silver(stream: str) -> StepCount:
         name = SILVER_SPECS[stream].job
-        path = f"{lake}/silver/{name}"
-        rows_in, rows_out = _write_counted(read_bronze(spark, bronze_root, stream),
-                                           lambda df, s=stream: silver_for(s, df, clock), path)
-        spark.read.parquet(path).createOrReplaceTempView(name)
-        counts.append(StepCount(name, rows_in, rows_out))
-    for name, source, build in GOLD_TABLES:
-        path = f"{lake}/gold/{name}"
+        return StepCount(name, *_write_counted(read_bronze(spark, bronze_root, stream), lambda df: silver_for(stream, df, clock),
+                                               f"{lake}/silver/{name}"))
+
+    def build_gold(name: str, source: str, build) -> StepCount:
         silver = spark.read.parquet(f"{lake}/silver/{source}")
-        rows_in, rows_out = _write_counted(silver, lambda df, b=build: b(df, clock), path)
-        spark.read.parquet(path).createOrReplaceTempView(name)
-        counts.append(StepCount(name, rows_in, rows_out))
-    return counts
+        return StepCount(name, *_write_counted(silver, lambda df: build(df, clock), f"{lake}/gold/{name}"))
+
+    # Tables of a layer don't depend on each other.
+    silver = run_together([partial(build_silver, stream) for stream in PIPELINE_SILVER_STREAMS])
+    gold_tables = run_together([partial(build_gold, *table) for table in GOLD_TABLES])
+    for layer, counts in (("silver", silver), ("gold", gold_tables)):
+        register_layer(spark, f"{lake}/{layer}", [c.table_name for c in counts])
+    return [*silver, *gold_tables]
 
 
 def step_counts_frame(spark: SparkSession, counts: list[StepCount]) -> DataFrame:

@@ -601,3 +601,15 @@ def _enum_audit() -> str:
 
 
 ENUM_VALUE_AUDIT = _enum_audit()
+
+REFERRER_ATTRIBUTION = with_silver(
+    ", o AS (SELECT customer_id, order_id, MIN(event_time) AS order_time, FIRST(total_amount ORDER BY " + _LATEST + ") AS amount "
+    "FROM silver_orders WHERE event_time IS NOT NULL GROUP BY ALL), "
+    "r AS (SELECT customer_id, event_id, event_time, lower(regexp_extract(referrer_url, '//([^/?#:]*)', 1)) AS host "
+    "FROM silver_customer_activity WHERE event_time IS NOT NULL), "
+    "m AS (SELECT o.*, r.host, r.event_time, row_number() OVER (PARTITION BY o.customer_id, o.order_id "
+    "ORDER BY r.event_time DESC NULLS LAST, r.event_id DESC NULLS LAST) AS n FROM o LEFT JOIN r "
+    "ON r.customer_id = o.customer_id AND r.event_time <= o.order_time AND r.host NOT IN ('', 'www.shop.example')) "
+    "SELECT host AS referrer_host, COUNT(*) AS orders, COUNT(DISTINCT customer_id) AS customers, "
+    "CAST(SUM(amount) AS DECIMAL(28,2)) AS revenue, AVG(date_diff('microsecond', event_time, order_time) / 3.6e9) AS avg_hours "
+    "FROM m WHERE n = 1 GROUP BY host", "orders", "customer_activity")

@@ -15,6 +15,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from shoplake.functions.times import parse_date_or_time, parse_event_time
 from shoplake.operators.rows import keep_first
@@ -65,6 +66,14 @@ def silver_columns(spec: SilverSpec) -> list[Column]:
     return out
 
 
+def silver_schema(spec: SilverSpec) -> StructType:
+    """The columns of a silver table, its run stamp included."""
+    times = ("event_time", "bronze_processed_time", *spec.date_or_time)
+    kept = [f for f in bronze_schema(spec.stream).fields if f.name not in spec.dropped]
+    return StructType([StructField(f.name, TimestampType() if f.name in times else f.dataType) for f in kept]).add(
+        "silver_processed_time", "timestamp")
+
+
 def valid_events(bronze: DataFrame, spec: SilverSpec) -> DataFrame:
     """The bronze rows that pass the silver checks."""
     return bronze.filter(not_corrupt() & checks_pass(spec))

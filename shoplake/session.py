@@ -11,17 +11,24 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 # Settings every job relies on: UTC for all time arithmetic, adaptive
-# execution for partition coalescing and skew-join splitting.
+# execution for partition coalescing and skew-join splitting, and JSON
+# objects that repeat a key (the last value counts).
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -37,6 +44,8 @@ def build_session(app_name: str = "shoplake", master: str | None = None, **conf:
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.ui.enabled", "false")
+    # Finding the calling line for every column expression takes longer than planning most jobs.
+    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
     for key, value in conf.items():
         builder = builder.config(key.replace("_", "."), value)
     spark = builder.getOrCreate()
@@ -88,6 +97,12 @@ def run_clock(now: datetime | None = None) -> datetime:
     return now.astimezone(timezone.utc)
 
 
+def run_together(actions: Sequence[Callable[[], T]], at_once: int = 6) -> list[T]:
+    """Run independent Spark actions at the same time, so that small ones share the cluster; their results in order."""
+    with ThreadPoolExecutor(at_once) as pool:
+        return list(pool.map(lambda action: action(), actions))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the file system Spark would write it to."""
     jvm = spark.sparkContext._jvm
@@ -107,6 +122,7 @@ __all__ = [
     "shared_work_dir",
     "new_run_dir",
     "run_clock",
+    "run_together",
     "path_exists",
     "local_path",
 ]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections import Counter
 from pathlib import Path
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shoplake import jobs
+from shoplake.plans import bronze
 from shoplake.schemas import BRONZE_TABLES, stream_field_names
 
 
@@ -29,7 +31,7 @@ def _events(body: str):
     """The file's events as (element, dict) pairs, or None when corrupt."""
     text = body[1:] if body.startswith("﻿") else body
     try:
-        doc = json.loads(text, object_pairs_hook=_no_duplicates)
+        doc = json.loads(text)
     except ValueError:
         return None
     if isinstance(doc, dict):
@@ -39,13 +41,6 @@ def _events(body: str):
     return None
 
 
-def _no_duplicates(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def _stream(key: str):
     parts = key.split("/")
     return parts[1] if len(parts) > 2 and parts[0] == "raw" and parts[1] else None
@@ -152,3 +147,30 @@ def test_discover_schema_and_drift(spark, request, which):
                 drift.add((stream, f, "missing", lacking))
     got = {tuple(r) for r in jobs.schema_drift_report(spark, tables).collect()}
     assert got == drift
+
+
+# Made-up bodies: what each one's file becomes.
+BODIES = {
+    '{"event_id": "a"}': ["PROCESSED"], '[{"event_id": "a"}, {"event_id": "b"}]': ["PROCESSED", "PROCESSED"],
+    ' \n{"event_id": "a"}\n': ["PROCESSED"], '{"event_id": "x", "event_id": "a"}': ["PROCESSED"], "[]": [],
+    '{"event_id": "a"}]': ["CORRUPT"], '{"event_id": "a"}] junk [': ["CORRUPT"], '[{"event_id": "a"}]]': ["CORRUPT"],
+    '{"event_id": "a"}, {"event_id": "b"}': ["CORRUPT"], '{"event_id": "a"} 7': ["CORRUPT"], '{"event_id": "a"},': ["CORRUPT"],
+    '[{"event_id": "a"}, 3]': ["CORRUPT"], '{"event_id": "a"': ["CORRUPT"], "": ["CORRUPT"], "  ": ["CORRUPT"], "null": ["CORRUPT"],
+}
+
+
+def test_only_whole_bodies_are_processed(spark):
+    rows = [(f"raw/orders/date=2026-01-01/{i}.json", body, dt.datetime(2026, 1, 1)) for i, body in enumerate(BODIES)]
+    landed = spark.createDataFrame(rows, "object_key string, body string, landed_time timestamp")
+    events = bronze.bronze_events(landed, dt.datetime(2026, 1, 1)).collect()
+    for i, (body, want) in enumerate(BODIES.items()):
+        got = [e for e in events if e["object_key"].endswith(f"/{i}.json")]
+        assert [e["processing_status"] for e in got] == want, body
+        assert all(e["event_id"] in ("a", "b") for e in got if e["processing_status"] == "PROCESSED")
+
+
+def test_types_come_from_the_top_level_alone(spark):
+    bodies = ['{"a": 1, "n": {"a": 2.5}, "b": 250.0, "c": 1, "c": 2.0}', '[{"a": 3, "d": 1}, {"d": 1.0, "a": 4}]']
+    rows = [(f"raw/orders/date=2026-01-01/{i}.json", body, dt.datetime(2026, 1, 1)) for i, body in enumerate(bodies)]
+    found = bronze.discover_schema(spark.createDataFrame(rows, "object_key string, body string, landed_time timestamp"))
+    assert {r["column_name"]: r["type"] for r in found.collect()} == {"a": "bigint", "n": "string", "b": "double", "c": "double", "d": "double"}
