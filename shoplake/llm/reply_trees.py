@@ -89,7 +89,8 @@ def best_branches(links: DataFrame, branches: int) -> DataFrame:
     order = Window.partitionBy("tree").orderBy((F.col("score") / F.col("length")).desc(), F.col("length").desc(), "message", "node")
     path = (leaves.withColumn("branch", F.row_number().over(order)).filter(F.col("branch") <= branches)
             .select(F.col("node").alias("leaf"), "branch", "node", F.lit(0).cast("long").alias("back")))
-    for k, step in enumerate(steps):
+    # The widest steps come first: they find few messages of each branch, and only the last one finds half of them.
+    for k, step in reversed(list(enumerate(steps))):
         both = F.array(F.struct("node", "back"), F.struct(F.col("up").alias("node"), (F.col("back") + (1 << k)).alias("back")))
         path = path.join(step, "node", "left").select(
             "leaf", "branch", F.inline(F.filter(both, lambda m: m.node.isNotNull())))
