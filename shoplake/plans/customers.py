@@ -15,7 +15,7 @@ from shoplake.functions.times import month_start
 from shoplake.operators.graph import connected_components
 from shoplake.operators.ranking import global_rank
 from shoplake.operators.rows import ratio, top_k_per_group
-from shoplake.operators.versions import change_versions
+from shoplake.operators.versions import change_runs, versions_of_runs
 from shoplake.session import shared_work_dir
 
 
@@ -123,10 +123,19 @@ def customer_identity_links(orders: DataFrame, payments: DataFrame, delivery: Da
 CUSTOMER_ATTRIBUTES = ["customer_name", "email", "city", "state", "country", "is_prime_customer"]
 
 
+def customer_runs(orders: DataFrame) -> DataFrame:
+    """Runs of equal attributes per customer and day, from which the history is put together."""
+    rows = orders.filter(F.col("customer_id").isNotNull() & F.col("event_time").isNotNull())
+    return change_runs(rows, "customer_id", ["event_time", "bronze_processed_time", "event_id"], CUSTOMER_ATTRIBUTES)
+
+
 def dim_customer_history(orders: DataFrame) -> DataFrame:
     """Type 2 history of customer attributes with validity periods."""
-    rows = orders.filter(F.col("customer_id").isNotNull() & F.col("event_time").isNotNull())
-    versions = change_versions(rows, "customer_id", ["event_time", "bronze_processed_time", "event_id"],
-                               CUSTOMER_ATTRIBUTES)
+    return history_of_runs(customer_runs(orders))
+
+
+def history_of_runs(runs: DataFrame) -> DataFrame:
+    """The customer history from its runs, be they stored or just built."""
+    versions = versions_of_runs(runs, "customer_id")
     return versions.select("customer_id", "version", *CUSTOMER_ATTRIBUTES, "valid_from", "valid_to",
                            F.col("valid_to").isNull().alias("is_current"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.times import parse_event_time
 from shoplake.operators.rows import keep_first
-from shoplake.plans import gold
+from shoplake.plans import customers, gold, operations, sales
 from shoplake.plans.silver import EVENT_TS, silver_columns, survivor_order, valid_events
 from shoplake.schemas import SILVER_SPECS, bronze_schema
 from shoplake.session import path_exists
@@ -33,6 +33,14 @@ SALES_SUMMARY_SCHEMA = ("order_date DATE, category STRING, state STRING, payment
                         "total_orders BIGINT, total_quantity_sold BIGINT, total_revenue DECIMAL(28,2), "
                         "average_order_value DOUBLE, gold_processed_time TIMESTAMP")
 
+ORDER_STATUS_SCHEMA = "order_id STRING, order_status STRING, status_time TIMESTAMP, first_event_time TIMESTAMP, events BIGINT"
+DELIVERY_STATUS_SCHEMA = ("delivery_id STRING, delivery_status STRING, status_time TIMESTAMP, order_id STRING, "
+                          "delivery_partner STRING, statuses BIGINT")
+CUSTOMER_RUNS_SCHEMA = ("customer_id STRING, day DATE, run BIGINT, "
+                        "start STRUCT<event_time: TIMESTAMP, bronze_processed_time: TIMESTAMP, event_id: STRING>, "
+                        "attributes STRUCT<customer_name: STRING, email: STRING, city: STRING, state: STRING, country: STRING, "
+                        "is_prime_customer: BOOLEAN>, events BIGINT")
+
 
 def _slice(column: Column, by: str) -> Column:
     value = column.cast("date").cast("string") if by == DAY else column.cast("string")
@@ -124,3 +132,28 @@ def merge_sales(spark: SparkSession, table: str, mart: str, bronze: DataFrame, b
     """Merge order events and recompute the sales summary of the dates they change."""
     merge_and_refresh(spark, table, mart, bronze, "orders", batch_id, now,
                       lambda orders: gold.sales_summary(orders, now), "order_date")
+
+
+def merge_order_status(spark: SparkSession, table: str, path: str, bronze: DataFrame, batch_id: int, now: datetime) -> None:
+    """Merge order events and upsert the current status of the orders they concern."""
+    merge_and_refresh(spark, table, path, bronze, "orders", batch_id, now, sales.order_status_latest, "order_id", by="order_id")
+
+
+def merge_delivery_status(spark: SparkSession, table: str, path: str, bronze: DataFrame, batch_id: int, now: datetime) -> None:
+    """Merge delivery events and upsert the current status of the shipments they concern."""
+    merge_and_refresh(spark, table, path, bronze, "delivery", batch_id, now, operations.delivery_status_latest, "delivery_id",
+                      by="delivery_id")
+
+
+def merge_customer_history(spark: SparkSession, table: str, path: str, bronze: DataFrame, batch_id: int, now: datetime) -> None:
+    """Merge order events into the stored customer history.
+
+    The history is stored as each day's runs of equal attributes, so only the days that the events fall on
+    are written, also if they come late or split a version that was closed long ago.
+    """
+    merge_and_refresh(spark, table, path, bronze, "orders", batch_id, now, customers.customer_runs, "day")
+
+
+def read_customer_history(spark: SparkSession, path: str) -> DataFrame:
+    """The stored customer history as versions with validity periods."""
+    return customers.history_of_runs(read_slices(spark, path, CUSTOMER_RUNS_SCHEMA))

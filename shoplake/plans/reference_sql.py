@@ -613,3 +613,13 @@ REFERRER_ATTRIBUTION = with_silver(
     "SELECT host AS referrer_host, COUNT(*) AS orders, COUNT(DISTINCT customer_id) AS customers, "
     "CAST(SUM(amount) AS DECIMAL(28,2)) AS revenue, AVG(date_diff('microsecond', event_time, order_time) / 3.6e9) AS avg_hours "
     "FROM m WHERE n = 1 GROUP BY host", "orders", "customer_activity")
+
+DIM_CUSTOMER_HISTORY = with_silver(
+    ", r AS (SELECT *, struct_pack(a := customer_name, b := email, c := city, d := state, e := country, f := is_prime_customer) AS attrs "
+    "FROM silver_orders WHERE customer_id IS NOT NULL AND event_time IS NOT NULL), "
+    "s AS (SELECT *, CASE WHEN row_number() OVER w = 1 OR lag(attrs) OVER w IS DISTINCT FROM attrs THEN 1 ELSE 0 END AS starts FROM r "
+    "WINDOW w AS (PARTITION BY customer_id ORDER BY event_time, bronze_processed_time NULLS FIRST, event_id NULLS FIRST)), "
+    "v AS (SELECT *, row_number() OVER w AS version, lead(event_time) OVER w AS valid_to FROM s WHERE starts = 1 "
+    "WINDOW w AS (PARTITION BY customer_id ORDER BY event_time, bronze_processed_time NULLS FIRST, event_id NULLS FIRST)) "
+    "SELECT customer_id, CAST(version AS INTEGER) AS version, customer_name, email, city, state, country, is_prime_customer, "
+    "event_time AS valid_from, valid_to, valid_to IS NULL AS is_current FROM v", "orders")

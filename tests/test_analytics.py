@@ -46,6 +46,7 @@ EXACT = [
     ("product_copurchase_pairs", R.PRODUCT_COPURCHASE_PAIRS),
     ("distinct_customers_daily", R.DISTINCT_CUSTOMERS_DAILY),
     ("dim_product_price_history", R.DIM_PRODUCT_PRICE_HISTORY),
+    ("dim_customer_history", R.DIM_CUSTOMER_HISTORY),
     ("referrer_attribution", R.REFERRER_ATTRIBUTION),
 ]
 

@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 import pytest
 
-from shoplake.plans import gold, incremental
+from shoplake.plans import customers, gold, incremental
 from shoplake.plans.silver import silver_for
 from shoplake.schemas import bronze_schema
 from shoplake.session import new_run_dir
@@ -55,6 +55,23 @@ def test_batches_equal_one_run(spark, replayed):
         assert rows(mart) == rows(gold.sales_summary(silver, NOW))
 
 
+@pytest.mark.parametrize("sequence", [(0, 1, 2, 3), (3, 2, 1, 0), (2, 0, 3, 3, 1)])
+def test_customer_history_is_the_same_in_any_sequence(spark, tmp_path, sequence):
+    cities = ["Pune", "Pune", "Delhi", None, "Pune", "Delhi"]
+    batches = [[order(f"{i}-{n}", f"2026-03-0{1 + (2 * n + i) % 7}T1{i}:00:00", city=cities[(n * n + i) % 6], customer_id=f"c{n % 2}")
+                for n in range(8)] for i in range(4)]
+    stored = {}
+    for number, i in enumerate(sequence):
+        incremental.merge_customer_history(spark, f"{tmp_path}/events", f"{tmp_path}/history", events(spark, "orders", *batches[i]), number, NOW)
+        files = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")}
+        assert stored.items() <= files.items()
+        stored = files
+    silver = silver_for("orders", events(spark, "orders", *sum(batches, [])), NOW)
+    want = customers.dim_customer_history(silver)
+    assert want.count() > 8
+    assert rows(incremental.read_customer_history(spark, f"{tmp_path}/history")) == rows(want)
+
+
 def test_an_interrupted_refresh_is_made_good_by_a_replay(spark):
     run = new_run_dir(spark, "incremental-test")
     for i, batch in enumerate(BATCHES[:3]):
