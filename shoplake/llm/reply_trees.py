@@ -53,14 +53,16 @@ def _reach_roots(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """
     reach = nodes.select("node", "up", F.lit(1).cast("long").alias("length"), "score").checkpoint()
     total, steps = reach.count(), []
-    while not (open_ := reach.filter("up is not null").select("node", "up")).isEmpty() and 1 << len(steps) <= total:
-        steps.append(open_)
-        above = reach.select(F.col("node").alias("up"), F.col("up").alias("_up"), F.col("length").alias("_length"),
-                             F.col("score").alias("_score"))
-        reach = (reach.join(above, "up", "left")
-                 .select("node", F.col("_up").alias("up"), (F.col("length") + F.coalesce("_length", F.lit(0))).alias("length"),
-                         (F.col("score") + F.coalesce("_score", F.lit(0.0))).alias("score")).checkpoint())
-    return reach.filter("up is null"), steps
+    finished, open_ = reach.filter("up is null"), reach.filter("up is not null")
+    while not open_.isEmpty() and 1 << len(steps) <= total:
+        steps.append(open_.select("node", "up"))
+        above = finished.unionByName(open_).select(
+            F.col("node").alias("up"), F.col("up").alias("_up"), F.col("length").alias("_length"), F.col("score").alias("_score"))
+        moved = open_.join(above, "up").select(
+            "node", F.col("_up").alias("up"), (F.col("length") + F.col("_length")).alias("length"),
+            (F.col("score") + F.col("_score")).alias("score")).checkpoint()
+        finished, open_ = finished.unionByName(moved.filter("up is null")), moved.filter("up is not null")
+    return finished, steps
 
 
 def _number_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
