@@ -135,14 +135,18 @@ def passages(words: np.ndarray, item: np.ndarray, similarity: float) -> list[tup
     """(similarity, first word, end word) of all copies of an item in a stretch that don't overlap."""
     own, counts = np.unique(item, return_counts=True)
     place = np.minimum(np.searchsorted(own, words), len(own) - 1)
-    shared = np.minimum(np.bincount(place[own[place] == words], minlength=len(own)), counts).sum()
-    if shared < similarity * len(item):  # a copy matches so many words at least
-        return []
-    score, a, b = align(words, item)
-    if score < similarity * MATCH * len(item):
-        return []
-    return [*passages(words[:a], item, similarity), (score / (MATCH * len(item)), a, b),
-            *((s, x + b, y + b) for s, x, y in passages(words[b:], item, similarity))]
+    known = own[place] == words
+    found, rest = [], [(0, len(words))]
+    while rest:
+        low, high = rest.pop()
+        shared = np.minimum(np.bincount(place[low:high][known[low:high]], minlength=len(own)), counts).sum()
+        if shared < similarity * len(item):  # a copy matches so many words at least
+            continue
+        score, a, b = align(words[low:high], item)
+        if score >= similarity * MATCH * len(item):
+            found.append((score / (MATCH * len(item)), low + a, low + b))
+            rest += [(low, low + a), (low + b, high)]
+    return sorted(found, key=lambda copy: copy[1])
 
 
 def _matches(items: Items, similarity: float):

@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm.words import MIX, chunks, mix, signed, window_hashes
@@ -219,13 +219,11 @@ def link_documents(docs: DataFrame, ids: str = "doc_id", text: str = "text", per
               .orderBy(F.desc("spread"), "shingle").limit(common).toPandas())
     hashes = spread["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    prefixes = stored(source.select("text").mapInArrow(
-        *_prefixes("text", hashes[order], -order, percent)), "prefixes")
-    # Counting and joining read the same exchange, so prefixes are shuffled once.
-    prefixes = prefixes.repartition("shingle")
-    shared = (prefixes.groupBy("shingle").agg(F.min("vertex").alias("a"), F.max("vertex").alias("b"))
-              .filter("a <> b").select("shingle"))
-    buckets = stored(prefixes.join(shared, "shingle").dropDuplicates(["shingle", "vertex"]), "buckets")
+    prefixes = source.select("text").mapInArrow(*_prefixes("text", hashes[order], -order, percent))
+    # Windows over a bucket find what its rows share without a second shuffle for a join.
+    bucket = Window.partitionBy("shingle")
+    shared = F.min("vertex").over(bucket) != F.max("vertex").over(bucket)
+    buckets = stored(prefixes.withColumn("shared", shared).filter("shared").drop("shared").dropDuplicates(["shingle", "vertex"]), "buckets")
     first_ids = texts.filter("size > 0").groupBy("vertex").agg(F.min("row").alias("id"))
     placed = source.select("text", F.call_function("shiftrightunsigned", F.xxhash64("row"), F.lit(64 - FILTER_BITS)).alias("place"))
 
@@ -236,20 +234,20 @@ def link_documents(docs: DataFrame, ids: str = "doc_id", text: str = "text", per
         bits = _id_filter(first_ids.join(members, "vertex", "left_semi").select("id"))
         sets = stored(placed.mapInArrow(*_sets("text", bits)), f"sets-{name}")
         both = F.size(F.array_intersect("x", "y")).cast("bigint")
+        # Sets have no bound on their size, so they are never broadcast.
         return stored(
-            pairs.join(sets.select(F.col("vertex").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("vertex").alias("b"), F.col("shingles").alias("y")), "b")
+            pairs.join(sets.select(F.col("vertex").alias("a"), F.col("shingles").alias("x")).hint("merge"), "a")
+            .join(sets.select(F.col("vertex").alias("b"), F.col("shingles").alias("y")).hint("merge"), "b")
             .filter(both * (100 + percent) >= percent * (F.size("x") + F.size("y")).cast("bigint"))
             .select("a", "b").distinct(), f"links-{name}")
 
     links, groups = None, None
     for name, seeds in (("first", (0,)), ("more", (1, 2, 3))):
-        rows = _grouped(buckets, groups).repartition("shingle")
-        pivots = rows.groupBy("shingle").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"),
-            *[F.min_by(F.struct("vertex", "size", "place", "component"), F.struct("place", F.xxhash64("vertex", F.lit(s)))).alias(f"p{s}") for s in seeds])
-        pivots = pivots.filter("low <> high").select("shingle", F.explode(F.array(*[f"p{s}" for s in seeds])).alias("p"))
-        pairs = (rows.alias("r").join(pivots, "shingle").filter("r.component <> p.component").filter(could_match("r", "p", percent))
+        member = F.struct("vertex", "size", "place", "component")
+        pivots = [F.min_by(member, F.struct("place", F.xxhash64("vertex", F.lit(s)))).over(bucket) for s in seeds]
+        rows = (_grouped(buckets, groups).withColumn("apart", F.min("component").over(bucket) != F.max("component").over(bucket))
+                .withColumn("pivots", F.array(*pivots)).filter("apart").withColumn("p", F.explode("pivots")))
+        pairs = (rows.alias("r").filter("r.component <> p.component").filter(could_match("r", "p", percent))
                  .select(F.least("r.vertex", "p.vertex").alias("a"), F.greatest("r.vertex", "p.vertex").alias("b")).distinct())
         if links is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
@@ -258,9 +256,8 @@ def link_documents(docs: DataFrame, ids: str = "doc_id", text: str = "text", per
         links, tested = (found, done) if links is None else (links.unionByName(found), tested.unionByName(done))
         groups = linked_groups(links)
     # What is still apart: every pair of a bucket that the filters leave, but for pairs within one group.
-    rows = _grouped(buckets, groups).repartition("shingle")
-    apart = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
-    rows = rows.join(apart.select("shingle"), "shingle", "left_semi")
+    rows = (_grouped(buckets, groups).withColumn("apart", F.min("component").over(bucket) != F.max("component").over(bucket))
+            .filter("apart"))
     pairs = (rows.alias("r").join(rows.alias("s"), (F.col("r.shingle") == F.col("s.shingle")) & (F.col("r.vertex") < F.col("s.vertex"))
                                   & (F.col("r.component") != F.col("s.component")) & could_match("r", "s", percent))
              .select(F.col("r.vertex").alias("a"), F.col("s.vertex").alias("b")).distinct()
