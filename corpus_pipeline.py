@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm import decontaminate, jaccard, pieces, pii, quality_rules
-from shoplake.session import new_run_dir
+from shoplake.session import new_run_dir, shared_work_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -23,28 +23,38 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     return scored.filter("quality_rules.kept").select(*docs.columns)
 
 
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """Add a key to each row: its doc_id, or a hash of id and text where the id is missing or repeated.
+
+    Only rows that are equal in both share a key, and ``_odd`` marks the rows with a hash.
+    """
+    shared_work_dir(docs.sparkSession)
+    odd = (docs.groupBy("doc_id").count().filter("doc_id is null or count > 1")
+           .select(F.col("doc_id").alias("_id"), F.lit(True).alias("_odd")).checkpoint())
+    if odd.isEmpty():
+        return docs.withColumns({"_key": F.col("doc_id"), "_odd": F.lit(False)})
+    marked = docs.join(odd, F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id").withColumn("_odd", F.coalesce("_odd", F.lit(False)))
+    return marked.withColumn("_key", F.when(F.col("_odd"), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id")))
+
+
 def keep_distinct(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and those without words.
+    """Keep one document of each group of near duplicates, that with the smallest key, and those without words.
 
-    Rows that repeat an id count as one document; the one with the greatest text stays.  Documents
-    without an id all stay.
+    Rows with the same id or none are documents of their own; of rows equal in id and text, one stays.
     """
-    groups = jaccard.link_documents(docs)
-    kept = groups.filter(F.col("row") == F.col("component")).select(F.col("row").alias("doc_id")).distinct()
-    chosen = docs.join(kept, "doc_id", "left_semi")
-    repeated = chosen.groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1").select("doc_id")
-    once = chosen.join(repeated, "doc_id", "left_anti")
-    best = (chosen.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
-            .agg(F.max_by(F.struct(*[c for c in docs.columns if c != "doc_id"]), F.coalesce("text", F.lit(""))).alias("_row"))
-            .select("doc_id", "_row.*"))
-    return (once.select(*docs.columns).unionByName(best.select(*docs.columns))
-            .unionByName(docs.filter("doc_id is null")))
+    keyed = _with_keys(docs)
+    groups = jaccard.link_documents(keyed, ids="_key")
+    kept = groups.filter(F.col("row") == F.col("component")).select(F.col("row").alias("_key")).distinct()
+    chosen = keyed.join(kept, "_key", "left_semi")
+    repeated = chosen.filter("_odd").dropDuplicates(["_key"])
+    return chosen.filter("not _odd").unionByName(repeated).select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that hold a copy of a benchmark item."""
-    leaks = decontaminate.find_leaks(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
-    return docs.join(leaks.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_anti").select(*docs.columns)
+    keyed = _with_keys(docs)
+    leaks = decontaminate.find_leaks(keyed, spark.read.parquet(f"{tables}/benchmark.parquet"), ids="_key")
+    return keyed.join(leaks.select(F.col("id").alias("_key")).distinct(), "_key", "left_anti").select(*docs.columns)
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
