@@ -278,6 +278,14 @@ def inventory_movement_daily(spark: SparkSession, root: str) -> DataFrame:
     return operations.inventory_movement_daily(*_silvers(spark, root, "inventory"))
 
 
+def inventory_snapshot_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Write the daily stock snapshots, one folder per day."""
+    path = f"{new_run_dir(spark, 'inventory_snapshot_daily')}/gold/inventory_snapshot_daily"
+    snapshots = operations.inventory_snapshot_daily(*_silvers(spark, root, "inventory"))
+    snapshots.hint("rebalance", "snapshot_date").write.partitionBy("snapshot_date").parquet(path)
+    return spark.read.schema(snapshots.schema).parquet(path).select(*snapshots.columns)
+
+
 def delivery_lead_times(spark: SparkSession, root: str) -> DataFrame:
     return operations.delivery_lead_times(*_silvers(spark, root, "delivery"))
 
@@ -302,6 +310,11 @@ def cart_abandonment(spark: SparkSession, root: str) -> DataFrame:
     return clickstream.cart_abandonment(*_silvers(spark, root, "cart"))
 
 
+def cart_recovery_list(spark: SparkSession, root: str) -> DataFrame:
+    """What abandoned carts still hold, and whom to remind."""
+    return clickstream.cart_recovery_list(*_silvers(spark, root, "cart"))
+
+
 def conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
     return clickstream.conversion_funnel(*_silvers(spark, root, "product_views", "cart", "orders"))
 

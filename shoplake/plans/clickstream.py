@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.functions.derive import line_total
 from shoplake.functions.text import norm_upper, normalise_keyword
 from shoplake.functions.times import event_date, whole_seconds_between
 from shoplake.operators.rows import mean, ratio, top_k
@@ -188,3 +189,33 @@ def approx_top_viewed_products(views: DataFrame, k: int = 20) -> DataFrame:
     top = top_k(counts, order, k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "product_id", "views_estimate")
+
+
+def cart_recovery_list(cart: DataFrame) -> DataFrame:
+    """What abandoned carts still hold, and whom to remind.
+
+    What a cart holds of a product is what the last update or removal left, plus what was added since.  Both
+    are grouped aggregates, so a cart with very many actions is split over tasks instead of being replayed.
+    """
+    action = norm_upper("cart_action")
+    rows = (cart.filter("event_time is not null").withColumn("action", action)
+            .withColumn("at", F.struct("event_time", "bronze_processed_time", "event_id")))
+    carts = (rows.groupBy("cart_id")
+             .agg(F.max(F.when(F.col("action") == "CART_ABANDONED", F.col("event_time"))).alias("abandoned_time"),
+                  F.count_if(F.col("action") == "CHECKOUT_INITIATED").alias("checkouts"),
+                  F.max_by(F.struct("customer_id", "email"), "at").alias("owner"))
+             .filter("abandoned_time is not null and checkouts = 0"))
+    level = (F.when(F.col("action") == "REMOVE_FROM_CART", F.lit(0).cast("long"))
+             .when(F.col("action") == "UPDATE_QUANTITY", F.col("quantity")))
+    priced = F.col("action").isin("ADD_TO_CART", "UPDATE_QUANTITY") & F.col("price").isNotNull()
+    items = rows.join(carts.select("cart_id"), "cart_id", "left_semi")
+    last = (items.groupBy("cart_id", "product_id")
+            .agg(F.max(F.when(level.isNotNull(), F.struct("at", level.alias("quantity")))).alias("set"),
+                 F.max(F.when(priced, F.struct("at", "price"))).alias("priced")))
+    added = (items.filter("action = 'ADD_TO_CART'").join(last.select("cart_id", "product_id", "set"), ["cart_id", "product_id"])
+             .filter("set is null or at > set.at").groupBy("cart_id", "product_id").agg(F.sum("quantity").alias("added")))
+    quantity = F.coalesce("set.quantity", F.lit(0)) + F.coalesce("added", F.lit(0))
+    return (last.join(added, ["cart_id", "product_id"], "left").withColumn("quantity", quantity).filter("quantity > 0")
+            .withColumn("price", F.col("priced.price")).join(carts, "cart_id")
+            .select("cart_id", "product_id", "owner.customer_id", "owner.email", "quantity", "price",
+                    line_total().alias("amount"), "abandoned_time"))

@@ -103,3 +103,31 @@ def delivery_status_latest(delivery: DataFrame) -> DataFrame:
             .select("delivery_id", F.col("_l.delivery_status").alias("delivery_status"),
                     F.col("_l.event_time").alias("status_time"), F.col("_l.order_id").alias("order_id"),
                     F.col("_l.delivery_partner").alias("delivery_partner"), "statuses"))
+
+
+def inventory_snapshot_daily(inventory: DataFrame) -> DataFrame:
+    """End-of-day stock per warehouse and product, days without movements included.
+
+    Each item's movements of a day are summed up first, so an item with a tenth of all rows needs no task of
+    its own; the days are joined afterwards.  ``closing_stock`` follows the movements from the item's first
+    known level, ``recorded_stock`` is the level last reported.
+    """
+    item = ["warehouse_id", "product_id"]
+    at = ["event_time", "bronze_processed_time", "event_id"]
+    rows = inventory.filter("warehouse_id is not null and product_id is not null and event_time is not null")
+    change = F.coalesce("quantity_changed", F.lit(0))
+    days = (rows.groupBy(*item, event_date("event_time").alias("day"))
+            .agg(F.min(F.struct(*at, "current_stock", change.alias("change"))).alias("first"),
+                 F.max(F.struct(*at, "current_stock")).alias("last"),
+                 F.sum(change).alias("change"), F.count("*").alias("movements")))
+    end = rows.agg(F.max(event_date("event_time"))).first()[0]
+    in_order = Window.partitionBy(*item).orderBy("day")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    start = F.first("first").over(so_far)
+    upto = F.coalesce(F.date_sub(F.lead("day").over(in_order), 1), F.lit(end).cast("date"))
+    levels = days.select(*item, "day", upto.alias("upto"), "movements", F.col("last.current_stock").alias("recorded_stock"),
+                         (start["current_stock"] - start["change"] + F.sum("change").over(so_far)).alias("closing_stock"))
+    # A level holds until the day before the item's next movement.
+    held = levels.withColumn("snapshot_date", F.explode(F.sequence("day", "upto")))
+    moved = F.when(F.col("snapshot_date") == F.col("day"), F.col("movements")).otherwise(0)
+    return held.select("snapshot_date", *item, "closing_stock", "recorded_stock", moved.cast("long").alias("movements"))

@@ -623,3 +623,16 @@ DIM_CUSTOMER_HISTORY = with_silver(
     "WINDOW w AS (PARTITION BY customer_id ORDER BY event_time, bronze_processed_time NULLS FIRST, event_id NULLS FIRST)) "
     "SELECT customer_id, CAST(version AS INTEGER) AS version, customer_name, email, city, state, country, is_prime_customer, "
     "event_time AS valid_from, valid_to, valid_to IS NULL AS is_current FROM v", "orders")
+
+INVENTORY_SNAPSHOT_DAILY = with_silver(
+    ", r AS (SELECT *, CAST(event_time AS DATE) AS day, row_number() OVER (PARTITION BY warehouse_id, product_id "
+    "ORDER BY event_time, bronze_processed_time NULLS FIRST, event_id NULLS FIRST) AS n FROM silver_inventory "
+    "WHERE warehouse_id IS NOT NULL AND product_id IS NOT NULL AND event_time IS NOT NULL), "
+    "s AS (SELECT *, SUM(CASE WHEN n = 1 THEN current_stock ELSE coalesce(quantity_changed, 0) END) "
+    "OVER (PARTITION BY warehouse_id, product_id ORDER BY n) AS level FROM r), "
+    "g AS (SELECT warehouse_id, product_id, MIN(day) AS first_day FROM r GROUP BY ALL), "
+    "d AS (SELECT warehouse_id, product_id, "
+    "unnest(generate_series(first_day, (SELECT MAX(day) FROM r), INTERVAL 1 DAY))::DATE AS snapshot_date FROM g) "
+    "SELECT snapshot_date, warehouse_id, product_id, CAST(arg_max(level, n) AS BIGINT) AS closing_stock, "
+    "arg_max(current_stock, n) AS recorded_stock, COUNT(*) FILTER (WHERE day = snapshot_date) AS movements "
+    "FROM d JOIN s USING (warehouse_id, product_id) WHERE day <= snapshot_date GROUP BY ALL", "inventory")

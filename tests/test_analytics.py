@@ -47,6 +47,7 @@ EXACT = [
     ("distinct_customers_daily", R.DISTINCT_CUSTOMERS_DAILY),
     ("dim_product_price_history", R.DIM_PRODUCT_PRICE_HISTORY),
     ("dim_customer_history", R.DIM_CUSTOMER_HISTORY),
+    ("inventory_snapshot_daily", R.INVENTORY_SNAPSHOT_DAILY),
     ("referrer_attribution", R.REFERRER_ATTRIBUTION),
 ]
 
