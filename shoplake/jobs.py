@@ -15,11 +15,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.plans import (attribution, bronze, clickstream, customers, gold, models, operations, pipeline, publishing,
-                            quality, reports, sales)
+from shoplake.plans import (attribution, bronze, clickstream, customers, gold, models, operations, pipeline, privacy,
+                            publishing, quality, raw_files, reports, sales)
 from shoplake.plans.silver import silver_for
 from shoplake.session import apply_session_settings, new_run_dir, run_clock
-from shoplake.schemas import PIPELINE_SILVER_STREAMS, STREAMS
+from shoplake.schemas import BRONZE_TABLES, PIPELINE_SILVER_STREAMS, STREAMS
 from shoplake.sources.lake import read_bronze, read_table, write_observed
 
 log = logging.getLogger("shoplake")
@@ -393,6 +393,13 @@ def silver_from_landed_files(spark: SparkSession, root: str) -> DataFrame:
     return pipeline.step_counts_frame(spark, counts)
 
 
+def compact_raw_files(spark: SparkSession, root: str) -> DataFrame:
+    """Merge landed files into few large ones by stream and date; what was merged, per stream and date."""
+    landed, target = _landed(spark, root), new_run_dir(spark, "compact_raw_files")
+    raw_files.merge_landed_files(spark, landed, target)
+    return raw_files.merge_report(landed, *raw_files.merged_files(spark, target))
+
+
 def bronze_ingest_log(spark: SparkSession, root: str) -> DataFrame:
     return bronze.bronze_ingest_log(_landed(spark, root))
 
@@ -433,6 +440,12 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_arrival_report(_bronze_tables(spark, root, STREAMS))
 
 
+def erase_inactive_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite all tables about customers without the personal data of those inactive for 90 days."""
+    tables = {BRONZE_TABLES[s]: df for s, df in _bronze_tables(spark, root, STREAMS).items() if s != "inventory"}
+    return privacy.erase_inactive_customers(spark, tables, new_run_dir(spark, "erase_inactive_customers"))
+
+
 def enum_value_audit(spark: SparkSession, root: str) -> DataFrame:
     return quality.enum_value_audit(_bronze_tables(spark, root, PIPELINE_SILVER_STREAMS))
 
