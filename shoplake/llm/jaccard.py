@@ -7,8 +7,8 @@ hold few shingles that many documents share.  Stages:
 
 1. every text becomes a vertex named by a fingerprint of its set, so that equal
    sets are one vertex however often they occur;
-2. shingles that many sets share are counted, and the widest spread ones get a
-   rank behind all others (a bounded table that only orders, never drops);
+2. shared shingles are counted in a table of fixed size, by which every set is
+   ordered, the least spread ones first (it only orders, never drops);
 3. prefixes are joined on their shingles; length, positional and suffix filters
    drop pairs that can't reach the threshold, and each remaining pair is
    verified once on the full sets;
@@ -37,7 +37,9 @@ from shoplake.session import new_run_dir
 SHINGLE = 5
 FLUSH = 1 << 22
 FILTER_BITS = 26
-PARTS = 64
+CELL_BITS = 22
+# So many parts tell sets of up to 4,000 shingles apart that share few of them.
+PARTS = 256
 # Groups of up to so many vertices, 16 bytes each, go to every task; larger ones are joined by shuffles.
 BROADCAST_ROWS = 1_000_000
 
@@ -104,8 +106,8 @@ def _describe(ids: str, text: str):
     return run, "row long, size long, vertex long, parts array<tinyint>, shingle long, spread long"
 
 
-def _prefixes(text: str, common: np.ndarray, rank: np.ndarray, percent: int):
-    """common: sorted hashes of widely spread shingles; rank: a distinct place in the order for each."""
+def _prefixes(text: str, spread: np.ndarray, percent: int):
+    """The leading shingles of each set, ordered by ``spread`` (how common the shingles of each cell are), then by hash."""
     schema = pa.schema([("shingle", pa.int64()), ("vertex", pa.int64()), ("size", pa.int32()), ("place", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,12 +121,7 @@ def _prefixes(text: str, common: np.ndarray, rank: np.ndarray, percent: int):
                     seen.clear()
                 seen.add(vertex)
                 length = prefix_length(len(shingles), percent)
-                if len(common):
-                    at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
-                    widely = common[at] == shingles
-                    if widely.any():
-                        wide = np.flatnonzero(widely)
-                        shingles = np.concatenate([shingles[~widely], shingles[wide[np.argsort(rank[at[wide]])]]])
+                shingles = shingles[np.argsort(spread[shingles >> np.uint64(64 - CELL_BITS)], kind="stable")]
                 found.append((shingles[:length], vertex, len(shingles)))
             if found:
                 lengths = [len(p) for p, _, _ in found]
@@ -138,6 +135,16 @@ def _prefixes(text: str, common: np.ndarray, rank: np.ndarray, percent: int):
     return run, "shingle long, vertex long, size int, place int"
 
 
+def _spread_table(described: DataFrame) -> np.ndarray:
+    """For each cell of shingle hashes, eight times the binary logarithm of how many sets hold its shared shingles."""
+    cell = F.call_function("shiftrightunsigned", F.col("shingle"), F.lit(64 - CELL_BITS))
+    found = (described.filter("shingle is not null").groupBy(cell.cast("int").alias("cell"))
+             .agg(F.least(F.floor(8 * F.log2(F.sum("spread"))), F.lit(255)).cast("short").alias("level")).toArrow())
+    spread = np.zeros(1 << CELL_BITS, np.uint8)
+    spread[found["cell"].to_numpy()] = found["level"].to_numpy()
+    return spread
+
+
 def _id_filter(ids: DataFrame) -> np.ndarray:
     """A bitmap of fixed size with a bit for each id in the column ``id``; other ids may share a bit."""
     place = F.call_function("shiftrightunsigned", F.xxhash64("id"), F.lit(64 - FILTER_BITS))
@@ -192,8 +199,7 @@ def suffix_could_match(a: str, b: str, percent: int) -> Column:
     return (n + m - apart) * (100 + percent) >= 2 * percent * (n + m)
 
 
-def link_documents(docs: DataFrame, ids: str = "doc_id", text: str = "text", percent: int = 75,
-                   common: int = 1 << 18) -> DataFrame:
+def link_documents(docs: DataFrame, ids: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
     """Return ``row, size, component`` for every row of ``docs``.
 
     ``row`` is the id, ``size`` the number of distinct shingles, and
@@ -202,8 +208,7 @@ def link_documents(docs: DataFrame, ids: str = "doc_id", text: str = "text", per
     words is one shingle; null and blank texts have none and no links.  Rows
     with the same id stay apart unless their texts are linked; a null id is
     never the smallest unless the whole group has none.  An empty table gives
-    no rows.  ``common`` bounds the table of widely spread shingles, which only
-    orders them.
+    no rows.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "jaccard")
@@ -215,11 +220,7 @@ def link_documents(docs: DataFrame, ids: str = "doc_id", text: str = "text", per
 
     described = stored(source.mapInArrow(*_describe("row", "text")), "described")
     texts = described.filter("vertex is not null").select("row", "size", "vertex", "parts")
-    spread = (described.filter("shingle is not null").groupBy("shingle").agg(F.sum("spread").alias("spread"))
-              .orderBy(F.desc("spread"), "shingle").limit(common).toPandas())
-    hashes = spread["shingle"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    prefixes = source.select("text").mapInArrow(*_prefixes("text", hashes[order], -order, percent))
+    prefixes = source.select("text").mapInArrow(*_prefixes("text", _spread_table(described), percent))
     # Windows over a bucket find what its rows share without a second shuffle for a join.
     bucket = Window.partitionBy("shingle")
     shared = F.min("vertex").over(bucket) != F.max("vertex").over(bucket)
@@ -227,8 +228,13 @@ def link_documents(docs: DataFrame, ids: str = "doc_id", text: str = "text", per
     first_ids = texts.filter("size > 0").groupBy("vertex").agg(F.min("row").alias("id"))
     placed = source.select("text", F.call_function("shiftrightunsigned", F.xxhash64("row"), F.lit(64 - FILTER_BITS)).alias("place"))
 
+    parts = stored(texts.filter("size > 0").groupBy("vertex").agg(F.first("size").alias("size"), F.first("parts").alias("parts")), "parts")
+
     def verified(pairs: DataFrame, name: str) -> DataFrame:
-        """Pairs (a, b) whose sets reach the threshold; only texts that occur in a pair are read again."""
+        """Pairs (a, b) whose sets reach the threshold; only texts of pairs that pass the suffix filter are read again."""
+        pairs = stored(pairs, f"tried-{name}")  # few enough to be sent to the parts
+        pairs = (pairs.join(parts.alias("r"), F.col("a") == F.col("r.vertex")).join(parts.alias("s"), F.col("b") == F.col("s.vertex"))
+                 .filter(suffix_could_match("r", "s", percent)).select("a", "b"))
         pairs = stored(pairs, f"pairs-{name}")
         members = pairs.select(F.explode(F.array("a", "b")).alias("vertex")).distinct()
         bits = _id_filter(first_ids.join(members, "vertex", "left_semi").select("id"))
@@ -262,9 +268,6 @@ def link_documents(docs: DataFrame, ids: str = "doc_id", text: str = "text", per
                                   & (F.col("r.component") != F.col("s.component")) & could_match("r", "s", percent))
              .select(F.col("r.vertex").alias("a"), F.col("s.vertex").alias("b")).distinct()
              .join(tested, ["a", "b"], "left_anti"))
-    parts = texts.groupBy("vertex").agg(F.first("size").alias("size"), F.first("parts").alias("parts"))
-    pairs = (pairs.join(parts.alias("r"), F.col("a") == F.col("r.vertex")).join(parts.alias("s"), F.col("b") == F.col("s.vertex"))
-             .filter(suffix_could_match("r", "s", percent)).select("a", "b"))
     groups = linked_groups(links.unionByName(verified(pairs, "rest")))
     named = _grouped(texts, groups)
     smallest = named.filter("size > 0").groupBy("component").agg(F.min("row").alias("least"))
