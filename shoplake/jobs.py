@@ -39,6 +39,7 @@ def _materialize(spark: SparkSession, df: DataFrame, job: str, layer: str) -> Da
 
 
 def _silver_job(spark: SparkSession, root: str, stream: str, job: str) -> DataFrame:
+    log.info("%s: reads %d rows", job, read_bronze(spark, root, stream).count())  # answered from file footers
     return _materialize(spark, silver_frame(spark, root, stream), job, "silver")
 
 
@@ -294,6 +295,11 @@ def delivery_performance(spark: SparkSession, root: str) -> DataFrame:
     return operations.delivery_performance(*_silvers(spark, root, "delivery"))
 
 
+def delivery_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """When shipments under way should arrive, judged by earlier ones."""
+    return operations.delivery_estimates(*_silvers(spark, root, "delivery"))
+
+
 def order_fulfillment_times(spark: SparkSession, root: str) -> DataFrame:
     return operations.order_fulfillment_times(*_silvers(spark, root, "orders", "delivery"))
 

@@ -1,4 +1,4 @@
-"""Row-level operators: projection, filters, deduplication, distinct, top-k.
+"""Row-level operators: deduplication, top-k and means.
 
 All are thin, declarative DataFrame compositions so Catalyst can push
 filters into the scan, prune columns and plan partial aggregation.
@@ -14,29 +14,6 @@ from pyspark.sql import functions as F
 OrderSpec = Sequence[Column]
 
 
-def project_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keep an ordered list of columns."""
-    return df.select(*cols)
-
-
-def filter_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keep rows where every listed column is non-null (empty text passes)."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return df.filter(cond)
-
-
-def filter_positive(df: DataFrame, col: str) -> DataFrame:
-    """Keep rows where ``col > 0``; zero, negative and null are dropped."""
-    return df.filter(F.col(col) > 0)
-
-
-def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
-    """Case-sensitive equality filter."""
-    return df.filter(F.col(col) == F.lit(value))
-
-
 def keep_first(df: DataFrame, keys: Sequence[str], order: OrderSpec, rank_col: str = "_rank") -> DataFrame:
     """One row per key: the first row under ``order`` (null keys form one group).
 
@@ -55,16 +32,6 @@ def latest_order(time_col: str = "event_time", stamp_col: str = "bronze_processe
     return [F.col(time_col).desc_nulls_last(), F.col(stamp_col).desc_nulls_last(), F.col(id_col).desc_nulls_last()]
 
 
-def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Distinct tuples of the listed columns; nulls compare equal."""
-    return df.select(*cols).distinct()
-
-
-def sort_rows(df: DataFrame, order: OrderSpec) -> DataFrame:
-    """Global sort; callers state null placement and tie-breaks explicitly."""
-    return df.orderBy(*order)
-
-
 def top_k(df: DataFrame, order: OrderSpec, k: int) -> DataFrame:
     """Global top k, planned as ``TakeOrderedAndProject`` (no full sort)."""
     return df.orderBy(*order).limit(k)
@@ -90,11 +57,3 @@ def mean(c: str | Column) -> Column:
 def ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator as double, null when the denominator is 0."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
-
-
-def null_safe_join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    """Join condition on keys where null equals null."""
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond

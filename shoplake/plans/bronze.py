@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.operators.rows import keep_first
-from shoplake.schemas import BRONZE_TABLES, CORRUPT, PROCESSED, stream_field_names, stream_schema
+from shoplake.schemas import BRONZE_TABLES, CORRUPT, PROCESSED, bronze_schema, stream_field_names, stream_schema
+from shoplake.sources.lake import scan_json_documents, scan_json_recursive, sink_json_by_date
 
 BOM = "﻿"
 
@@ -273,8 +274,7 @@ def export_raw_json(spark: SparkSession, bronze: dict[str, DataFrame], raw_root:
     for stream, df in bronze.items():
         target = f"{raw_root.rstrip('/')}/{stream}"
         dated = df.withColumn("date", F.to_date(parse_event_time("event_time")))
-        (dated.hint("rebalance", "date").write.mode("append").partitionBy("date")
-         .option("ignoreNullFields", False).json(target))
+        sink_json_by_date(dated.hint("rebalance", "date"), target)
         back = spark.read.schema("value string, date date").option("basePath", target).text(target)
         counts.append(back.groupBy(F.col("date").cast("date").alias("event_date"))
                       .agg(F.count(F.lit(1)).alias("events"))
@@ -283,3 +283,12 @@ def export_raw_json(spark: SparkSession, bronze: dict[str, DataFrame], raw_root:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def replay_raw_json(spark: SparkSession, raw_root: str, stream: str, documents: bool = False) -> DataFrame:
+    """A stream's bronze rows from raw JSON files at any depth, as exported, for replay and backfill.
+
+    Files hold one event per line, or with ``documents`` an event or an array of events each.
+    """
+    path, schema = f"{raw_root.rstrip('/')}/{stream}", bronze_schema(stream)
+    return scan_json_documents(spark, path, schema) if documents else scan_json_recursive(spark, path, schema)

@@ -14,14 +14,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.times import calendar_names, calendar_parts, event_date
+from shoplake.functions.times import calendar_names, calendar_parts, event_date, stamp_processed_time
 from shoplake.operators.rows import keep_first, latest_order, mean
 
 GOLD_STAMP = "gold_processed_time"
 
 
 def _stamp(df: DataFrame, now: datetime) -> DataFrame:
-    return df.withColumn(GOLD_STAMP, F.lit(now).cast("timestamp"))
+    return stamp_processed_time(df, GOLD_STAMP, now)
 
 
 def latest_attributes(df: DataFrame, key: str, attrs: list[str]) -> DataFrame:

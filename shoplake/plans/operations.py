@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions.derive import equal_or_null, stock_status
+from shoplake.functions.derive import derive_estimated_delivery, equal_or_null, stock_status
 from shoplake.functions.text import norm_upper
 from shoplake.functions.times import event_date, seconds_between
 from shoplake.operators.rows import keep_first, latest_order, mean
@@ -131,3 +131,30 @@ def inventory_snapshot_daily(inventory: DataFrame) -> DataFrame:
     held = levels.withColumn("snapshot_date", F.explode(F.sequence("day", "upto")))
     moved = F.when(F.col("snapshot_date") == F.col("day"), F.col("movements")).otherwise(0)
     return held.select("snapshot_date", *item, "closing_stock", "recorded_stock", moved.cast("long").alias("movements"))
+
+
+def delivery_estimates(delivery: DataFrame) -> DataFrame:
+    """When each shipment under way should arrive, and how many days it is overdue.
+
+    The lead time is the number of days within which half of the delivered shipments of the same partner and
+    state arrived, or half of all where there are none.
+    """
+    status = norm_upper("delivery_status")
+    rows = delivery.filter("event_time is not null and delivery_id is not null")
+    shipments = (rows.groupBy("delivery_id")
+                 .agg(F.min(F.struct("event_time", "event_id", "order_id", "delivery_partner", "state")).alias("first"),
+                      F.min(F.when(status == "DELIVERED", F.col("event_time"))).alias("delivered"),
+                      F.count_if(status == "RETURNED").alias("returned"))
+                 .select("delivery_id", "first.order_id", "first.delivery_partner", "first.state",
+                         F.col("first.event_time").alias("start_time"), "delivered", "returned")
+                 .withColumn("transit", F.date_diff(F.to_date("delivered"), F.to_date("start_time"))))
+    half = F.expr("int(percentile_disc(0.5) WITHIN GROUP (ORDER BY transit))")
+    arrived = shipments.filter("delivered is not null")
+    usual = arrived.groupBy(F.col("delivery_partner").alias("_partner"), F.col("state").alias("_state")).agg(half.alias("usual"))
+    of_all, end = arrived.agg(half).first()[0], rows.agg(F.max("event_time")).first()[0]
+    open_ = (shipments.filter("delivered is null and returned = 0")
+             .join(usual, F.col("delivery_partner").eqNullSafe(F.col("_partner")) & F.col("state").eqNullSafe(F.col("_state")), "left")
+             .withColumn("lead_days", F.coalesce("usual", F.lit(of_all).cast("int"))))
+    expected = derive_estimated_delivery(open_, "lead_days", "start_time", "estimated_delivery")
+    return expected.select("delivery_id", "order_id", "delivery_partner", "state", "start_time", "lead_days", "estimated_delivery",
+                           F.date_diff(F.lit(end).cast("date"), F.to_date("estimated_delivery")).alias("days_overdue"))

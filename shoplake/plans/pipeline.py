@@ -19,7 +19,7 @@ from shoplake.plans import gold
 from shoplake.plans.silver import silver_for
 from shoplake.schemas import PIPELINE_SILVER_STREAMS, SILVER_SPECS
 from shoplake.session import apply_session_settings, run_clock, run_together
-from shoplake.sources.lake import read_bronze, register_layer
+from shoplake.sources.lake import read_bronze, register_layer, sink_parquet_overwrite
 
 # Gold tables in build order: (name, silver table read, builder).
 GOLD_TABLES = [
@@ -51,7 +51,7 @@ def _write_counted(source: DataFrame, result_of, path: str) -> tuple[int, int]:
     Both counts come from Parquet: a bare count of a Parquet table is
     answered from file footers, so neither side is scanned again.
     """
-    result_of(source).write.mode("overwrite").parquet(path)
+    sink_parquet_overwrite(result_of(source), path)
     spark = source.sparkSession
     return source.count(), spark.read.parquet(path).count()
 

@@ -636,3 +636,17 @@ INVENTORY_SNAPSHOT_DAILY = with_silver(
     "SELECT snapshot_date, warehouse_id, product_id, CAST(arg_max(level, n) AS BIGINT) AS closing_stock, "
     "arg_max(current_stock, n) AS recorded_stock, COUNT(*) FILTER (WHERE day = snapshot_date) AS movements "
     "FROM d JOIN s USING (warehouse_id, product_id) WHERE day <= snapshot_date GROUP BY ALL", "inventory")
+
+DELIVERY_ESTIMATES = with_silver(
+    ", r AS (SELECT *, upper(trim(delivery_status)) AS status FROM silver_delivery WHERE event_time IS NOT NULL AND delivery_id IS NOT NULL), "
+    "f AS (SELECT delivery_id, order_id, delivery_partner, state, event_time AS start_time, row_number() OVER "
+    "(PARTITION BY delivery_id ORDER BY event_time, event_id NULLS FIRST) AS n FROM r), "
+    "e AS (SELECT delivery_id, MIN(event_time) FILTER (WHERE status = 'DELIVERED') AS delivered, "
+    "coalesce(bool_or(status = 'RETURNED'), false) AS returned FROM r GROUP BY 1), "
+    "s AS (SELECT *, date_diff('day', start_time::DATE, delivered::DATE) AS transit FROM f JOIN e USING (delivery_id) WHERE n = 1), "
+    "u AS (SELECT delivery_partner AS p, state AS t, quantile_disc(transit, 0.5) AS usual FROM s WHERE delivered IS NOT NULL GROUP BY ALL), "
+    "o AS (SELECT s.*, CAST(coalesce(usual, (SELECT quantile_disc(transit, 0.5) FROM s)) AS INTEGER) AS lead_days FROM s LEFT JOIN u "
+    "ON delivery_partner IS NOT DISTINCT FROM p AND state IS NOT DISTINCT FROM t WHERE delivered IS NULL AND NOT returned) "
+    "SELECT delivery_id, order_id, delivery_partner, state, start_time, lead_days, start_time + to_days(lead_days) AS estimated_delivery, "
+    "CAST(date_diff('day', (start_time + to_days(lead_days))::DATE, (SELECT MAX(event_time)::DATE FROM r)) AS INTEGER) AS days_overdue FROM o",
+    "delivery")

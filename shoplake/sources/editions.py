@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.session import path_exists
+from shoplake.sources.lake import sink_parquet_append
 
 
 def _current(spark: SparkSession, root: str) -> int:
@@ -33,4 +34,4 @@ def next_edition(spark: SparkSession, root: str) -> str:
 def name_current(spark: SparkSession, root: str, folder: str) -> None:
     """Make a written edition the current one."""
     edition = int(folder.rsplit("-", 1)[1])
-    spark.createDataFrame([(edition,)], "edition INT").coalesce(1).write.mode("append").parquet(f"{root}/named")
+    sink_parquet_append(spark.createDataFrame([(edition,)], "edition INT").coalesce(1), f"{root}/named")

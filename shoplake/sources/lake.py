@@ -49,22 +49,14 @@ def scan_json_recursive(spark: SparkSession, path: str, schema: T.StructType | s
     return reader.json(path)
 
 
-def scan_json_partitioned(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """JSON Lines under ``key=value`` folders, with the folder values as columns."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
-
-
 def scan_json_documents(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Each file read as one JSON document: an object or an array of objects."""
-    return spark.read.schema(schema).option("multiLine", True).json(path)
+    return spark.read.schema(schema).option("multiLine", True).option("recursiveFileLookup", True).json(path)
 
 
-def scan_parquet_recursive(spark: SparkSession, path: str) -> DataFrame:
-    """All Parquet files under a folder at any depth."""
-    return spark.read.option("recursiveFileLookup", True).parquet(path)
+def scan_parquet_recursive(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """All Parquet files under a folder at any depth; names of folders don't become columns."""
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
 
 def sink_json_by_date(df: DataFrame, path: str, date_col: str = "date", mode: str = "append") -> None:

@@ -7,27 +7,27 @@ replayed after a failure rewrites the same partitions instead of adding
 copies.  Where the result for old keys can change when late events arrive
 (a later winner for an event id, a late row in an hour already reported,
 a session that merges), the batch merges into a stored table and
-recomputes only the partitions it touched.  Where per-key state is needed
-in arrival order (stock alerts), the job uses ``applyInPandasWithState``.
+recomputes only the partitions it touched.  What a job must remember
+between batches is a stored table too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplake.functions.text import norm_upper
 from shoplake.functions.times import parse_event_time
+from shoplake.operators.rows import keep_first
 from shoplake.operators.sessions import gap_sessions
 from shoplake.plans import bronze, incremental
 from shoplake.plans.silver import checks_pass, not_corrupt
 from shoplake.schemas import SILVER_SPECS, bronze_schema
-from shoplake.session import apply_session_settings, run_clock
+from shoplake.session import apply_session_settings, path_exists, run_clock
+from shoplake.sources.lake import scan_parquet_recursive
 
 LANDED_SCHEMA = "object_key STRING, body STRING, landed_time TIMESTAMP"
 
@@ -165,42 +165,49 @@ STOCK_ALERT_SCHEMA = ("event_id string, warehouse_id string, product_id string,
                       "current_stock bigint, reorder_level bigint")
 
 
-def _stock_alert_state(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per item: emit a row when stock drops to the reorder level after not being low."""
-    was_low = state.get[0] if state.exists else None
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    rows = pd.concat(frames).sort_values(["_arrival", "event_id"], kind="mergesort")
-    low = (rows["current_stock"] <= rows["reorder_level"]).to_numpy()
-    previous = [was_low] + list(low[:-1])
-    alert = [bool(lo) and (prev is None or not prev) for lo, prev in zip(low, previous)]
-    state.update((bool(low[-1]),))
-    out = rows.loc[alert, ["event_id", "warehouse_id", "product_id", "event_time", "current_stock", "reorder_level"]]
-    if len(out):
-        yield out
-
-
-def stock_alert_stream(inventory: DataFrame) -> DataFrame:
-    """Alerts from a streaming DataFrame of bronze inventory events."""
-    spec = SILVER_SPECS["inventory"]
-    valid = (inventory.filter(not_corrupt() & checks_pass(spec) & F.col("warehouse_id").isNotNull()
-                              & F.col("reorder_level").isNotNull())
-             .dropDuplicates(["event_id"])
-             .select("event_id", "warehouse_id", "product_id",
-                     parse_event_time("event_time").alias("event_time"), "current_stock", "reorder_level",
-                     F.col("bronze_processed_time").alias("_arrival")))
-    return valid.groupBy("warehouse_id", "product_id").applyInPandasWithState(
-        _stock_alert_state, STOCK_ALERT_SCHEMA, "was_low boolean", "append", GroupStateTimeout.NoTimeout)
+def merge_stock_levels(spark: SparkSession, batch: DataFrame, batch_id: int, state: str, alerts: str) -> None:
+    """Raise an alert for each item whose stock falls to its reorder level within a batch of inventory events.
+
+    ``state`` keeps which items are low, and the ids of all events taken so far, so that a copy that arrives
+    later counts no more.  Both are tables, so their size is that of a disk, not of a task's memory.  A
+    batch that is replayed overwrites what it wrote.
+    """
+    def stored(name: str, schema: str) -> DataFrame:
+        if not path_exists(spark, f"{state}/{name}"):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(f"{state}/{name}").filter(F.col("batch_id") < batch_id)
+
+    item = ["warehouse_id", "product_id"]
+    valid = batch.filter(not_corrupt() & checks_pass(SILVER_SPECS["inventory"]) & F.col("warehouse_id").isNotNull()
+                         & F.col("reorder_level").isNotNull())
+    first = keep_first(valid, ["event_id"], ["bronze_processed_time", *[c for c in batch.columns if c != "bronze_processed_time"]])
+    taken = stored("events", "taken STRING, batch_id BIGINT")
+    fresh = first.join(taken, F.col("event_id").eqNullSafe(F.col("taken")), "left_anti").withColumn(
+        "low", F.col("current_stock") <= F.col("reorder_level"))
+    before = (stored("items", "warehouse_id STRING, product_id STRING, low BOOLEAN, batch_id BIGINT")
+              .join(fresh.select(*item).distinct(), item, "left_semi").groupBy(*item).agg(F.max_by("low", "batch_id").alias("was_low")))
+    arrival = Window.partitionBy(*item).orderBy("bronze_processed_time", "event_id")
+    known = fresh.join(before, item, "left").withColumn("before", F.coalesce(F.lag("low").over(arrival), "was_low", F.lit(False)))
+    (known.filter("low and not before")
+     .select("event_id", *item, parse_event_time("event_time").alias("event_time"), "current_stock", "reorder_level")
+     .write.mode("overwrite").parquet(f"{alerts}/batch_id={batch_id}"))
+    (fresh.groupBy(*item).agg(F.max_by("low", F.struct("bronze_processed_time", "event_id")).alias("low"))
+     .write.mode("overwrite").parquet(f"{state}/items/batch_id={batch_id}"))
+    fresh.select(F.col("event_id").alias("taken")).write.mode("overwrite").parquet(f"{state}/events/batch_id={batch_id}")
 
 
 def streaming_stock_alerts(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
-    """Append stock alerts to Parquet as inventory events arrive, item state in the checkpoint."""
-    alerts = stock_alert_stream(file_stream(spark, source_dir, bronze_schema("inventory")))
-    writer = alerts.writeStream.format("parquet").option("path", sink_dir).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.outputMode("append").start()
+    """Append stock alerts to Parquet as inventory events arrive; what is known of each item stays with the checkpoint."""
+    def process(batch: DataFrame, batch_id: int) -> None:
+        merge_stock_levels(spark, batch, batch_id, f"{checkpoint}/stock", sink_dir)
+
+    return run_batches(file_stream(spark, source_dir, bronze_schema("inventory")), checkpoint, process, available_now)
+
+
+def read_stock_alerts(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """All stock alerts raised so far."""
+    return scan_parquet_recursive(spark, sink_dir, STOCK_ALERT_SCHEMA)
 
 
 # --- session windows ------------------------------------------------------------------------------

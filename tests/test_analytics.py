@@ -48,6 +48,7 @@ EXACT = [
     ("dim_product_price_history", R.DIM_PRODUCT_PRICE_HISTORY),
     ("dim_customer_history", R.DIM_CUSTOMER_HISTORY),
     ("inventory_snapshot_daily", R.INVENTORY_SNAPSHOT_DAILY),
+    ("delivery_estimates", R.DELIVERY_ESTIMATES),
     ("referrer_attribution", R.REFERRER_ATTRIBUTION),
 ]
 

@@ -12,8 +12,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from shoplake import jobs
+from shoplake.functions.times import parse_event_time
 from shoplake.plans import bronze
 from shoplake.schemas import BRONZE_TABLES, stream_field_names
+from shoplake.sources.lake import read_bronze
+from tests.compare import normalise
 
 
 def _latest_files(tables: str) -> dict[str, str]:
@@ -174,3 +177,24 @@ def test_types_come_from_the_top_level_alone(spark):
     rows = [(f"raw/orders/date=2026-01-01/{i}.json", body, dt.datetime(2026, 1, 1)) for i, body in enumerate(bodies)]
     found = bronze.discover_schema(spark.createDataFrame(rows, "object_key string, body string, landed_time timestamp"))
     assert {r["column_name"]: r["type"] for r in found.collect()} == {"a": "bigint", "n": "string", "b": "double", "c": "double", "d": "double"}
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_exported_events_can_be_replayed(spark, request, tmp_path, which):
+    tables = request.getfixturevalue(which)
+    events = {s: read_bronze(spark, tables, s) for s in ("orders", "delivery")}
+    counts = bronze.export_raw_json(spark, events, str(tmp_path)).collect()
+    for stream, before in events.items():
+        assert normalise(bronze.replay_raw_json(spark, str(tmp_path), stream).collect()) == normalise(before.collect())
+        assert sum(r["events"] for r in counts if r["stream"] == stream) == before.count()
+        days = before.groupBy(parse_event_time("event_time").cast("date").alias("day")).count().collect()
+        assert {r["event_date"]: r["events"] for r in counts if r["stream"] == stream} == {r["day"]: r["count"] for r in days}
+
+
+def test_files_of_one_document_each_can_be_replayed(spark, tmp_path):
+    folder = tmp_path / "orders" / "date=2026-01-01"
+    folder.mkdir(parents=True)
+    (folder / "a.json").write_text('{\n "event_id": "a",\n "quantity": 2\n}')
+    (folder / "b.json").write_text('[{"event_id": "b"},\n {"event_id": "c"}]')
+    found = bronze.replay_raw_json(spark, str(tmp_path), "orders", documents=True)
+    assert {(r["event_id"], r["quantity"]) for r in found.collect()} == {("a", 2), ("b", None), ("c", None)}

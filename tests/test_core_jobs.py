@@ -58,3 +58,10 @@ def test_reports_match_reference_in_order(spark, request, which, name, sql):
     tables = request.getfixturevalue(which)
     df = getattr(jobs, name)(spark, tables)
     assert_same(df, duck(tables), sql, ordered=True)
+
+
+def test_silver_jobs_report_rows_read_and_written(spark, sf001, caplog):
+    with caplog.at_level("INFO", "shoplake"):
+        written = jobs.silver_cart(spark, sf001).count()
+    read = spark.read.parquet(f"{sf001}/cart_events.parquet").count()
+    assert f"silver_cart: reads {read} rows" in caplog.text and f"silver_cart: wrote {written} rows" in caplog.text

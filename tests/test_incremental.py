@@ -100,3 +100,19 @@ def test_an_alert_lapses_when_a_payment_turns_out_to_have_succeeded(spark):
                                       "payments", i, NOW, failed_payment_windows, "window_start")
         counts.append(incremental.read_slices(spark, f"{run}/alerts", FAILED_ALERT_SCHEMA).count())
     assert counts == [1, 0]
+
+
+def test_stock_alerts_take_the_first_arrival_of_each_event(spark, tmp_path):
+    from shoplake.streaming.jobs import merge_stock_levels
+
+    def moved(event_id, stock, stamp, product="p"):
+        return {"event_id": event_id, "inventory_id": "i", "product_id": product, "warehouse_id": "w", "current_stock": stock,
+                "reorder_level": 5, "event_time": "2026-03-01T10:00:00", "bronze_processed_time": f"2026-03-01T{stamp}:00:00"}
+
+    batches = [[moved("a", 9, "11"), moved("a", 1, "12"), moved("b", 5, "13"), moved("c", 4, "14"), moved("d", 3, "11", "q")],
+               [moved("b", 9, "15"), moved("e", 2, "16"), moved("f", 8, "17"), moved("g", 0, "18"), moved("h", 1, "15", "q")],
+               [moved("g", 9, "19"), moved("i", 1, "20"), moved(None, 9, "21"), moved(None, 1, "22"), moved("j", 2, "23")]]
+    for i, batch in enumerate(batches):
+        for _ in range(2):  # replayed after a failure
+            merge_stock_levels(spark, events(spark, "inventory", *batch).repartition(3), i, f"{tmp_path}/state", f"{tmp_path}/alerts")
+    assert sorted(r["event_id"] for r in spark.read.parquet(f"{tmp_path}/alerts").collect()) == ["b", "d", "g", "j"]
