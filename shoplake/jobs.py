@@ -211,6 +211,12 @@ def dim_customer_history(spark: SparkSession, root: str) -> DataFrame:
     return customers.dim_customer_history(*_silvers(spark, root, "orders"))
 
 
+def customer_360(spark: SparkSession, root: str) -> DataFrame:
+    """One profile per customer from all event streams."""
+    return customers.customer_360(
+        *_silvers(spark, root, "orders", "payments", "delivery", "cart", "customer_activity", "product_views"))
+
+
 def shared_ip_accounts(spark: SparkSession, root: str) -> DataFrame:
     return sales.shared_ip_accounts(*_silvers(spark, root, "payments"))
 

@@ -7,10 +7,12 @@ event, as the sales mart does, so figures reconcile with the marts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions.text import normalise_email, normalise_phone
+from shoplake.functions.text import norm_upper, normalise_email, normalise_phone
 from shoplake.functions.times import month_start
 from shoplake.operators.graph import connected_components
 from shoplake.operators.ranking import global_rank
@@ -139,3 +141,45 @@ def history_of_runs(runs: DataFrame) -> DataFrame:
     versions = versions_of_runs(runs, "customer_id")
     return versions.select("customer_id", "version", *CUSTOMER_ATTRIBUTES, "valid_from", "valid_to",
                            F.col("valid_to").isNull().alias("is_current"))
+
+
+def customer_360(orders: DataFrame, payments: DataFrame, delivery: DataFrame, cart: DataFrame, activity: DataFrame,
+                 views: DataFrame) -> DataFrame:
+    """One profile per customer from all event streams.
+
+    Every stream is summed up per customer first; the sums, not the events, are then put together.
+    """
+    def known(rows: DataFrame) -> DataFrame:
+        return rows.filter("customer_id is not null")
+
+    def counted(rows: DataFrame, name: str, which: Column) -> DataFrame:
+        return known(rows).groupBy("customer_id").agg(F.count_if(which).alias(name), F.min("event_time").alias("first_seen"),
+                                                      F.max("event_time").alias("last_seen"))
+
+    latest = F.struct("event_time", "bronze_processed_time", "event_id")
+    bought = (known(orders).groupBy("customer_id", "order_id")
+              .agg(F.max_by("total_amount", latest).alias("amount"), F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"))
+              .groupBy("customer_id").agg(F.count("order_id").alias("orders"), F.sum("amount").alias("revenue"),
+                                          F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")))
+    returned = known(delivery).groupBy("customer_id", "delivery_id").agg(
+        F.max(norm_upper("delivery_status") == "RETURNED").alias("returned"), F.min("event_time").alias("first_seen"),
+        F.max("event_time").alias("last_seen"))
+    returned = returned.groupBy("customer_id").agg(
+        F.count_if(F.col("returned") & F.col("delivery_id").isNotNull()).alias("returned_shipments"),
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+    sessions = reduce(DataFrame.unionByName, [known(df).select("customer_id", "session_id").distinct() for df in (cart, activity, views)])
+    sessions = sessions.distinct().groupBy("customer_id").agg(F.count("session_id").alias("sessions"))
+    viewed = known(views).filter("category is not null").groupBy("customer_id", "category").count()
+    # Of equally frequent categories the smallest text counts, so the order is by falling count.
+    favourite = viewed.groupBy("customer_id").agg(F.min(F.struct(-F.col("count"), F.col("category").alias("name"))).alias("top"))
+    parts = [bought, returned, sessions, favourite.select("customer_id", F.col("top.name").alias("top_category")),
+             counted(payments, "failed_payments", norm_upper("payment_status") == "FAILED"),
+             counted(cart, "cart_adds", norm_upper("cart_action") == "ADD_TO_CART"),
+             counted(activity, "searches", norm_upper("activity_type") == "SEARCH"),
+             counted(views, "views", F.lit(True))]
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy("customer_id")
+    total = lambda name, kind="long": F.coalesce(F.sum(name), F.lit(0)).cast(kind).alias(name)
+    return together.agg(
+        total("orders"), total("revenue", "decimal(28,2)"), total("failed_payments"), total("returned_shipments"), total("cart_adds"),
+        total("searches"), total("views"), total("sessions"), F.max("top_category").alias("top_category"),
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))

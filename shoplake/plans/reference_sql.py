@@ -650,3 +650,25 @@ DELIVERY_ESTIMATES = with_silver(
     "SELECT delivery_id, order_id, delivery_partner, state, start_time, lead_days, start_time + to_days(lead_days) AS estimated_delivery, "
     "CAST(date_diff('day', (start_time + to_days(lead_days))::DATE, (SELECT MAX(event_time)::DATE FROM r)) AS INTEGER) AS days_overdue FROM o",
     "delivery")
+
+CUSTOMER_360 = with_silver(
+    ", o AS (SELECT customer_id, COUNT(*) AS orders, SUM(amount) AS revenue FROM (SELECT customer_id, order_id, "
+    "FIRST(total_amount ORDER BY " + _LATEST + ") AS amount FROM silver_orders GROUP BY ALL) GROUP BY 1), "
+    "p AS (SELECT customer_id, COUNT(*) AS failed_payments FROM silver_payments WHERE upper(trim(payment_status)) = 'FAILED' GROUP BY 1), "
+    "d AS (SELECT customer_id, COUNT(DISTINCT delivery_id) AS returned_shipments FROM silver_delivery "
+    "WHERE upper(trim(delivery_status)) = 'RETURNED' GROUP BY 1), "
+    "c AS (SELECT customer_id, COUNT(*) AS cart_adds FROM silver_cart WHERE upper(trim(cart_action)) = 'ADD_TO_CART' GROUP BY 1), "
+    "s AS (SELECT customer_id, COUNT(*) AS searches FROM silver_customer_activity WHERE upper(trim(activity_type)) = 'SEARCH' GROUP BY 1), "
+    "v AS (SELECT customer_id, COUNT(*) AS views FROM silver_product_views GROUP BY 1), "
+    "t AS (SELECT customer_id, FIRST(category ORDER BY n DESC, category) AS top_category FROM (SELECT customer_id, category, COUNT(*) AS n "
+    "FROM silver_product_views WHERE category IS NOT NULL GROUP BY ALL) GROUP BY 1), "
+    "x AS (SELECT customer_id, COUNT(DISTINCT session_id) AS sessions FROM (SELECT customer_id, session_id FROM silver_cart UNION ALL "
+    "SELECT customer_id, session_id FROM silver_customer_activity UNION ALL SELECT customer_id, session_id FROM silver_product_views) GROUP BY 1), "
+    "a AS (SELECT customer_id, MIN(event_time) AS first_seen, MAX(event_time) AS last_seen FROM ("
+    + " UNION ALL ".join(f"SELECT customer_id, event_time FROM silver_{s}" for s in
+                         ("orders", "payments", "delivery", "cart", "customer_activity", "product_views"))
+    + ") WHERE customer_id IS NOT NULL GROUP BY 1) "
+    "SELECT a.customer_id, coalesce(orders, 0) AS orders, CAST(coalesce(revenue, 0) AS DECIMAL(28,2)) AS revenue, "
+    + ", ".join(f"coalesce({c}, 0) AS {c}" for c in ("failed_payments", "returned_shipments", "cart_adds", "searches", "views", "sessions"))
+    + ", top_category, first_seen, last_seen FROM a " + " ".join(f"LEFT JOIN {t} USING (customer_id)" for t in "opdcsvtx"),
+    "orders", "payments", "delivery", "cart", "customer_activity", "product_views")

@@ -49,6 +49,7 @@ EXACT = [
     ("dim_customer_history", R.DIM_CUSTOMER_HISTORY),
     ("inventory_snapshot_daily", R.INVENTORY_SNAPSHOT_DAILY),
     ("delivery_estimates", R.DELIVERY_ESTIMATES),
+    ("customer_360", R.CUSTOMER_360),
     ("referrer_attribution", R.REFERRER_ATTRIBUTION),
 ]
 
