@@ -7,8 +7,8 @@ a batch that is replayed after a failure replaces its own folder only, and
 merges with the batches before it.
 
 Events belong to slices: the day they happened, or a column such as the
-customer.  A batch writes the winning version of each of its events to every
-slice that any version of the event has been in.  So one slice alone tells
+customer.  A batch writes each event that wins over the stored versions to every
+slice that any of them has been in.  So one slice alone tells
 which events it holds, also after an event has moved to another slice, and
 a table derived from the events is refreshed from the changed slices.
 """
@@ -64,22 +64,35 @@ def _versions(spark: SparkSession, table: str, stream: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table) if path_exists(spark, table) else spark.createDataFrame([], schema)
 
 
+def _id_key() -> Column:
+    """A key per event that is never null: rows without an id are one event."""
+    return F.coalesce(F.concat(F.lit("="), "event_id"), F.lit(""))
+
+
 def merge_events(spark: SparkSession, table: str, bronze: DataFrame, stream: str, batch_id: int, now: datetime,
                  by: str = DAY) -> DataFrame:
     """Add a batch of bronze events to an event table; return the slices it changed.
 
+    Only events that win over what is stored are written, so a batch merged before adds nothing.
     Batch ids must grow.  An id merged again replaces what it wrote before.
     """
     columns = [*bronze_schema(stream).names, "merged_time"]
-    stamped = valid_events(bronze, SILVER_SPECS[stream]).withColumn("merged_time", F.lit(now).cast("timestamp"))
-    new = _winners(stamped, stream, ["event_id"]).select(*columns, _home(by).alias("slice"))
-    ids = new.select(F.col("event_id").alias("_id"))
-    stored = _versions(spark, table, stream).filter(F.col("batch_id") < batch_id)
-    earlier = stored.join(ids, F.col("event_id").eqNullSafe(F.col("_id")), "left_semi")
-    versions = earlier.select(*columns, "slice").unionByName(new)
-    places = versions.select(F.col("event_id").alias("_id"), "slice").distinct()
-    rows = (_winners(versions, stream, ["event_id"]).select(*columns)
-            .join(places, F.col("event_id").eqNullSafe(F.col("_id"))).select(*columns, "slice"))
+    compared = [c for c in bronze_schema(stream).names if c not in ("event_id", "bronze_processed_time")]
+    # Of two versions the greater one wins, as in survivor_order.
+    version = F.struct(parse_event_time("event_time").alias(EVENT_TS), "bronze_processed_time", *compared)
+    valid = (valid_events(bronze, SILVER_SPECS[stream]).withColumn("merged_time", F.lit(now).cast("timestamp"))
+             .withColumn("id_key", _id_key()))
+    new = _winners(valid, stream, ["id_key"])
+    # All joins use the key that the new events are already distributed by, so full rows are shuffled once.
+    stored = (_versions(spark, table, stream).filter(F.col("batch_id") < batch_id).withColumn("id_key", _id_key())
+              .join(valid.select("id_key"), "id_key", "left_semi"))
+    holding = stored.select(F.col("id_key").alias("stored_key"), version.alias("stored_version"))
+    winning = new.withColumn("version", version).join(
+        holding, (F.col("id_key") == F.col("stored_key")) & (F.col("stored_version") >= F.col("version")), "left_anti")
+    places = stored.groupBy("id_key").agg(F.collect_set("slice").alias("places"))
+    home = F.array(_home(by))
+    rows = winning.join(places, "id_key", "left").select(
+        *columns, F.explode(F.array_union(F.coalesce("places", home), home)).alias("slice"))
     if by == DAY:
         rows.hint("rebalance", "slice").write.mode("overwrite").partitionBy("slice").parquet(f"{table}/batch_id={batch_id}")
     else:
@@ -93,6 +106,9 @@ def current_events(spark: SparkSession, table: str, stream: str, by: str = DAY,
     versions = _versions(spark, table, stream)
     if slices is not None:
         versions = versions.join(slices, "slice", "left_semi")
+    if by == DAY:
+        # An event has few versions, so sorting before the shuffle would drop next to nothing.
+        versions = versions.repartition("slice", "event_id")
     rows = _winners(versions, stream, ["slice", "event_id"]).filter(F.col("slice") == _home(by))
     return rows.select(*silver_columns(SILVER_SPECS[stream]), F.col("merged_time").alias("silver_processed_time"))
 
@@ -125,7 +141,10 @@ def merge_and_refresh(spark: SparkSession, table: str, path: str, bronze: DataFr
     ``build`` must give each slice's rows from that slice's events alone.
     """
     slices = merge_events(spark, table, bronze, stream, batch_id, now, by)
-    refresh_slices(path, batch_id, slices, build(current_events(spark, table, stream, by, slices)), column, by)
+    events = current_events(spark, table, stream, by, slices)
+    if slices.isEmpty():
+        events = events.limit(0)  # spares reading the table
+    refresh_slices(path, batch_id, slices, build(events), column, by)
 
 
 def merge_sales(spark: SparkSession, table: str, mart: str, bronze: DataFrame, batch_id: int, now: datetime) -> None:

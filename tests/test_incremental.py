@@ -116,3 +116,12 @@ def test_stock_alerts_take_the_first_arrival_of_each_event(spark, tmp_path):
         for _ in range(2):  # replayed after a failure
             merge_stock_levels(spark, events(spark, "inventory", *batch).repartition(3), i, f"{tmp_path}/state", f"{tmp_path}/alerts")
     assert sorted(r["event_id"] for r in spark.read.parquet(f"{tmp_path}/alerts").collect()) == ["b", "d", "g", "j"]
+
+
+@pytest.mark.parametrize("merge", [incremental.merge_customer_history])
+def test_a_batch_merged_before_leaves_derived_tables_alone(spark, tmp_path, merge):
+    batch, stored = events(spark, "orders", *BATCHES[1], *BATCHES[2]), []
+    for i in range(2):
+        merge(spark, f"{tmp_path}/events", f"{tmp_path}/derived", batch, i, NOW)
+        stored.append(spark.read.parquet(f"{tmp_path}/derived/rows").count())
+    assert stored[0] == stored[1] > 0
