@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.text import norm_upper
 from shoplake.operators.ranking import global_rank
+from shoplake.session import shared_work_dir
 
 CUTOFF = "2026-06-01"
 PAYMENT_CATEGORICALS = ["payment_gateway", "bank_name", "payment_method", "currency", "device_type"]
@@ -69,9 +70,12 @@ def load_payment_failure_model(path: str) -> PipelineModel:
 
 
 def customer_features(orders: DataFrame, activity: DataFrame, views: DataFrame) -> DataFrame:
-    """Recency, frequency, spend, browsing and device mix per customer."""
+    """Recency, frequency, spend, browsing and device mix per customer.
+
+    The sums per customer are checkpointed, so however often a model reads them, the events are read once.
+    """
+    shared_work_dir(orders.sparkSession)
     valid = orders.filter(F.col("customer_id").isNotNull() & F.col("event_time").isNotNull())
-    reference = valid.agg(F.max("event_time")).first()[0]
     buying = valid.groupBy("customer_id").agg(
         F.max("event_time").alias("_last"), F.countDistinct("order_id").alias("frequency"),
         F.coalesce(F.sum("total_amount"), F.lit(0)).cast("double").alias("spend"))
@@ -80,8 +84,10 @@ def customer_features(orders: DataFrame, activity: DataFrame, views: DataFrame)
                      F.avg((F.upper(F.col("device_type")) == "MOBILE").cast("double")).alias("mobile_share")))
     viewing = views.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("views"))
+    customers = buying.join(browsing, "customer_id", "left").join(viewing, "customer_id", "left").checkpoint()
+    reference = customers.agg(F.max("_last")).first()[0]
     days = (F.unix_micros(F.lit(reference).cast("timestamp")) - F.unix_micros("_last")) / F.lit(86_400_000_000)
-    return (buying.join(browsing, "customer_id", "left").join(viewing, "customer_id", "left")
+    return (customers
             .select("customer_id", days.cast("double").alias("recency_days"),
                     F.col("frequency").cast("double").alias("frequency"), "spend",
                     F.coalesce("activities", F.lit(0)).cast("double").alias("activities"),

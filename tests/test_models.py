@@ -39,3 +39,10 @@ def test_other_models_shapes(spark, request, which):
     per_cat = fc.groupBy("category").count().collect()
     assert per_cat and all(r["count"] == 14 for r in per_cat)
     assert fc.filter(F.col("units_forecast") < 0).count() == 0
+
+
+def test_customer_features_are_read_without_the_events(spark, sf001):
+    streams = [jobs.silver_frame(spark, sf001, s) for s in ("orders", "customer_activity", "product_views")]
+    assert all(df.inputFiles() for df in streams)
+    features = models.customer_features(*streams)
+    assert features.count() > 0 and features.inputFiles() == []
