@@ -118,7 +118,7 @@ def test_stock_alerts_take_the_first_arrival_of_each_event(spark, tmp_path):
     assert sorted(r["event_id"] for r in spark.read.parquet(f"{tmp_path}/alerts").collect()) == ["b", "d", "g", "j"]
 
 
-@pytest.mark.parametrize("merge", [incremental.merge_customer_history, incremental.merge_sales])
+@pytest.mark.parametrize("merge", [incremental.merge_customer_history, incremental.merge_sales, incremental.merge_order_status])
 def test_a_batch_merged_before_leaves_derived_tables_alone(spark, tmp_path, merge):
     batch, stored = events(spark, "orders", *BATCHES[1], *BATCHES[2]), []
     for i in range(2):
