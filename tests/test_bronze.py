@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import json
 from collections import Counter
 from pathlib import Path
@@ -191,6 +192,15 @@ def test_exported_events_can_be_replayed(spark, request, tmp_path, which):
         assert {r["event_date"]: r["events"] for r in counts if r["stream"] == stream} == {r["day"]: r["count"] for r in days}
 
 
+def test_exported_files_are_compressed_lines(spark, sf001, tmp_path):
+    events = read_bronze(spark, sf001, "orders")
+    bronze.export_raw_json(spark, {"orders": events}, str(tmp_path))
+    files = [p for p in tmp_path.rglob("part-*") if p.is_file()]
+    lines = [json.loads(line) for p in files for line in gzip.open(p, "rt", encoding="utf-8")]
+    assert len(lines) == events.count() > 0
+    assert all(set(line) == set(events.columns) for line in lines)  # nulls are written too
+
+
 def test_files_of_one_document_each_can_be_replayed(spark, tmp_path):
     folder = tmp_path / "orders" / "date=2026-01-01"
     folder.mkdir(parents=True)
