@@ -118,6 +118,14 @@ def test_stock_alerts_take_the_first_arrival_of_each_event(spark, tmp_path):
     assert sorted(r["event_id"] for r in spark.read.parquet(f"{tmp_path}/alerts").collect()) == ["b", "d", "g", "j"]
 
 
+def test_a_batch_merged_before_writes_no_events(spark, tmp_path):
+    table, batch = f"{tmp_path}/events", events(spark, "orders", *BATCHES[1], *BATCHES[2])
+    assert incremental.merge_events(spark, table, batch, "orders", 0, NOW).count() > 0
+    stored = spark.read.parquet(table).count()
+    assert incremental.merge_events(spark, table, batch, "orders", 1, NOW).count() == 0
+    assert spark.read.parquet(table).count() == stored
+
+
 @pytest.mark.parametrize("merge", [incremental.merge_customer_history, incremental.merge_sales, incremental.merge_order_status])
 def test_a_batch_merged_before_leaves_derived_tables_alone(spark, tmp_path, merge):
     batch, stored = events(spark, "orders", *BATCHES[1], *BATCHES[2]), []
