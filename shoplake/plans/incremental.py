@@ -7,10 +7,12 @@ a batch that is replayed after a failure replaces its own folder only, and
 merges with the batches before it.
 
 Events belong to slices: the day they happened, or a column such as the
-customer.  A batch writes each event that wins over the stored versions to every
+customer.  A batch writes each event that no stored version outranks to every
 slice that any of them has been in.  So one slice alone tells
 which events it holds, also after an event has moved to another slice, and
 a table derived from the events is refreshed from the changed slices.
+Rows are marked that join other versions of their event, so that readers
+need to choose among versions for these events only.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from shoplake.schemas import SILVER_SPECS, bronze_schema
 from shoplake.session import path_exists
 
 DAY = "day"
+MOST_IDS_SENT = 200_000
 SALES_SUMMARY_SCHEMA = ("order_date DATE, category STRING, state STRING, payment_method STRING, order_status STRING, "
                         "total_orders BIGINT, total_quantity_sold BIGINT, total_revenue DECIMAL(28,2), "
                         "average_order_value DOUBLE, gold_processed_time TIMESTAMP")
@@ -60,7 +63,8 @@ def _winners(versions: DataFrame, stream: str, keys: list[str]) -> DataFrame:
 
 
 def _versions(spark: SparkSession, table: str, stream: str) -> DataFrame:
-    schema = bronze_schema(stream).add("merged_time", "timestamp").add("slice", "string").add("batch_id", "long")
+    schema = (bronze_schema(stream).add("merged_time", "timestamp").add("replaces", "boolean").add("slice", "string")
+              .add("batch_id", "long"))
     return spark.read.schema(schema).parquet(table) if path_exists(spark, table) else spark.createDataFrame([], schema)
 
 
@@ -69,30 +73,39 @@ def _id_key() -> Column:
     return F.coalesce(F.concat(F.lit("="), "event_id"), F.lit(""))
 
 
+def _rank_and_digest(stream: str, by: str) -> tuple[Column, Column]:
+    """What tells versions of an event apart without their full rows.
+
+    The greater rank wins, as in ``survivor_order``.  It goes as far as the column that tells the slice, so versions
+    of equal rank share their slice, where readers compare them in full.  Equal digests mean equal versions.
+    """
+    compared = [c for c in bronze_schema(stream).names if c not in ("event_id", "bronze_processed_time")]
+    leading = [] if by == DAY else compared[:compared.index(by) + 1]
+    rank = F.struct(parse_event_time("event_time").alias(EVENT_TS), "bronze_processed_time", *leading)
+    return rank, F.unhex(F.sha2(F.to_json(F.struct("bronze_processed_time", *compared)), 256))
+
+
 def merge_events(spark: SparkSession, table: str, bronze: DataFrame, stream: str, batch_id: int, now: datetime,
                  by: str = DAY) -> DataFrame:
     """Add a batch of bronze events to an event table; return the slices it changed.
 
-    Only events that win over what is stored are written, so a batch merged before adds nothing.
+    Events that are stored already, or in a later version, are not written, so a batch merged before adds nothing.
     Batch ids must grow.  An id merged again replaces what it wrote before.
     """
-    columns = [*bronze_schema(stream).names, "merged_time"]
-    compared = [c for c in bronze_schema(stream).names if c not in ("event_id", "bronze_processed_time")]
-    # Of two versions the greater one wins, as in survivor_order.
-    version = F.struct(parse_event_time("event_time").alias(EVENT_TS), "bronze_processed_time", *compared)
+    rank, digest = _rank_and_digest(stream, by)
     valid = (valid_events(bronze, SILVER_SPECS[stream]).withColumn("merged_time", F.lit(now).cast("timestamp"))
              .withColumn("id_key", _id_key()))
-    new = _winners(valid, stream, ["id_key"])
-    # All joins use the key that the new events are already distributed by, so full rows are shuffled once.
-    stored = (_versions(spark, table, stream).filter(F.col("batch_id") < batch_id).withColumn("id_key", _id_key())
-              .join(valid.select("id_key"), "id_key", "left_semi"))
-    holding = stored.select(F.col("id_key").alias("stored_key"), version.alias("stored_version"))
-    winning = new.withColumn("version", version).join(
-        holding, (F.col("id_key") == F.col("stored_key")) & (F.col("stored_version") >= F.col("version")), "left_anti")
-    places = stored.groupBy("id_key").agg(F.collect_set("slice").alias("places"))
-    home = F.array(_home(by))
-    rows = winning.join(places, "id_key", "left").select(
-        *columns, F.explode(F.array_union(F.coalesce("places", home), home)).alias("slice"))
+    rows = _winners(valid, stream, ["id_key"]).withColumn("places", F.array(_home(by))).withColumn("replaces", F.lit(False))
+    if path_exists(spark, table):
+        # Of the stored events only what decides is shuffled, once, by the key that the new ones are distributed by.
+        stored = (_versions(spark, table, stream).filter(F.col("batch_id") < batch_id)
+                  .select(_id_key().alias("id_key"), F.struct(rank.alias("rank"), digest.alias("digest"), "slice").alias("version"))
+                  .repartition("id_key").groupBy("id_key").agg(F.collect_list("version").alias("stored")))
+        rows = (rows.join(stored, "id_key", "left")
+                .filter(~F.coalesce(F.exists("stored", lambda v: (v["rank"] > rank) | (v["digest"] == digest)), F.lit(False)))
+                .withColumn("replaces", F.col("stored").isNotNull())
+                .withColumn("places", F.array_union("places", F.coalesce("stored.slice", F.array().cast("array<string>")))))
+    rows = rows.select(*bronze_schema(stream).names, "merged_time", "replaces", F.explode("places").alias("slice"))
     if by == DAY:
         rows.hint("rebalance", "slice").write.mode("overwrite").partitionBy("slice").parquet(f"{table}/batch_id={batch_id}")
     else:
@@ -102,15 +115,30 @@ def merge_events(spark: SparkSession, table: str, bronze: DataFrame, stream: str
 
 def current_events(spark: SparkSession, table: str, stream: str, by: str = DAY,
                    slices: DataFrame | None = None) -> DataFrame:
-    """The silver rows of an event table, or of some of its slices."""
-    versions = _versions(spark, table, stream)
-    if slices is not None:
-        versions = versions.join(slices, "slice", "left_semi")
-    if by == DAY:
-        # An event has few versions, so sorting before the shuffle would drop next to nothing.
-        versions = versions.repartition("slice", "event_id")
-    rows = _winners(versions, stream, ["slice", "event_id"]).filter(F.col("slice") == _home(by))
-    return rows.select(*silver_columns(SILVER_SPECS[stream]), F.col("merged_time").alias("silver_processed_time"))
+    """The silver rows of an event table, or of some of its slices.
+
+    Only events with several versions are shuffled to choose among these, unless there are too many of them
+    to send their ids to every task.
+    """
+    versions = _versions(spark, table, stream).withColumn("id_key", _id_key())
+    replaced = versions.filter(F.col("replaces").isNull() | F.col("replaces")).select("id_key")
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        return rows if slices is None else rows.join(slices, "slice", "left_semi")
+
+    if replaced.limit(MOST_IDS_SENT + 1).count() <= MOST_IDS_SENT:
+        ids = F.broadcast(replaced)
+        single = wanted(versions.join(ids, "id_key", "left_anti")).withColumn(EVENT_TS, parse_event_time("event_time"))
+        several = wanted(versions.join(ids, "id_key", "left_semi"))
+        rows = single.unionByName(_winners(several, stream, ["slice", "event_id"]))
+    else:
+        versions = wanted(versions)
+        if by == DAY:
+            # An event has few versions, so sorting before the shuffle would drop next to nothing.
+            versions = versions.repartition("slice", "event_id")
+        rows = _winners(versions, stream, ["slice", "event_id"])
+    return rows.filter(F.col("slice") == _home(by)).select(
+        *silver_columns(SILVER_SPECS[stream]), F.col("merged_time").alias("silver_processed_time"))
 
 
 def refresh_slices(path: str, batch_id: int, slices: DataFrame, result: DataFrame, column: str, by: str = DAY) -> None:

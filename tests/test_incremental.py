@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplake.plans import customers, gold, incremental
 from shoplake.plans.silver import silver_for
@@ -133,3 +134,17 @@ def test_a_batch_merged_before_leaves_derived_tables_alone(spark, tmp_path, merg
         merge(spark, f"{tmp_path}/events", f"{tmp_path}/derived", batch, i, NOW)
         stored.append(spark.read.parquet(f"{tmp_path}/derived/rows").count())
     assert stored[0] == stored[1] > 0
+
+
+def shuffled(df):
+    """Whether running ``df`` distributed stored events by their id."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().executedPlan().toString()
+    return "FileScan" in plan.partition("hashpartitioning(slice")[2]
+
+
+def test_changed_days_are_read_without_a_shuffle(spark, tmp_path):
+    table = f"{tmp_path}/events"
+    incremental.merge_events(spark, table, events(spark, "orders", *BATCHES[1]), "orders", 0, NOW)
+    days = F.broadcast(spark.createDataFrame([("2026-03-01",), ("2026-03-02",)], "slice string"))
+    assert not shuffled(incremental.current_events(spark, table, "orders", slices=days))
