@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.plans import customers, gold, incremental
+from shoplake.plans import customers, gold, incremental, sales
 from shoplake.plans.silver import silver_for
 from shoplake.schemas import bronze_schema
 from shoplake.session import new_run_dir
@@ -148,3 +148,26 @@ def test_changed_days_are_read_without_a_shuffle(spark, tmp_path):
     incremental.merge_events(spark, table, events(spark, "orders", *BATCHES[1]), "orders", 0, NOW)
     days = F.broadcast(spark.createDataFrame([("2026-03-01",), ("2026-03-02",)], "slice string"))
     assert not shuffled(incremental.current_events(spark, table, "orders", slices=days))
+
+
+def test_changed_orders_are_read_without_a_shuffle(spark, tmp_path):
+    table = f"{tmp_path}/events"
+    incremental.merge_events(spark, table, events(spark, "orders", *BATCHES[1]), "orders", 0, NOW, by="order_id")
+    assert not shuffled(incremental.current_events(spark, table, "orders", by="order_id"))
+
+
+@pytest.mark.parametrize("few", [0, 200_000])
+@pytest.mark.parametrize("sequence", [(0, 1, 2), (2, 0, 1)])
+def test_versions_of_equal_time_are_told_apart_by_their_other_columns(spark, tmp_path, monkeypatch, sequence, few):
+    monkeypatch.setattr(incremental, "MOST_IDS_SENT", few)
+    time = "2026-03-01T10:00:00"
+    versions = [order("e", time, order_id="o1", city="b"), order("e", time, order_id="o2", city="a"),
+                order("e", time, order_id="o2", city="c")]
+    for number, i in enumerate(sequence):
+        batch = events(spark, "orders", versions[i], order(f"alone-{i}", time))
+        incremental.merge_order_status(spark, f"{tmp_path}/by_order", f"{tmp_path}/status", batch, number, NOW)
+        incremental.merge_events(spark, f"{tmp_path}/by_day", batch, "orders", number, NOW)
+    silver = silver_for("orders", events(spark, "orders", *versions, *[order(f"alone-{i}", time) for i in range(3)]), NOW)
+    assert rows(incremental.current_events(spark, f"{tmp_path}/by_day", "orders")) == rows(silver)
+    status = incremental.read_slices(spark, f"{tmp_path}/status", incremental.ORDER_STATUS_SCHEMA)
+    assert rows(status) == rows(sales.order_status_latest(silver))
