@@ -156,6 +156,13 @@ def test_changed_orders_are_read_without_a_shuffle(spark, tmp_path):
     assert not shuffled(incremental.current_events(spark, table, "orders", by="order_id"))
 
 
+def test_an_event_that_arrives_again_later_keeps_the_later_stamp(spark, tmp_path):
+    for i, day in enumerate(["01", "03", "02"]):
+        again = order("again", "2026-03-01T10:00:00", bronze_processed_time=f"2026-04-{day}T00:00:00")
+        incremental.merge_events(spark, f"{tmp_path}/events", events(spark, "orders", again), "orders", i, NOW)
+    assert [r["bronze_processed_time"].day for r in incremental.current_events(spark, f"{tmp_path}/events", "orders").collect()] == [3]
+
+
 @pytest.mark.parametrize("few", [0, 200_000])
 @pytest.mark.parametrize("sequence", [(0, 1, 2), (2, 0, 1)])
 def test_versions_of_equal_time_are_told_apart_by_their_other_columns(spark, tmp_path, monkeypatch, sequence, few):
