@@ -32,6 +32,8 @@ from shoplake.session import path_exists
 
 DAY = "day"
 MOST_IDS_SENT = 200_000
+MOST_KEYS_SENT = 2_000_000  # numbers, some 100 MB in each executor
+FRESH, KNOWN, CONTESTED = "fresh", "known", "contested"  # comes once; stored already; has versions to choose from
 SALES_SUMMARY_SCHEMA = ("order_date DATE, category STRING, state STRING, payment_method STRING, order_status STRING, "
                         "total_orders BIGINT, total_quantity_sold BIGINT, total_revenue DECIMAL(28,2), "
                         "average_order_value DOUBLE, gold_processed_time TIMESTAMP")
@@ -85,6 +87,70 @@ def _rank_and_digest(stream: str, by: str) -> tuple[Column, Column]:
     return rank, F.unhex(F.sha2(F.to_json(F.struct("bronze_processed_time", *compared)), 256))
 
 
+def _event_kinds(new: DataFrame, stored: DataFrame | None, columns: list[str]) -> DataFrame:
+    """What a batch brings of each event, by ``key``: FRESH, KNOWN or CONTESTED.
+
+    This moves a few numbers per row instead of its columns.  Ids that share a key are contested, and fingerprints
+    are compared within a key only, so that equal ones mean equal rows.
+    """
+    def told(rows: DataFrame, arrives: int) -> DataFrame:
+        return rows.select("key", F.xxhash64(F.to_json(F.struct(*columns))).alias("fingerprint"), F.lit(arrives).alias("arrives"))
+
+    rows = told(new, 1) if stored is None else told(new, 1).unionByName(told(stored, 0))
+    arrived, merged = F.sum("arrives"), F.count(F.lit(1)) - F.sum("arrives")
+    kind = (F.when((arrived == 1) & (merged == 0), FRESH)
+            .when((merged > 0) & (F.min("fingerprint") == F.max("fingerprint")), KNOWN).otherwise(CONTESTED))
+    return rows.groupBy("key").agg(arrived.alias("arrived"), kind.alias("kind")).filter("arrived > 0").select("key", "kind")
+
+
+def _of_kind(rows: DataFrame, kinds: DataFrame, sizes: dict[str, int], kind: str) -> DataFrame:
+    """The new rows whose event is of a kind, by sending the fewer keys, of this kind or of the others, to every task."""
+    these, others = sizes.get(kind, 0), sum(sizes.values()) - sizes.get(kind, 0)
+    if not these:
+        return rows.limit(0)
+    if min(these, others) > MOST_KEYS_SENT:
+        # Builds its table from the keys, so the rows are not sorted.
+        return rows.join(kinds.filter(F.col("kind") == kind).select("key").hint("shuffle_hash"), "key", "left_semi")
+    if these <= others:
+        return rows.join(F.broadcast(kinds.filter(F.col("kind") == kind).select("key")), "key", "left_semi")
+    return rows.join(F.broadcast(kinds.filter(F.col("kind") != kind).select("key")), "key", "left_anti")
+
+
+def _contested_versions(rows: DataFrame, stored: DataFrame | None, stream: str, by: str) -> DataFrame:
+    """Of new versions the winner per event, unless a stored one outranks or equals it, for each slice that it concerns."""
+    rank, digest = _rank_and_digest(stream, by)
+    rows = (_winners(rows.withColumn("id_key", _id_key()), stream, ["id_key"])
+            .withColumn("places", F.array(_home(by))).withColumn("replaces", F.lit(False)))
+    if stored is not None:
+        # Of the stored events only what decides is shuffled, once, by the key that the new ones are distributed by.
+        versions = (stored.select(_id_key().alias("id_key"), F.struct(rank.alias("rank"), digest.alias("digest"), "slice").alias("version"))
+                    .repartition("id_key").groupBy("id_key").agg(F.collect_list("version").alias("stored")))
+        rows = (rows.join(versions, "id_key", "left")
+                .filter(~F.coalesce(F.exists("stored", lambda v: (v["rank"] > rank) | (v["digest"] == digest)), F.lit(False)))
+                .withColumn("replaces", F.col("stored").isNotNull())
+                .withColumn("places", F.array_union("places", F.coalesce("stored.slice", F.array().cast("array<string>")))))
+    return rows.withColumn("slice", F.explode("places"))
+
+
+def new_versions(kinds: DataFrame, new: DataFrame, stored: DataFrame | None, stream: str, by: str = DAY) -> DataFrame:
+    """The rows that a batch adds to an event table.
+
+    Most events come once: their rows are taken as they are, without a shuffle.  Only contested events are
+    distributed to choose among their versions.
+    """
+    sizes = {r["kind"]: r["count"] for r in kinds.groupBy("kind").count().collect()}
+    columns = [*bronze_schema(stream).names, "merged_time", "replaces", "slice"]
+    fresh = (_of_kind(new, kinds, sizes, FRESH).withColumn(EVENT_TS, parse_event_time("event_time"))
+             .withColumn("replaces", F.lit(False)).withColumn("slice", _home(by)))
+    contested = sizes.get(CONTESTED, 0)
+    if not contested:
+        return fresh.select(*columns)
+    if stored is not None and contested <= MOST_KEYS_SENT:
+        stored = stored.join(F.broadcast(kinds.filter(F.col("kind") == CONTESTED).select("key")), "key", "left_semi")
+    chosen = _contested_versions(_of_kind(new, kinds, sizes, CONTESTED), stored, stream, by)
+    return fresh.select(*columns).unionByName(chosen.select(*columns))
+
+
 def merge_events(spark: SparkSession, table: str, bronze: DataFrame, stream: str, batch_id: int, now: datetime,
                  by: str = DAY) -> DataFrame:
     """Add a batch of bronze events to an event table; return the slices it changed.
@@ -92,24 +158,21 @@ def merge_events(spark: SparkSession, table: str, bronze: DataFrame, stream: str
     Events that are stored already, or in a later version, are not written, so a batch merged before adds nothing.
     Batch ids must grow.  An id merged again replaces what it wrote before.
     """
-    rank, digest = _rank_and_digest(stream, by)
-    valid = (valid_events(bronze, SILVER_SPECS[stream]).withColumn("merged_time", F.lit(now).cast("timestamp"))
-             .withColumn("id_key", _id_key()))
-    rows = _winners(valid, stream, ["id_key"]).withColumn("places", F.array(_home(by))).withColumn("replaces", F.lit(False))
+    key = F.xxhash64("event_id")
+    new = (valid_events(bronze, SILVER_SPECS[stream]).withColumn("merged_time", F.lit(now).cast("timestamp"))
+           .withColumn("key", key))
+    stored = None
     if path_exists(spark, table):
-        # Of the stored events only what decides is shuffled, once, by the key that the new ones are distributed by.
-        stored = (_versions(spark, table, stream).filter(F.col("batch_id") < batch_id)
-                  .select(_id_key().alias("id_key"), F.struct(rank.alias("rank"), digest.alias("digest"), "slice").alias("version"))
-                  .repartition("id_key").groupBy("id_key").agg(F.collect_list("version").alias("stored")))
-        rows = (rows.join(stored, "id_key", "left")
-                .filter(~F.coalesce(F.exists("stored", lambda v: (v["rank"] > rank) | (v["digest"] == digest)), F.lit(False)))
-                .withColumn("replaces", F.col("stored").isNotNull())
-                .withColumn("places", F.array_union("places", F.coalesce("stored.slice", F.array().cast("array<string>")))))
-    rows = rows.select(*bronze_schema(stream).names, "merged_time", "replaces", F.explode("places").alias("slice"))
-    if by == DAY:
-        rows.hint("rebalance", "slice").write.mode("overwrite").partitionBy("slice").parquet(f"{table}/batch_id={batch_id}")
-    else:
-        rows.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        stored = _versions(spark, table, stream).filter(F.col("batch_id") < batch_id).withColumn("key", key)
+    kinds = _event_kinds(new, stored, bronze_schema(stream).names).persist()
+    try:
+        rows = new_versions(kinds, new, stored, stream, by)
+        if by == DAY:
+            rows.hint("rebalance", "slice").write.mode("overwrite").partitionBy("slice").parquet(f"{table}/batch_id={batch_id}")
+        else:
+            rows.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+    finally:
+        kinds.unpersist()
     return _versions(spark, table, stream).filter(F.col("batch_id") == batch_id).select("slice").distinct()
 
 

@@ -178,3 +178,14 @@ def test_versions_of_equal_time_are_told_apart_by_their_other_columns(spark, tmp
     assert rows(incremental.current_events(spark, f"{tmp_path}/by_day", "orders")) == rows(silver)
     status = incremental.read_slices(spark, f"{tmp_path}/status", incremental.ORDER_STATUS_SCHEMA)
     assert rows(status) == rows(sales.order_status_latest(silver))
+
+
+def test_only_events_with_versions_are_distributed(spark, tmp_path, monkeypatch):
+    distributed, winners = [], incremental._winners
+    monkeypatch.setattr(incremental, "_winners", lambda rows, *more: distributed.append(rows.count()) or winners(rows, *more))
+    time = "2026-03-01T10:00:00"
+    batch = events(spark, "orders", *[order(f"alone-{i}", time) for i in range(5)], order("twice", time), order("twice", time, city="a"))
+    for i in range(2):
+        incremental.merge_events(spark, f"{tmp_path}/events", batch, "orders", i, NOW, by="order_id")
+    assert distributed == [2, 2]
+    assert spark.read.parquet(f"{tmp_path}/events").count() == 6
