@@ -189,3 +189,13 @@ def test_only_events_with_versions_are_distributed(spark, tmp_path, monkeypatch)
         incremental.merge_events(spark, f"{tmp_path}/events", batch, "orders", i, NOW, by="order_id")
     assert distributed == [2, 2]
     assert spark.read.parquet(f"{tmp_path}/events").count() == 6
+
+
+@pytest.mark.parametrize("most", [0, 1])
+def test_batches_with_too_many_keys_to_send_equal_one_run(spark, tmp_path, monkeypatch, most):
+    monkeypatch.setattr(incremental, "MOST_KEYS_SENT", most, raising=False)
+    batches = [BATCHES[1], [*BATCHES[1], *BATCHES[2], order("new", "2026-03-02T10:00:00")]]
+    for i, batch in enumerate(batches):
+        incremental.merge_events(spark, f"{tmp_path}/events", events(spark, "orders", *batch), "orders", i, NOW)
+    silver = silver_for("orders", events(spark, "orders", *sum(batches, [])), NOW)
+    assert rows(incremental.current_events(spark, f"{tmp_path}/events", "orders")) == rows(silver)
